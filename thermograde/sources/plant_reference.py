@@ -1,0 +1,23 @@
+"""The per-plant service wording and signatories of the service act.
+
+A JSON array of records keyed by plant name; the record named ``Default``
+applies to plants without their own. The bundled document is an example
+with invented wording and people; pass the path of the real one.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from thermograde import schemas
+
+DEFAULT_REFERENCE_PATH = os.path.join(os.path.dirname(os.path.abspath(__file__)), "plant_terms.json")
+
+DEFAULT_RECORD = "Default"
+
+
+def read_plant_reference(spark: SparkSession, path: str = DEFAULT_REFERENCE_PATH) -> DataFrame:
+    """One row per record: plant_name, montage, inspection, signatories."""
+    return spark.read.schema(schemas.PLANT_REFERENCE).option("multiLine", True).json(path)
