@@ -69,3 +69,37 @@ def is_all(value) -> bool:
     from thermograde.functions.text import ALL_OPTION
 
     return value is None or value == ALL_OPTION
+
+
+def row_numbers(df: DataFrame, by: list[str], order: list[Column], name: str = "row_number") -> DataFrame:
+    """1-based numbers per ``by`` group in ``order`` (which must be total), without one task per group.
+
+    Rows are range-partitioned on (``by``, ``order``), so a large group is
+    spread over many partitions in order. Each partition numbers its own
+    rows; the count of each group in each partition gives, by a running sum
+    over the (small) table of partition counts, the offset to add.
+    """
+    from pyspark.sql import Window
+
+    by_cols = [F.col(c).asc_nulls_last() for c in by]
+    ranged = df.repartitionByRange(*by_cols, *order).withColumn("__pid", F.spark_partition_id())
+    local = ranged.withColumn(
+        "__local", F.row_number().over(Window.partitionBy("__pid", *by).orderBy(*order))
+    )
+    counts = local.groupBy("__pid", *by).agg(F.count("*").alias("__n"))
+    before = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
+    keys = ["__pid", *by]
+    cond = [local[k].eqNullSafe(offsets[k]) for k in keys]
+    joined = local.join(offsets, cond)
+    return joined.select(
+        local["*"], (local["__local"] + offsets["__off"]).cast("int").alias(name)
+    ).drop("__pid", "__local")
+
+
+def nulls_last_key(*cols: str) -> Column:
+    """A struct that sorts like ``cols`` ascending with nulls last (for min/max and sort_array)."""
+    parts = []
+    for c in cols:
+        parts += [F.col(c).isNull().alias(f"{c}__null"), F.col(c).alias(c)]
+    return F.struct(*parts)
