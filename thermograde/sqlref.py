@@ -51,8 +51,13 @@ def _order(name: str, seen: list[str]) -> None:
             seen.append(dep)
 
 
+# Parameters a base query needs when it is embedded in another one.
+BASE_DEFAULTS = {"include_developing": False, "top": 10}
+
+
 def render(name: str, **params) -> str:
     """The self-contained SQL of ``name`` with its parameters filled in."""
+    params = {**BASE_DEFAULTS, **params}
     deps: list[str] = []
     _order(name, deps)
     _, body = _load(name)
@@ -68,4 +73,4 @@ def render(name: str, **params) -> str:
             sql = head + "\n" + body
     else:
         sql = body
-    return sql.format(**params) if params else sql.replace("{{", "{").replace("}}", "}")
+    return sql.format(**params)
