@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from thermograde.operators import activity, hierarchy, insight, presentation, readings, scope, shifts
 from thermograde.plans import reports
+from thermograde.plans import curate, export
+from thermograde.session import new_run_dir
 from thermograde.sources import Tables, read_plant_reference
+from thermograde.streaming import jobs as streams
 
 FLEET_START = "2025-01-01"
 FLEET_END = "2026-12-31"
@@ -296,3 +299,77 @@ def inspection_dates(spark, data_dir, period_start=FLEET_START, period_end=FLEET
 
 def work_report(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
     return reports.work_report(_tables(spark, data_dir), period_start, period_end)
+
+
+# ---- curated tables and exports
+
+
+def _export_glob(data_dir: str, table: str) -> str:
+    return f"{data_dir.rstrip('/')}/{table}*.parquet"
+
+
+def step_merge(spark, data_dir) -> DataFrame:
+    """Merge the reading export of ``data_dir`` into a fresh curated step table."""
+    table = new_run_dir(spark, "curated") + "/inspection_step"
+    return curate.merge_steps(spark, _export_glob(data_dir, "inspection_step"), table)
+
+
+def installation_merge(spark, data_dir) -> DataFrame:
+    """Merge the installation export of ``data_dir`` into a fresh curated installation table."""
+    table = new_run_dir(spark, "curated") + "/sticker_installation"
+    return curate.merge_installations(spark, _export_glob(data_dir, "sticker_installation"), table)
+
+
+def report_export(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+    """Write every report dataset of the period for all plants; return the manifest of written tables."""
+    t = _tables(spark, data_dir)
+    out = new_run_dir(spark, "reports")
+    view_path = out + "/equipment_view"
+    t = t.with_table("equipment_view", hierarchy.write_equipment_view(t, view_path))
+    datasets = {
+        "graded_protocol": (reports.graded_protocol(t, period_start, period_end, ordered=False), "plant_id"),
+        "graded_protocol_by_access": (reports.graded_protocol_by_access(t, period_start, period_end), "inspector_id"),
+        "period_protocol": (reports.period_protocol(t, period_start, period_end, ordered=False), "plant_id"),
+        "duplicate_report": (reports.duplicate_report(t, period_start, period_end, ordered=False), "plant_id"),
+        "service_act": reports.service_act(t, period_start, period_end),
+        "coverage_per_visit": reports.coverage_per_visit(t, period_start, period_end),
+        "coverage_summary": reports.coverage_summary(t, period_start, period_end),
+        "inspection_dates": reports.inspection_dates(t, period_start, period_end),
+        "protocol_header": reports.protocol_headers(t, period_start, period_end),
+        "work_report": reports.work_report(t, period_start, period_end),
+    }
+    return export.write_report(spark, datasets, out)
+
+
+# ---- streaming
+
+
+def streaming_reading_grades(spark, data_dir) -> DataFrame:
+    run = new_run_dir(spark, "stream-grades")
+    streams.stream_reading_grades(
+        spark, _tables(spark, data_dir), _export_glob(data_dir, "inspection_step"), run + "/out", run + "/checkpoint"
+    )
+    return streams.read_reading_grades(spark, run + "/out")
+
+
+def streaming_critical_alerts(spark, data_dir) -> DataFrame:
+    run = new_run_dir(spark, "stream-alerts")
+    streams.stream_critical_alerts(
+        spark, _tables(spark, data_dir), _export_glob(data_dir, "inspection_step"), run + "/out", run + "/checkpoint"
+    )
+    return streams.read_critical_alerts(spark, run + "/out")
+
+
+def streaming_daily_work(spark, data_dir) -> DataFrame:
+    run = new_run_dir(spark, "stream-daily")
+    streams.stream_daily_work(
+        spark, _export_glob(data_dir, "inspection"), _export_glob(data_dir, "inspection_step"),
+        run + "/out", run + "/checkpoint",
+    )
+    return streams.read_daily_work(spark, run + "/out")
+
+
+def streaming_duplicate_defects(spark, data_dir) -> DataFrame:
+    run = new_run_dir(spark, "stream-duplicates")
+    streams.stream_duplicate_defects(spark, _export_glob(data_dir, "equipment_defect"), run + "/out", run + "/checkpoint")
+    return streams.read_duplicate_defects(spark, run + "/out")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from thermograde.functions.text import PATH_SEPARATOR
 from thermograde.operators.common import bounded_broadcast, is_live
-from thermograde.session import checkpoint_dir
+from thermograde.session import checkpoint_dir_or_none
 
 # 2**64 levels: any chain still unresolved after this many doubling rounds is a cycle.
 MAX_ROUNDS = 64
@@ -29,8 +29,7 @@ def equipment_tree(tables) -> DataFrame:
     parent, or loops, has a null path and depth. ``ancestor_ids`` lists the
     known ancestors, top first, also for such nodes.
     """
-    spark = tables.spark
-    checkpoint_dir(spark)
+    reliable = checkpoint_dir_or_none(tables.spark) is not None
     state = tables.equipment.select(
         "id",
         F.col("parent_id").alias("ptr"),
@@ -39,7 +38,10 @@ def equipment_tree(tables) -> DataFrame:
         F.array().cast("array<bigint>").alias("ancestors"),
     )
     for _ in range(MAX_ROUNDS):
-        state = state.checkpoint()
+        if reliable:
+            state = state.checkpoint()
+        else:
+            state = state.persist()
         if state.where(F.col("ptr").isNotNull()).isEmpty():
             break
         up = state.select(

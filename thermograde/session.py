@@ -38,6 +38,14 @@ def build_session(master: str | None = None, app_name: str = "thermograde", conf
     return builder.getOrCreate()
 
 
+def checkpoint_dir_or_none(spark: SparkSession) -> str | None:
+    """The configured shared checkpoint folder, or None when the session names none."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
+    return path or None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
@@ -53,3 +61,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def shared_work_dir(spark: SparkSession) -> str:
+    """A folder every executor can reach, for tables a job writes for itself.
+
+    The shared checkpoint folder when the session names one, otherwise the
+    session's warehouse folder.
+    """
+    path = checkpoint_dir_or_none(spark)
+    if path:
+        return path
+    return spark.conf.get("spark.sql.warehouse.dir")
+
+
+def new_run_dir(spark: SparkSession, label: str) -> str:
+    """A fresh folder under the shared work folder for one run of a job."""
+    import uuid
+
+    base = shared_work_dir(spark).rstrip("/")
+    return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
