@@ -56,17 +56,30 @@ def _signed_measured(measured: Column, nominal: Column) -> Column:
     return F.when(nominal > 0, measured).otherwise(-measured)
 
 
-def load_band(measured: Column, nominal: Column, limits: Limits = LIMITS) -> Column:
-    """LOW, MEDIUM, HIGH or OVERLOAD; an unknown load counts as OVERLOAD."""
+def _band_tests(measured: Column, nominal: Column, limits: Limits = LIMITS) -> dict[str, Column]:
+    """One cheap, exact predicate per band (each compares decimals once or twice)."""
     known = (measured != 0) & (nominal != 0)
     signed = _signed_measured(measured, nominal)
     n_abs = F.abs(nominal)
+    over = signed > _dec(limits.overload_edge) * n_abs
+    low = signed < _dec(limits.low_edge) * n_abs
+    below_high = signed < _dec(limits.high_edge) * n_abs
+    return {
+        "LOW": known & low,
+        "MEDIUM": known & ~low & below_high,
+        "HIGH": known & ~below_high & ~over,
+        "OVERLOAD": F.coalesce(~known | over, F.lit(True)),
+    }
+
+
+def load_band(measured: Column, nominal: Column, limits: Limits = LIMITS) -> Column:
+    """LOW, MEDIUM, HIGH or OVERLOAD; an unknown load counts as OVERLOAD."""
+    tests = _band_tests(measured, nominal, limits)
     return (
-        F.when(~known | measured.isNull() | nominal.isNull(), F.lit("OVERLOAD"))
-        .when(signed > _dec(limits.overload_edge) * n_abs, F.lit("OVERLOAD"))
-        .when(signed < _dec(limits.low_edge) * n_abs, F.lit("LOW"))
-        .when(signed < _dec(limits.high_edge) * n_abs, F.lit("MEDIUM"))
-        .otherwise(F.lit("HIGH"))
+        F.when(tests["LOW"], F.lit("LOW"))
+        .when(tests["MEDIUM"], F.lit("MEDIUM"))
+        .when(tests["HIGH"], F.lit("HIGH"))
+        .otherwise(F.lit("OVERLOAD"))
     )
 
 
@@ -95,7 +108,6 @@ def sticker_excess(t_min: Column, t_max: Column) -> Column:
 
 
 def camera_grade_and_excess(
-    band: Column,
     observed: Column,
     ambient: Column,
     similar: Column,
@@ -121,10 +133,8 @@ def camera_grade_and_excess(
     d_t_d = d_t.cast("double")
     t_d = t_excess.cast("double")
 
-    low = band == "LOW"
-    medium = band == "MEDIUM"
-    high = band == "HIGH"
-    overload = band == "OVERLOAD"
+    tests = _band_tests(measured, nominal, limits)
+    low, medium, high, overload = tests["LOW"], tests["MEDIUM"], tests["HIGH"], tests["OVERLOAD"]
 
     low_hit = low & (d_t > _dec(limits.low_rise))
     half_hit = medium & similar.isNotNull() & (d_sim * n_sq >= _dec(limits.half_load_rise * 4) * m_sq)
@@ -186,7 +196,6 @@ def add_grades(df, limits: Limits = LIMITS):
         }
     )
     grade, excess = camera_grade_and_excess(
-        c("load_factor_range"),
         c("t_observed"),
         c("t_environment"),
         c("t_similar_unit"),

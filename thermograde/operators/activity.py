@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermograde.functions.time import half_open, hours_between, month_of, before
-from thermograde.operators.common import bounded_broadcast, is_live, unique_by_id
+from thermograde.operators.common import is_live, unique_by_id
 from thermograde.operators.hierarchy import points_per_equipment
 from thermograde.operators.readings import live_steps
 
@@ -72,7 +72,9 @@ def installs_per_day(tables, where=None) -> DataFrame:
     Namesakes share a row; installations by unknown inspectors are dropped.
     """
     rows = installations(tables, where)
-    names = bounded_broadcast(tables.inspector.select(F.col("id").alias("inspector_id"), "full_name"))
+    names = tables.broadcast_if_small(
+        tables.inspector.select(F.col("id").alias("inspector_id"), "full_name"), "inspector"
+    )
     return (
         rows.join(names, "inspector_id")
         .groupBy(F.to_date("installed_at").alias("day"), "full_name")
@@ -214,7 +216,7 @@ def overdue_equipment(tables, as_of, days: int = 365) -> DataFrame:
     live_plants = tables.plant.where(is_live()).select(F.col("id").alias("plant_id"))
     leaves = tables.equipment_view.where((F.col("is_container") == F.lit(False)) & is_live()).select(
         F.col("id").alias("equipment_id"), "plant_id"
-    ).join(bounded_broadcast(live_plants), "plant_id", "left_semi")
+    ).join(tables.broadcast_if_small(live_plants, "plant"), "plant_id", "left_semi")
     last = (
         completed_inspections(tables, before(F.col("started_at"), as_of, 1))
         .groupBy("equipment_id")

@@ -46,21 +46,20 @@ def unique_by_id(df: DataFrame, key: str = "id", partition_key: str | None = Non
     return df.repartition(partition_key).dropDuplicates([partition_key, key])
 
 
-def in_plants(df: DataFrame, plants, col: str = "plant_id") -> DataFrame:
+def in_plants(df: DataFrame, plants, col: str = "plant_id", tables=None) -> DataFrame:
     """Keep rows whose ``col`` is in the plant scope.
 
     ``plants`` is None (every plant), an iterable of ids (an ``IN`` list that
     reaches the scan), or a DataFrame with a ``plant_id`` column, such as the
-    result of the access gate (a broadcast semi join; it holds at most one
-    row per plant).
+    result of the access gate (a semi join, broadcast when the plant table
+    of ``tables`` is proven small, as the scope holds at most one row per plant).
     """
     if plants is None:
         return df
     if isinstance(plants, DataFrame):
         scope = plants.select(F.col("plant_id").alias("__scope_plant")).distinct()
-        return df.join(
-            bounded_broadcast(scope), F.col(col) == F.col("__scope_plant"), "left_semi"
-        )
+        side = tables.broadcast_if_small(scope, "plant") if tables is not None else bounded_broadcast(scope)
+        return df.join(side, F.col(col) == F.col("__scope_plant"), "left_semi")
     ids = list(plants) if isinstance(plants, Iterable) and not isinstance(plants, str) else [plants]
     return df.where(F.col(col).isin(ids))
 
@@ -103,3 +102,13 @@ def nulls_last_key(*cols: str) -> Column:
     for c in cols:
         parts += [F.col(c).isNull().alias(f"{c}__null"), F.col(c).alias(c)]
     return F.struct(*parts)
+
+
+def sorted_output(df: DataFrame, order: list[Column], key: str) -> DataFrame:
+    """A globally ordered result whose range sampling does not re-run the joins above it.
+
+    A global sort samples its input to choose range boundaries, which
+    computes the input twice; hashing the rows on ``key`` first lets the
+    sample read the already shuffled rows instead.
+    """
+    return df.repartition(key).orderBy(*order)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermograde.functions.text import PATH_SEPARATOR
-from thermograde.operators.common import bounded_broadcast, is_live
+from thermograde.operators.common import is_live
 from thermograde.session import checkpoint_dir_or_none
 
 # 2**64 levels: any chain still unresolved after this many doubling rounds is a cycle.
@@ -37,13 +37,13 @@ def equipment_tree(tables) -> DataFrame:
         F.lit(1).alias("depth"),
         F.array().cast("array<bigint>").alias("ancestors"),
     )
-    for _ in range(MAX_ROUNDS):
-        if reliable:
-            state = state.checkpoint()
-        else:
-            state = state.persist()
-        if state.where(F.col("ptr").isNotNull()).isEmpty():
-            break
+    for rounds in range(MAX_ROUNDS):
+        if rounds:
+            # Short chains need few rounds: keep them in memory, and checkpoint
+            # every fourth round so a deep tree never carries a long lineage.
+            state = state.checkpoint() if reliable and rounds % 4 == 0 else state.persist()
+            if state.where(F.col("ptr").isNotNull()).isEmpty():
+                break
         up = state.select(
             F.col("id").alias("up_id"),
             F.col("ptr").alias("up_ptr"),
@@ -106,10 +106,10 @@ def equipment_view(tables, tree: DataFrame | None = None) -> DataFrame:
         F.col("id").alias("facility_id"), F.col("plant_id"), F.col("name").alias("facility_name")
     )
     plant = tables.plant.select(F.col("id").alias("plant_id"), F.col("name").alias("plant_name"))
-    fac_plant = facility.join(bounded_broadcast(plant), "plant_id", "left")
+    fac_plant = facility.join(tables.broadcast_if_small(plant, "plant"), "plant_id", "left")
     return (
         tables.equipment.join(tree.drop("ancestor_ids"), "id", "left")
-        .join(bounded_broadcast(fac_plant), "facility_id", "left")
+        .join(tables.broadcast_if_small(fac_plant, "facility", "plant"), "facility_id", "left")
         .join(control_point_totals(tables).withColumnRenamed("equipment_id", "id"), "id", "left")
         .select(
             "id",

@@ -136,7 +136,7 @@ def equipment_last_grade(tables) -> DataFrame:
 
 def repeat_critical_equipment(tables) -> DataFrame:
     """Equipment graded critical in two or more inspections, with first and last such visit."""
-    g = graded_fleet(tables).where(F.col("criticality") == "CRITICAL")
+    g = graded_fleet(tables).where(F.col("criticality_numeric") == 1)
     visits = g.select("equipment_id", "inspection_id", "started_at").distinct()
     per = visits.groupBy("equipment_id").agg(
         F.count("*").alias("inspections"), F.min("started_at").alias("first_at"), F.max("started_at").alias("last_at")

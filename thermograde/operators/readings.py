@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from thermograde.functions import grading
 from thermograde.functions.text import equipment_class, full_equipment_name, image_key
-from thermograde.operators.common import bounded_broadcast, is_live, unique_by_id
+from thermograde.operators.common import is_live, unique_by_id
 
 STEP_READING_COLUMNS = [
     "sticker_type",
@@ -54,14 +54,15 @@ def live_inspections(tables, where=None) -> DataFrame:
 
 
 def defect_types(tables) -> DataFrame:
-    return bounded_broadcast(
+    return tables.broadcast_if_small(
         tables.defect_type.select(
             F.col("id").alias("defect_type_id"),
             F.col("name").alias("defect_type_name"),
             F.col("short_name").alias("defect_type_short_name"),
             "t_max",
             "t_excess",
-        )
+        ),
+        "defect_type",
     )
 
 
@@ -207,8 +208,8 @@ def with_images(df: DataFrame, tables) -> DataFrame:
 
 
 def with_inspector_name(df: DataFrame, tables, how: str = "left", name_col: str = "full_name") -> DataFrame:
-    insp = bounded_broadcast(
-        tables.inspector.select(F.col("id").alias("inspector_id"), F.col("full_name").alias(name_col))
+    insp = tables.broadcast_if_small(
+        tables.inspector.select(F.col("id").alias("inspector_id"), F.col("full_name").alias(name_col)), "inspector"
     )
     return df.join(insp, "inspector_id", how)
 
@@ -271,9 +272,9 @@ def defect_history(tables, before, since="2026-01-01", plants=None) -> DataFrame
     plant = tables.plant.select(F.col("id").alias("plant_id"))
     equip_plant = (
         tables.equipment.select(F.col("id").alias("defect_equipment_id"), "facility_id")
-        .join(bounded_broadcast(facility.join(bounded_broadcast(plant), "plant_id")), "facility_id")
+        .join(tables.broadcast_if_small(facility.join(plant, "plant_id"), "facility", "plant"), "facility_id")
     )
-    equip_plant = in_plants(equip_plant, plants)
+    equip_plant = in_plants(equip_plant, plants, tables=tables)
     defects = live_defects(tables).select("defect_id", "defect_equipment_id", "defect_unit_name").join(
         equip_plant.select("defect_equipment_id"), "defect_equipment_id", "left_semi"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermograde.functions.text import ALL_OPTION
-from thermograde.operators.common import bounded_broadcast, is_all, live
+from thermograde.operators.common import is_all, live
 
 
 def grants(tables) -> DataFrame:
@@ -40,7 +40,7 @@ def access_gate(tables) -> DataFrame:
     )
     granted = (
         grants(tables)
-        .join(bounded_broadcast(plants), F.col("plant_id") == F.col("id"))
+        .join(tables.broadcast_if_small(plants, "plant"), F.col("plant_id") == F.col("id"))
         .groupBy("inspector_id", "name")
         .agg(F.count("*").alias("granted"))
     )
@@ -68,7 +68,7 @@ def plant_options(tables) -> DataFrame:
     plants = live(tables.plant).select(F.col("id").alias("plant_id"), F.col("name").alias("plant_name"))
     return (
         grants(tables)
-        .join(bounded_broadcast(plants), "plant_id")
+        .join(tables.broadcast_if_small(plants, "plant"), "plant_id")
         .select("inspector_id", "plant_id", "plant_name")
         .orderBy("inspector_id", "plant_name", "plant_id")
     )
@@ -82,7 +82,7 @@ def _with_all(df: DataFrame) -> DataFrame:
 def facility_options(tables, plant_name: str) -> DataFrame:
     """Names of live facilities of live plants called ``plant_name``, plus ALL."""
     plants = live(tables.plant).where(F.col("name") == F.lit(plant_name)).select(F.col("id").alias("plant_id"))
-    facilities = live(tables.facility).join(bounded_broadcast(plants), "plant_id", "left_semi").select("name")
+    facilities = live(tables.facility).join(tables.broadcast_if_small(plants, "plant"), "plant_id", "left_semi").select("name")
     return _with_all(facilities)
 
 

@@ -20,11 +20,9 @@ from thermograde.functions.text import (
 )
 from thermograde.functions.time import closed, end_at_midnight, half_open, ts_lit
 from thermograde.operators import activity, readings, shifts
-from thermograde.operators.common import bounded_broadcast, in_plants, is_all, is_live
+from thermograde.operators.common import in_plants, is_all, sorted_output
 from thermograde.operators.scope import resolve_scope
 
-SEVERE = ("CRITICAL", "EMERGENCY")
-
 
 def scope_of(tables, plants=None, inspector_id=None, plant_name=None):
     """The plant scope: the access gate's plants when an inspector and plant name are given."""
@@ -64,17 +62,17 @@ def graded_protocol(tables, period_start, period_end, plants=None, include_devel
     """
     scope = scope_of(tables, plants, inspector_id, plant_name)
     insp = readings.inspections_with_equipment(tables, closed(F.col("started_at"), period_start, period_end))
-    insp = in_plants(insp, scope)
+    insp = in_plants(insp, scope, tables=tables)
     rows = grading.add_grades(readings.defect_readings_wide(tables, inspections=insp))
-    levels = list(SEVERE) + (["DEVELOPING"] if include_developing else [])
-    rows = rows.where(F.col("criticality").isin(levels))
+    # Filtering on the grade number keeps the pushed-down predicate small.
+    rows = rows.where(F.col("criticality_numeric") <= F.lit(3 if include_developing else 2))
     rows = readings.with_images(rows, tables)
     rows = readings.with_inspector_name(rows, tables, "left", "full_name")
     out = rows.withColumns(
         {"is_panel": equipment_class(F.col("equipment_type_name")), "sticker_name": F.col("sticker_type")}
     ).select(*GRADED_COLUMNS)
     if ordered:
-        out = out.orderBy(*_order_nulls_last(*GRADED_ORDER), "step_id")
+        out = sorted_output(out, [*_order_nulls_last(*GRADED_ORDER), F.col("step_id")], "step_id")
     return out
 
 
@@ -87,7 +85,7 @@ def graded_protocol_by_access(tables, period_start, period_end, include_developi
         "plant_id", "step_id", "criticality", "t_over_max_excess"
     )
     # The gate holds at most one row per (inspector, plant): bounded by two fixed tables.
-    return rows.join(bounded_broadcast(gate), "plant_id").select(
+    return rows.join(tables.broadcast_if_small(gate, "plant", "inspector"), "plant_id").select(
         "inspector_id", "plant_name", "step_id", "criticality", "t_over_max_excess"
     )
 
@@ -141,13 +139,14 @@ def period_protocol(tables, period_start, period_end, plants=None, facility_name
     """
     scope = scope_of(tables, plants, inspector_id, plant_name)
     insp = readings.inspections_with_equipment(tables, half_open(F.col("started_at"), period_start, period_end))
-    insp = _where_filters(in_plants(insp, scope), facility_name, equipment_path)
-    leads = bounded_broadcast(
+    insp = _where_filters(in_plants(insp, scope, tables=tables), facility_name, equipment_path)
+    leads = tables.broadcast_if_small(
         tables.inspector.select(
             F.col("id").alias("inspector_id"),
             F.col("full_name").alias("full_name_major"),
             F.col("position").alias("position_major"),
-        )
+        ),
+        "inspector",
     )
     insp = insp.join(leads, "inspector_id")
     # Shifts are matched per visit, before the visit meets its readings.
@@ -170,6 +169,8 @@ def period_protocol(tables, period_start, period_end, plants=None, facility_name
         }
     ).select(*PERIOD_COLUMNS)
     if ordered:
+        # Rows carry the history arrays, so one exchange (the sort's own) is cheaper
+        # than hashing them first.
         out = out.orderBy(*_order_nulls_last("full_equipment_name", "defect_type_name", "unit_name"), "step_id", "shift_id")
     return out
 
@@ -200,7 +201,7 @@ def duplicate_report(tables, period_start, period_end, plants=None, facility_nam
     """
     scope = scope_of(tables, plants, inspector_id, plant_name)
     insp = readings.inspections_with_equipment(tables, closed(F.col("started_at"), period_start, period_end))
-    insp = _where_filters(in_plants(insp, scope), facility_name, equipment_path)
+    insp = _where_filters(in_plants(insp, scope, tables=tables), facility_name, equipment_path)
     dups = readings.duplicate_defects(tables).select("defect_id")
     rows = readings.defect_readings_wide(tables, inspections=insp).join(dups, "defect_id", "left_semi")
     rows = readings.with_images(rows, tables)
@@ -215,7 +216,8 @@ def duplicate_report(tables, period_start, period_end, plants=None, facility_nam
         }
     ).select(*DUPLICATE_COLUMNS)
     if ordered:
-        out = out.orderBy(*_order_nulls_last("full_equipment_name", "defect_type_name", "unit_name"), "step_id")
+        order = [*_order_nulls_last("full_equipment_name", "defect_type_name", "unit_name"), F.col("step_id")]
+        out = sorted_output(out, order, "step_id")
     return out
 
 
@@ -241,7 +243,7 @@ def service_act(tables, period_start, period_end, plants=None, inspector_id=None
         "plant_name",
         flat_path(F.col("facility_name"), F.col("equipment_path")).alias("equipment_path"),
     )
-    view = in_plants(view, scope)
+    view = in_plants(view, scope, tables=tables)
     return active.join(view, "equipment_id").select(
         "equipment_id", "plant_name", "equipment_path", "inspection", "montage"
     )
@@ -252,7 +254,7 @@ def service_act(tables, period_start, period_end, plants=None, inspector_id=None
 
 def _leaves_in_scope(tables, scope) -> DataFrame:
     view = tables.equipment_view.where(F.col("is_container") == F.lit(False))
-    return in_plants(view, scope).select(
+    return in_plants(view, scope, tables=tables).select(
         F.col("id").alias("equipment_id"),
         "facility_name",
         folder_name(F.col("equipment_path"), F.col("name")).alias("full_folder_name"),
@@ -302,7 +304,7 @@ def inspection_dates(tables, period_start, period_end, plants=None, inspector_id
     """Distinct days with an inspection (deleted ones included) in ``[start 00:00, end 00:00]``."""
     scope = scope_of(tables, plants, inspector_id, plant_name)
     visits = tables.inspection.where(end_at_midnight(F.col("started_at"), period_start, period_end))
-    eq = in_plants(tables.equipment_view.select(F.col("id").alias("equipment_id"), "plant_id"), scope)
+    eq = in_plants(tables.equipment_view.select(F.col("id").alias("equipment_id"), "plant_id"), scope, tables=tables)
     return (
         visits.join(eq, "equipment_id", "left_semi")
         .select(F.to_date("started_at").alias("inspection_date"))
@@ -335,8 +337,12 @@ def work_report(tables, period_start, period_end) -> DataFrame:
     """
     window = half_open(F.col("started_at"), period_start, period_end)
     wl = tables.work_log.where(window)
-    leads = bounded_broadcast(tables.inspector.select(F.col("id").alias("inspector_id"), F.col("full_name").alias("full_name_major")))
-    plants = bounded_broadcast(tables.plant.select(F.col("id").alias("plant_id"), F.col("name").alias("plant_name")))
+    leads = tables.broadcast_if_small(
+        tables.inspector.select(F.col("id").alias("inspector_id"), F.col("full_name").alias("full_name_major")), "inspector"
+    )
+    plants = tables.broadcast_if_small(
+        tables.plant.select(F.col("id").alias("plant_id"), F.col("name").alias("plant_name")), "plant"
+    )
     crew = shifts.shift_crew(tables).select("shift_id", "full_names_minor")
     day_shifts = (
         wl.select(
@@ -380,7 +386,7 @@ def protocol_headers(tables, period_start, period_end, plants=None, include_deve
     graded = graded_protocol(tables, period_start, period_end, scope, include_developing, ordered=False)
     visits = tables.inspection.where(end_at_midnight(F.col("started_at"), period_start, period_end))
     per_eq = visits.groupBy("equipment_id").agg(F.count("*").alias("visits"))
-    leaves = in_plants(tables.equipment_view.where(F.col("is_container") == F.lit(False)), scope).select(
+    leaves = in_plants(tables.equipment_view.where(F.col("is_container") == F.lit(False)), scope, tables=tables).select(
         F.col("id").alias("equipment_id"), "plant_id", "total_point_count", "total_sticker_count"
     )
     totals = leaves.join(per_eq, "equipment_id").select(
@@ -388,6 +394,6 @@ def protocol_headers(tables, period_start, period_end, plants=None, include_deve
         (F.col("total_point_count") * F.col("visits")).alias("total_point_count"),
         (F.col("total_sticker_count") * F.col("visits")).alias("total_sticker_count"),
     )
-    eq = in_plants(tables.equipment_view.select(F.col("id").alias("equipment_id"), "plant_id"), scope)
+    eq = in_plants(tables.equipment_view.select(F.col("id").alias("equipment_id"), "plant_id"), scope, tables=tables)
     dates = visits.join(eq, "equipment_id").select("plant_id", F.to_date("started_at").alias("inspection_date")).distinct()
     return protocol_header(graded, totals, dates, scope, period_start, period_end)

@@ -30,6 +30,7 @@ class Tables:
         self.base_dir = base_dir
         self.fmt = fmt
         self._cache: dict[str, DataFrame] = dict(overrides or {})
+        self._small: dict[str, bool] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -38,7 +39,26 @@ class Tables:
 
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         """A copy of this set with ``name`` replaced by ``df``."""
-        return Tables(self.spark, self.base_dir, self.fmt, {**self._cache, name: df})
+        copy = Tables(self.spark, self.base_dir, self.fmt, {**self._cache, name: df})
+        copy._small = {k: v for k, v in self._small.items() if k != name}
+        return copy
+
+    def is_small(self, name: str) -> bool:
+        """Whether table ``name`` holds at most the broadcast bound of rows (checked once per set)."""
+        from thermograde.operators.common import BROADCAST_MAX_ROWS
+
+        if name not in self._small:
+            self._small[name] = self.table(name).limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+        return self._small[name]
+
+    def broadcast_if_small(self, df: DataFrame, *names: str) -> DataFrame:
+        """Hint a broadcast of ``df``, derived from tables ``names`` (filters, projections,
+        joins and aggregates of them), when each of those tables is proven small; a
+        derived side has at most as many rows as the product of its bases' bounds.
+        """
+        from pyspark.sql import functions as F
+
+        return F.broadcast(df) if all(self.is_small(n) for n in names) else df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.TABLES and name != "equipment_view":

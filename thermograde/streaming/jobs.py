@@ -10,7 +10,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from thermograde import schemas
 from thermograde.functions import grading
-from thermograde.operators.common import bounded_broadcast, is_live
+from thermograde.operators.common import is_live
 
 BATCH = "batch_id"
 
@@ -43,8 +43,8 @@ def _batch_writer(sink: str):
 
 def _graded_stream(spark: SparkSession, tables, source: str) -> DataFrame:
     steps = stream_source(spark, source, "inspection_step").where(is_live())
-    types = bounded_broadcast(
-        tables.defect_type.select(F.col("id").alias("defect_type_id"), "t_max", "t_excess")
+    types = tables.broadcast_if_small(
+        tables.defect_type.select(F.col("id").alias("defect_type_id"), "t_max", "t_excess"), "defect_type"
     )
     live_visits = tables.inspection.where(is_live()).select(F.col("id").alias("inspection_id"))
     return steps, types, live_visits
@@ -86,7 +86,7 @@ def stream_critical_alerts(spark: SparkSession, tables, source: str, sink: str,
     steps, types, live_visits = _graded_stream(spark, tables, source)
     graded = grading.add_grades(
         steps.where(F.col("defect_id").isNotNull()).join(types, "defect_type_id").join(live_visits, "inspection_id")
-    ).where(F.col("criticality") == "CRITICAL")
+    ).where(F.col("criticality_numeric") == 1)
     first = graded.groupBy("defect_id").agg(
         F.min(F.struct(F.col("started_at").alias("read_at"), F.col("id").alias("step_id"), "t_over_max_excess")).alias("a")
     ).select("defect_id", "a.read_at", "a.step_id", "a.t_over_max_excess")
