@@ -55,3 +55,10 @@ def hours_between(start: Column, end: Column) -> Column:
 def month_of(ts: Column) -> Column:
     """First day of the month of ``ts``."""
     return F.trunc(F.to_date(ts), "month")
+
+
+def day_spine(spark, start, end):
+    """One row per day from ``start`` to ``end``, both included; no rows if ``start`` is after ``end``."""
+    first, last = as_date(start), as_date(end)
+    days = F.sequence(F.lit(first.isoformat()).cast("date"), F.lit(last.isoformat()).cast("date"))
+    return spark.range(1).select(F.explode(F.when(F.lit(first <= last), days)).alias("day"))

@@ -272,12 +272,19 @@ def rise_quantiles_approx(tables, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def distinct_units_approx(tables, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct (equipment, unit) pairs read per plant and month (HyperLogLog++)."""
+def distinct_units_approx(tables, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct (equipment, unit) pairs read per plant and month.
+
+    A mergeable HyperLogLog sketch per group (DataSketches, ``2**lg_config_k``
+    buckets): partial sketches are built on the map side and merged, so no
+    group's values are gathered. Small groups stay in the sketch's exact
+    coupon mode; large ones have a relative error near ``1.04 / sqrt(2**k)``
+    (about 1% at the default).
+    """
     rows = readings.defect_readings_wide(tables)
     pair = F.concat_ws("\u0000", F.col("equipment_id").cast("string"), F.coalesce(F.col("unit_name"), F.lit("\u0001null")))
     return rows.groupBy("plant_id", month_of(F.col("started_at")).alias("month")).agg(
-        F.approx_count_distinct(pair, rsd).alias("units")
+        F.hll_sketch_estimate(F.hll_sketch_agg(pair, lg_config_k)).alias("units")
     )
 
 
@@ -322,3 +329,15 @@ def orphan_references(tables) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def write_orphan_report(tables, out_dir: str) -> DataFrame:
+    """Write the reference counts as a validation table and each reference's orphan rows to a quarantine folder.
+
+    Returns the written counts table.
+    """
+    base = out_dir.rstrip("/")
+    orphan_references(tables).write.mode("overwrite").parquet(f"{base}/counts")
+    for reference, target in REFERENCES:
+        orphan_rows(tables, reference, target).write.mode("overwrite").parquet(f"{base}/quarantine/{reference}")
+    return tables.spark.read.parquet(f"{base}/counts")
