@@ -34,16 +34,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
 
 def unique_by_id(df: DataFrame, key: str = "id", partition_key: str | None = None) -> DataFrame:
-    """One row per ``key`` of a table whose rows equal in ``key`` are copies.
+    """One row per ``key`` of a table whose rows equal in ``key`` are identical copies.
 
-    With ``partition_key`` (a column functionally dependent on ``key``, such
-    as a step's inspection id), copies are removed inside a hash partitioning
-    on that column, which the following join on it reuses instead of
-    shuffling again.
+    Copies are removed as whole-row duplicates, a hash aggregation on all
+    columns with a map-side partial step. With ``partition_key`` (a column
+    functionally dependent on ``key``, such as a step's inspection id), the
+    rows are hash-partitioned on that column first; the de-duplication and
+    the following join on it then share that one shuffle.
     """
     if partition_key is None:
-        return df.dropDuplicates([key])
-    return df.repartition(partition_key).dropDuplicates([partition_key, key])
+        return df.distinct()
+    return df.repartition(partition_key).distinct()
 
 
 def in_plants(df: DataFrame, plants, col: str = "plant_id", tables=None) -> DataFrame:

@@ -37,12 +37,16 @@ def equipment_tree(tables) -> DataFrame:
         F.lit(1).alias("depth"),
         F.array().cast("array<bigint>").alias("ancestors"),
     )
+    cached = None
     for rounds in range(MAX_ROUNDS):
         if rounds:
-            # Short chains need few rounds: keep them in memory, and checkpoint
-            # every fourth round so a deep tree never carries a long lineage.
-            state = state.checkpoint() if reliable and rounds % 4 == 0 else state.persist()
-            if state.where(F.col("ptr").isNotNull()).isEmpty():
+            # Each round is cached in full before the previous one is released.
+            state = state.persist()
+            open_chains = state.where(F.col("ptr").isNotNull()).count()
+            if cached is not None:
+                cached.unpersist()
+            cached = state
+            if open_chains == 0:
                 break
         up = state.select(
             F.col("id").alias("up_id"),
@@ -74,12 +78,17 @@ def equipment_tree(tables) -> DataFrame:
                 "depth": F.when(F.col("ptr").isNull(), F.col("depth")),
             }
         )
-    return state.select(
+    tree = state.select(
         "id",
         F.col("path").alias("equipment_path"),
         F.col("depth").alias("equipment_depth"),
         F.array_distinct("ancestors").alias("ancestor_ids"),
     )
+    if reliable and cached is not None:
+        # The resolved tree is kept in the shared checkpoint folder; the cache is released.
+        tree = tree.checkpoint()
+        cached.unpersist()
+    return tree
 
 
 def control_point_totals(tables) -> DataFrame:
