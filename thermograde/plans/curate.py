@@ -3,9 +3,9 @@
 An export is read with its declared schema, copies are collapsed, and the
 rows are upserted into a Parquet table partitioned by month: a known id is
 replaced, a new id is added. Only the months an export touches are
-rewritten, through dynamic partition overwrite, from a staged copy of their
-new content; a run stopped before its commit leaves the table as it was,
-and running again, or merging an export already merged, changes nothing.
+rewritten, through dynamic partition overwrite, from a checkpointed copy of
+their new content; a run stopped before its commit leaves the table as it
+was, and running again, or merging an export already merged, changes nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograde import schemas
-from thermograde.session import new_run_dir
+from thermograde.session import checkpoint_dir_or_none, new_run_dir
 
 MONTH = "month"
 
@@ -53,16 +53,23 @@ def merge_export(spark: SparkSession, export: DataFrame, table_path: str, time_c
         )
         kept = current.join(touched, MONTH, "left_semi").join(ids, F.col(key) == F.col("__k"), "left_anti")
         staged = kept.select(*columns, MONTH).unionByName(incoming.select(*columns, MONTH))
-    stage_dir = new_run_dir(spark, "merge-stage")
-    staged.write.mode("overwrite").partitionBy(MONTH).parquet(stage_dir)
-    fresh = spark.read.parquet(stage_dir)
+    # The new content of the touched months is materialised before the table is
+    # overwritten: it reads the table, and a stop before the commit must leave it whole.
+    stage_dir = None
+    if checkpoint_dir_or_none(spark):
+        fresh = staged.checkpoint()
+    else:
+        stage_dir = new_run_dir(spark, "merge-stage")
+        staged.write.mode("overwrite").partitionBy(MONTH).parquet(stage_dir)
+        fresh = spark.read.parquet(stage_dir)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         fresh.select(*columns, MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(table_path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        _remove_own(spark, stage_dir)
+        if stage_dir is not None:
+            _remove_own(spark, stage_dir)
     return spark.read.parquet(table_path)
 
 
