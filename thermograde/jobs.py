@@ -215,6 +215,18 @@ def distinct_units_approx(spark, data_dir) -> DataFrame:
     return insight.distinct_units_approx(_tables(spark, data_dir))
 
 
+def defect_backlog_by_plant_month(spark, data_dir, as_of=FLEET_END) -> DataFrame:
+    return insight.defect_backlog_by_plant_month(_tables(spark, data_dir), as_of)
+
+
+def inspector_finding_rate(spark, data_dir) -> DataFrame:
+    return insight.inspector_finding_rate(_tables(spark, data_dir))
+
+
+def sticker_replacement_cycle(spark, data_dir) -> DataFrame:
+    return insight.sticker_replacement_cycle(_tables(spark, data_dir))
+
+
 def orphan_references(spark, data_dir) -> DataFrame:
     return insight.orphan_references(_tables(spark, data_dir))
 

@@ -288,6 +288,77 @@ def distinct_units_approx(tables, lg_config_k: int = 14) -> DataFrame:
     )
 
 
+def defect_backlog_by_plant_month(tables, as_of) -> DataFrame:
+    """Open defects per plant at the end of every month up to ``as_of``, with those older than 30, 90 and 365 days.
+
+    A defect is open at an instant when it was detected before it and is
+    still DETECTED, or was resolved at or after it. Each live defect is
+    expanded into the month ends it stays open (its own range, never matched
+    against a calendar), and the counts are partial aggregations per plant
+    and month.
+    """
+    last_month = F.trunc(F.lit(str(as_of)).cast("date"), "month")
+    d = tables.equipment_defect.where(is_live()).select(
+        "equipment_id", "detected_at", "resolved_at", "status"
+    )
+    first = F.trunc(F.to_date("detected_at"), "month")
+    # Open at the end of month m means resolved at or after the first day of m + 1.
+    until = F.when(
+        F.col("resolved_at").isNotNull(), F.least(last_month, F.add_months(F.trunc(F.to_date("resolved_at"), "month"), -1))
+    ).when(F.col("status") == F.lit("DETECTED"), last_month)
+    months = d.select(
+        "equipment_id",
+        "detected_at",
+        F.explode(F.when(first <= until, F.sequence(first, until, F.expr("INTERVAL 1 MONTH")))).alias("month"),
+    )
+    plants = tables.equipment_view.select(F.col("id").alias("equipment_id"), "plant_id")
+    month_end = F.add_months(F.col("month"), 1).cast("timestamp_ntz")
+
+    def older(days: int):
+        return F.count_if(F.col("detected_at") < month_end - F.expr(f"INTERVAL {days} DAYS"))
+
+    return (
+        months.join(plants, "equipment_id", "left")
+        .groupBy("plant_id", "month")
+        .agg(
+            F.count("*").alias("open_defects"),
+            older(30).alias("older_30"),
+            older(90).alias("older_90"),
+            older(365).alias("older_365"),
+        )
+    )
+
+
+def inspector_finding_rate(tables) -> DataFrame:
+    """Per lead inspector and month: graded defect readings, severe ones, and severe per hundred readings."""
+    g = graded_fleet(tables)
+    return (
+        g.groupBy("inspector_id", month_of(F.col("started_at")).alias("month"))
+        .agg(F.count("*").alias("readings"), F.count_if(F.col("criticality_numeric") <= 2).alias("severe"))
+        .withColumn("severe_per_100", F.col("severe") * 100.0 / F.col("readings"))
+    )
+
+
+def sticker_replacement_cycle(tables) -> DataFrame:
+    """Per control point: sticker events (installations and replacements) and the days between successive ones.
+
+    One control point's events are ordered in a window; a point carries a
+    handful of events over its life.
+    """
+    from thermograde.functions.time import hours_between
+
+    ev = unique_by_id(
+        tables.sticker_installation.where(F.col("kind").isin("INSTALLATION", "REPLACEMENT")), "id"
+    ).select("id", "control_point_id", "installed_at")
+    w = Window.partitionBy("control_point_id").orderBy("installed_at", "id")
+    gaps = ev.withColumn("gap_days", hours_between(F.lag("installed_at").over(w), F.col("installed_at")) / 24.0)
+    return gaps.groupBy("control_point_id").agg(
+        F.count("*").alias("events"),
+        F.avg("gap_days").alias("mean_days_between"),
+        F.max("gap_days").alias("max_days_between"),
+    )
+
+
 REFERENCES = [  # (reference column, referenced table): every foreign key of the tables
     ("inspection.equipment_id", "equipment"),
     ("inspection.inspector_id", "inspector"),
