@@ -250,13 +250,16 @@ HISTORY_FIELDS = {
 }
 
 
-def defect_history(tables, before, since="2026-01-01", plants=None) -> DataFrame:
+def defect_history(tables, before, since="2026-01-01", plants=None, equipment: DataFrame | None = None) -> DataFrame:
     """Earlier readings per equipment, as six aligned arrays, newest first.
 
     Readings of live steps of live inspections on live defects of the
     equipment, with a known type and started in ``[since, before)``; ties in
     time are broken by step id, newest first. Nulls keep their place because
     whole structs are collected and sorted, then split into arrays.
+    ``equipment`` (a DataFrame with ``equipment_id``) restricts the result to
+    that equipment before any array is built; the restriction is a semi join
+    on the same key as the aggregation, so it adds no shuffle of the readings.
     """
     from thermograde.functions.time import ts_lit
     from thermograde.operators.common import in_plants
@@ -279,6 +282,9 @@ def defect_history(tables, before, since="2026-01-01", plants=None) -> DataFrame
         equip_plant.select("defect_equipment_id"), "defect_equipment_id", "left_semi"
     )
     rows = steps.join(defects, "defect_id")
+    if equipment is not None:
+        wanted = equipment.select(F.col("equipment_id").alias("defect_equipment_id")).distinct()
+        rows = rows.join(wanted, "defect_equipment_id", "left_semi")
     entry = F.struct(
         F.col("started_at").alias("k_ts"),
         F.col("step_id").alias("k_id"),

@@ -157,7 +157,9 @@ def period_protocol(tables, period_start, period_end, plants=None, facility_name
         .join(crew, "shift_id", "left")
     )
     rows = grading.add_grades(readings.defect_readings_wide(tables, inspections=visit_rows))
-    history = readings.defect_history(tables, before=period_start, since=since, plants=scope).drop("step_ids")
+    history = readings.defect_history(
+        tables, before=period_start, since=since, plants=scope, equipment=insp.select("equipment_id")
+    ).drop("step_ids")
     rows = rows.join(history, "equipment_id", "left")
     rows = readings.with_images(rows, tables)
     out = rows.withColumns(
