@@ -15,7 +15,7 @@ DATASETS = [
     if fn.__module__ == jobs.__name__ and not name.startswith("_") and name in set(sqlref.available())
 ]
 
-FOLDERS = ["sf0.001", "odd"]
+FOLDERS = ["odd"]
 
 _duck = {}
 

@@ -10,7 +10,6 @@ other keywords to choose another period, scope or filter.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thermograde.operators import activity, hierarchy, insight, presentation, readings, scope, shifts
 from thermograde.plans import reports
