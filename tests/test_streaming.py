@@ -90,3 +90,25 @@ def test_merge_is_idempotent_and_replaces_known_ids(spark, workdir):
     assert out.select("id").distinct().count() == all_ids.count()
     changed = out.join(later.select("id").distinct(), "id", "left_semi")
     assert changed.where(F.col("t_sticker") != "changed").count() == 0
+
+
+def test_duplicate_groups_stream_equals_batch(spark, workdir):
+    t = Tables(spark, data_dir("odd"))
+    parts = split_export(spark, "equipment_defect", os.path.join(workdir, "parts"), 3)
+    src = os.path.join(workdir, "incoming")
+    sink, ckpt = os.path.join(workdir, "out"), os.path.join(workdir, "ckpt")
+    stage(parts[::-1], src, 1)  # a later export first
+    streams.stream_duplicate_defects(spark, src, sink, ckpt)
+    stage(parts[::-1], src, 3)
+    streams.stream_duplicate_defects(spark, src, sink, ckpt)
+    got = sorted(tuple(r) for r in streams.read_duplicate_defects(spark, sink).collect())
+    want = sorted(tuple(r) for r in readings.duplicate_defects(t).collect())
+    assert got == want
+
+
+def test_command_line_writes_a_dataset(spark, workdir):
+    from thermograde.__main__ import main
+
+    out = os.path.join(workdir, "roster")
+    main(["inspector_roster", data_dir("sf0.001"), out, "--format", "json"])
+    assert spark.read.json(out).count() == Tables(spark, data_dir("sf0.001")).inspector.where("is_deleted = false").count()
