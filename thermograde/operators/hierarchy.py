@@ -21,6 +21,35 @@ from thermograde.session import checkpoint_dir_or_none
 MAX_ROUNDS = 64
 
 
+ROUNDS_PER_STEP = 2
+
+
+def _double(state: DataFrame) -> DataFrame:
+    """One pointer-jumping round: every open chain moves to its pointer's pointer."""
+    up = state.select(
+        F.col("id").alias("up_id"),
+        F.col("ptr").alias("up_ptr"),
+        F.col("path").alias("up_path"),
+        F.col("depth").alias("up_depth"),
+        F.col("ancestors").alias("up_ancestors"),
+    )
+    pending = F.col("ptr").isNotNull()
+    found = F.col("up_id").isNotNull()
+    return state.join(up, F.col("ptr") == F.col("up_id"), "left").select(
+        "id",
+        F.when(pending & found, F.col("up_ptr")).alias("ptr"),
+        F.when(~pending, F.col("path"))
+        .when(found, F.concat(F.col("up_path"), F.lit(PATH_SEPARATOR), F.col("path")))
+        .alias("path"),
+        F.when(~pending, F.col("depth"))
+        .when(found & F.col("up_path").isNotNull(), F.col("depth") + F.col("up_depth"))
+        .alias("depth"),
+        F.when(pending & found, F.concat("up_ancestors", F.array("ptr"), "ancestors"))
+        .otherwise(F.col("ancestors"))
+        .alias("ancestors"),
+    )
+
+
 def equipment_tree(tables) -> DataFrame:
     """(id, equipment_path, equipment_depth, ancestor_ids) for every node.
 
@@ -38,57 +67,41 @@ def equipment_tree(tables) -> DataFrame:
         F.array().cast("array<bigint>").alias("ancestors"),
     )
     cached = None
-    for rounds in range(MAX_ROUNDS):
-        if rounds:
-            # Each round is cached in full before the previous one is released.
-            state = state.persist()
-            open_chains = state.where(F.col("ptr").isNotNull()).count()
-            if cached is not None:
-                cached.unpersist()
-            cached = state
-            if open_chains == 0:
-                break
-        up = state.select(
-            F.col("id").alias("up_id"),
-            F.col("ptr").alias("up_ptr"),
-            F.col("path").alias("up_path"),
-            F.col("depth").alias("up_depth"),
-            F.col("ancestors").alias("up_ancestors"),
-        )
-        pending = F.col("ptr").isNotNull()
-        found = F.col("up_id").isNotNull()
-        state = state.join(up, F.col("ptr") == F.col("up_id"), "left").select(
-            "id",
-            F.when(pending & found, F.col("up_ptr")).alias("ptr"),
-            F.when(~pending, F.col("path"))
-            .when(found, F.concat(F.col("up_path"), F.lit(PATH_SEPARATOR), F.col("path")))
-            .alias("path"),
-            F.when(~pending, F.col("depth"))
-            .when(found & F.col("up_path").isNotNull(), F.col("depth") + F.col("up_depth"))
-            .alias("depth"),
-            F.when(pending & found, F.concat("up_ancestors", F.array("ptr"), "ancestors"))
-            .otherwise(F.col("ancestors"))
-            .alias("ancestors"),
-        )
-    else:
-        # Chains still open after MAX_ROUNDS doubling rounds loop back on themselves.
-        state = state.withColumns(
-            {
-                "path": F.when(F.col("ptr").isNull(), F.col("path")),
-                "depth": F.when(F.col("ptr").isNull(), F.col("depth")),
-            }
-        )
-    tree = state.select(
+    rounds = 0
+    while True:
+        # Two rounds run as one plan (chains up to four levels); then the state is
+        # materialised and checked.
+        for _ in range(ROUNDS_PER_STEP):
+            state = _double(state)
+        rounds += ROUNDS_PER_STEP
+        state = state.persist()
+        if reliable:
+            # The checkpoint is written from the cached rows, then the cache is released.
+            written = state.checkpoint()
+            state.unpersist()
+            state = written
+        else:
+            state.count()
+        if cached is not None:
+            cached.unpersist()
+        cached = None if reliable else state
+        if state.where(F.col("ptr").isNotNull()).isEmpty():
+            break
+        if rounds >= MAX_ROUNDS:
+            # Chains still open after MAX_ROUNDS doubling rounds loop back on themselves.
+            state = state.withColumns(
+                {
+                    "path": F.when(F.col("ptr").isNull(), F.col("path")),
+                    "depth": F.when(F.col("ptr").isNull(), F.col("depth")),
+                }
+            )
+            break
+    return state.select(
         "id",
         F.col("path").alias("equipment_path"),
         F.col("depth").alias("equipment_depth"),
         F.array_distinct("ancestors").alias("ancestor_ids"),
     )
-    if reliable and cached is not None:
-        # The resolved tree is kept in the shared checkpoint folder; the cache is released.
-        tree = tree.checkpoint()
-        cached.unpersist()
-    return tree
 
 
 def control_point_totals(tables) -> DataFrame:

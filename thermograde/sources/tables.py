@@ -44,11 +44,26 @@ class Tables:
         return copy
 
     def is_small(self, name: str) -> bool:
-        """Whether table ``name`` holds at most the broadcast bound of rows (checked once per set)."""
+        """Whether table ``name`` holds at most the broadcast bound of rows (checked once per set).
+
+        The fixed dimension tables are checked together in one job: each
+        contributes at most bound + 1 rows to a grouped count.
+        """
+        from pyspark.sql import functions as F
+
         from thermograde.operators.common import BROADCAST_MAX_ROWS
 
         if name not in self._small:
-            self._small[name] = self.table(name).limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+            names = [name] + [n for n in schemas.FIXED_TABLES if n != name and n not in self._small]
+            parts = [
+                self.table(n).limit(BROADCAST_MAX_ROWS + 1).select(F.lit(n).alias("t")) for n in names
+            ]
+            probe = parts[0]
+            for p in parts[1:]:
+                probe = probe.unionByName(p)
+            counts = {r["t"]: r["n"] for r in probe.groupBy("t").agg(F.count("*").alias("n")).collect()}
+            for n in names:
+                self._small[n] = counts.get(n, 0) <= BROADCAST_MAX_ROWS
         return self._small[name]
 
     def broadcast_if_small(self, df: DataFrame, *names: str) -> DataFrame:
