@@ -113,3 +113,32 @@ def sorted_output(df: DataFrame, order: list[Column], key: str) -> DataFrame:
     sample read the already shuffled rows instead.
     """
     return df.repartition(key).orderBy(*order)
+
+
+def running_max_before(df: DataFrame, by: list[str], order: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` over the rows before each row of its ``by`` group in ``order``.
+
+    ``order`` must be total. Like :func:`row_numbers`, the rows are
+    range-partitioned on (``by``, ``order``), each partition scans its own
+    part of a group, and a carry (the largest value of the group in all
+    earlier partitions) comes from the small table of per-partition maxima,
+    so a group of any size is spread over many tasks.
+    """
+    from pyspark.sql import Window
+
+    by_cols = [F.col(c).asc_nulls_last() for c in by]
+    ranged = df.repartitionByRange(*by_cols, *order).withColumn("__pid", F.spark_partition_id())
+    local = ranged.withColumn(
+        "__local",
+        F.max(value).over(
+            Window.partitionBy("__pid", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        ),
+    )
+    per_part = local.groupBy("__pid", *by).agg(F.max(value).alias("__pmax"))
+    earlier = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_part.withColumn("__carry", F.max("__pmax").over(earlier)).drop("__pmax")
+    keys = ["__pid", *by]
+    joined = local.join(carry, [local[k].eqNullSafe(carry[k]) for k in keys])
+    return joined.select(
+        local["*"], F.greatest(local["__local"], carry["__carry"]).alias(name)
+    ).drop("__pid", "__local")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from thermograde.functions.time import month_of, ts_lit
 from thermograde.operators import readings
-from thermograde.operators.common import is_live, unique_by_id
+from thermograde.operators.common import is_live, running_max_before, unique_by_id
 
 
 def graded_fleet(tables) -> DataFrame:
@@ -194,15 +194,16 @@ def recurring_defects(tables) -> DataFrame:
     """Defects registered after an earlier defect of the same equipment unit was resolved.
 
     For each defect, the previous one is the resolved defect of the same pair
-    with the latest resolution before its detection. Both sides are ordered
-    by time in one window per pair, so the pair's rows are scanned once
-    instead of matched against each other.
+    with the latest resolution before its detection (ties: larger id).
+    Resolutions and detections form one time line per pair, and each
+    detection takes the largest resolution before it; the running maximum is
+    computed over range partitions with a carry between them, so a pair with
+    very many registrations is still spread over many tasks.
     """
     d = tables.equipment_defect.where(is_live() & F.col("unit_name").isNotNull()).select(
         F.col("id").alias("defect_id"), "equipment_id", "unit_name", "status", "detected_at", "resolved_at"
     )
     resolved = d.where((F.col("status") == F.lit("RESOLVED")) & F.col("resolved_at").isNotNull())
-    # Events on one time line: resolutions, and detections that look back at them.
     res_ev = resolved.select(
         "equipment_id", "unit_name", F.col("resolved_at").alias("t"), F.lit(0).alias("kind"),
         F.col("defect_id").alias("ev_id"), F.struct(F.col("resolved_at").alias("ts"), F.col("defect_id").alias("id")).alias("res"),
@@ -212,10 +213,8 @@ def recurring_defects(tables) -> DataFrame:
         F.col("defect_id").alias("ev_id"), F.lit(None).cast("struct<ts:timestamp_ntz,id:bigint>").alias("res"),
     )
     # A resolution at exactly the detection time is not earlier, so detections sort first at equal times.
-    w = Window.partitionBy("equipment_id", "unit_name").orderBy(
-        F.col("t").asc(), F.col("kind").desc(), F.col("ev_id").asc()
-    ).rowsBetween(Window.unboundedPreceding, -1)
-    events = res_ev.unionByName(det_ev).withColumn("prev", F.max("res").over(w))
+    order = [F.col("t").asc(), F.col("kind").desc(), F.col("ev_id").asc()]
+    events = running_max_before(res_ev.unionByName(det_ev), ["equipment_id", "unit_name"], order, "res", "prev")
     hits = events.where((F.col("kind") == 1) & F.col("prev").isNotNull() & (F.col("prev.ts") < F.col("t")))
     return hits.select(
         F.col("ev_id").alias("defect_id"),
