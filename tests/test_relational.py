@@ -225,3 +225,22 @@ def test_work_report_namesakes_and_idle_days(spark, workdir):
     assert first["shift_ids"] == [1, 2] and first["montage"] == [5, 5]
     assert first["work_hours"] == [2.0, None] and first["full_names_minor"] == [["Other"], [None]]
     assert days[1]["montage"] == [None] and days[1]["completed_inspections"] == [0]
+
+
+def test_russian_alphabetical_order(spark, workdir):
+    people = [  # made-up names
+        {"id": 1, "full_name": "Ёлкин А.А.", "is_deleted": False},
+        {"id": 2, "full_name": "Елисеев Б.Б.", "is_deleted": False},
+        {"id": 3, "full_name": "жуков В.В.", "is_deleted": False},
+        {"id": 4, "full_name": "Абрамов Г.Г.", "is_deleted": False},
+    ]
+    t = Tables(spark, write_tables(spark, workdir, inspector=people))
+    binary = [r["id"] for r in scope.inspector_roster(t).collect()]
+    russian = [r["id"] for r in scope.inspector_roster(t, collation="ru").collect()]
+    assert binary == [1, 4, 2, 3]
+    assert russian == [4, 2, 1, 3]
+
+
+def test_plant_options_under_a_collation(tiny):
+    rows = scope.plant_options(tiny, collation="ru").collect()
+    assert [(r["inspector_id"], r["plant_id"]) for r in rows] == [(7, 1), (8, 1), (8, 2)]

@@ -142,3 +142,19 @@ def running_max_before(df: DataFrame, by: list[str], order: list[Column], value:
     return joined.select(
         local["*"], F.greatest(local["__local"], carry["__carry"]).alias(name)
     ).drop("__pid", "__local")
+
+
+def name_order(df: DataFrame, cols: list[str], collation: str | None = None, then: list[str] | None = None) -> DataFrame:
+    """Order ``df`` by ``cols`` ascending (nulls last), then by ``then``.
+
+    Binary order by default; with ``collation`` (for example ``"ru"`` for
+    Russian alphabetical order, where Ё follows Е and lower and upper case
+    interleave) the names are compared under that collation.
+    """
+    from pyspark.sql.types import StringType
+
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    keys = [
+        (F.collate(F.col(c), collation) if collation and c in text else F.col(c)).asc_nulls_last() for c in cols
+    ]
+    return df.orderBy(*keys, *[F.col(c) for c in (then or [])])

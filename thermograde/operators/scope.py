@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermograde.functions.text import ALL_OPTION
-from thermograde.operators.common import is_all, live
+from thermograde.operators.common import is_all, live, name_order
 
 
 def grants(tables) -> DataFrame:
@@ -60,33 +60,34 @@ def resolve_scope(tables, inspector_id, plant_name) -> DataFrame:
     )
 
 
-def plant_options(tables) -> DataFrame:
+def plant_options(tables, collation: str | None = None) -> DataFrame:
     """(inspector_id, plant_id, plant_name): live plants each inspector holds a grant on.
 
-    Plants that share a name stay separate rows; names are exact.
+    Plants that share a name stay separate rows; names are exact. Ordered by
+    inspector, then name (binary, or under ``collation``).
     """
     plants = live(tables.plant).select(F.col("id").alias("plant_id"), F.col("name").alias("plant_name"))
-    return (
+    options = (
         grants(tables)
         .join(tables.broadcast_if_small(plants, "plant"), "plant_id")
         .select("inspector_id", "plant_id", "plant_name")
-        .orderBy("inspector_id", "plant_name", "plant_id")
     )
+    return name_order(options, ["inspector_id", "plant_name"], collation, ["plant_id"])
 
 
-def _with_all(df: DataFrame) -> DataFrame:
+def _with_all(df: DataFrame, collation: str | None = None) -> DataFrame:
     spark = df.sparkSession
-    return df.unionByName(spark.createDataFrame([(ALL_OPTION,)], "name string")).orderBy("name")
+    return name_order(df.unionByName(spark.createDataFrame([(ALL_OPTION,)], "name string")), ["name"], collation)
 
 
-def facility_options(tables, plant_name: str) -> DataFrame:
+def facility_options(tables, plant_name: str, collation: str | None = None) -> DataFrame:
     """Names of live facilities of live plants called ``plant_name``, plus ALL."""
     plants = live(tables.plant).where(F.col("name") == F.lit(plant_name)).select(F.col("id").alias("plant_id"))
     facilities = live(tables.facility).join(tables.broadcast_if_small(plants, "plant"), "plant_id", "left_semi").select("name")
-    return _with_all(facilities)
+    return _with_all(facilities, collation)
 
 
-def folder_options(tables, plant_name: str, facility_name: str) -> DataFrame:
+def folder_options(tables, plant_name: str, facility_name: str, collation: str | None = None) -> DataFrame:
     """Paths of live containers at depth 1 or 2 of that plant and facility, plus ALL.
 
     With facility ALL only the ALL choice comes back.
@@ -102,13 +103,13 @@ def folder_options(tables, plant_name: str, facility_name: str) -> DataFrame:
             & (F.col("plant_name") == F.lit(plant_name))
             & (F.col("facility_name") == F.lit(facility_name))
         ).select(F.col("equipment_path").alias("name"))
-    return _with_all(folders)
+    return _with_all(folders, collation)
 
 
 def live_flag(view: DataFrame):
     return F.col("is_deleted") == F.lit(False)
 
 
-def inspector_roster(tables) -> DataFrame:
-    """Live inspectors with their positions, by name."""
-    return live(tables.inspector).select("id", "full_name", "position").orderBy("full_name", "id")
+def inspector_roster(tables, collation: str | None = None) -> DataFrame:
+    """Live inspectors with their positions, by name (binary, or under ``collation``)."""
+    return name_order(live(tables.inspector).select("id", "full_name", "position"), ["full_name"], collation, ["id"])
