@@ -244,3 +244,23 @@ def test_russian_alphabetical_order(spark, workdir):
 def test_plant_options_under_a_collation(tiny):
     rows = scope.plant_options(tiny, collation="ru").collect()
     assert [(r["inspector_id"], r["plant_id"]) for r in rows] == [(7, 1), (8, 1), (8, 2)]
+
+
+def test_protocol_header_fallbacks(spark, workdir):
+    defects = [{"id": 50, "equipment_id": 120, "unit_name": "U", "status": "DETECTED", "detected_at": ts("2026-01-01 00:00:00"), "is_deleted": False}]
+    visits = [{"id": 60, "equipment_id": 120, "inspector_id": 7, "started_at": ts("2026-03-05 08:00:00"), "status": "COMPLETED", "is_deleted": False}]
+    steps = [{"id": 70, "inspection_id": 60, "defect_id": 50, "defect_type_id": 1, "unit_name": "U", "started_at": ts("2026-03-05 08:00:00"),
+              "is_sticker_present": True, "t_sticker": "130", "t_environment": d(20), "t_observed": d(25), "is_deleted": False}]
+    types = [{"id": 1, "name": "Contact", "short_name": "C", "t_max": d(90), "t_excess": d(50)}]
+    t = Tables(spark, write_tables(spark, workdir, plant=PLANTS, facility=FACILITIES, equipment=EQUIPMENT, inspector=INSPECTORS,
+                                   control_point=CONTROL_POINTS, equipment_defect=defects, inspection=visits,
+                                   inspection_step=steps, defect_type=types))
+    # The period ends on 5 March, so the 08:00 visit falls outside the end-at-midnight window:
+    # no coverage and no dates, one graded row.
+    head = {r["plant_id"]: r for r in reports.protocol_headers(t, "2026-03-01", "2026-03-05").collect()}
+    assert set(head) == {1, 2, 3}
+    assert (head[1]["total_points"], head[1]["total_stickers"], head[1]["inspectors"]) == (1, 1, "Same Name")
+    assert head[1]["equipment_types"] == "" and head[1]["dates"] == "01.03.2026 - 05.03.2026"
+    assert head[2]["equipment_types"] is None and head[2]["total_points"] is None and head[2]["inspectors"] is None
+    later = {r["plant_id"]: r for r in reports.protocol_headers(t, "2026-03-01", "2026-03-06").collect()}
+    assert later[1]["dates"] == "05.03.2026" and later[1]["total_points"] == 1
