@@ -33,3 +33,17 @@ def test_period_filter_and_columns_reach_the_scan(spark):
                for line in pushed)
     # the image scan reads only the columns the protocol needs
     assert "ReadSchema: struct<id:bigint,inspection_step_id:bigint,image_type:string,original_file_name:string,is_deleted:boolean>" in plan
+
+
+def test_step_copies_are_removed_inside_the_join_partitioning(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # plan as for large tables
+    try:
+        plan = plan_text(jobs.reading_grades(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    hashed = [line for line in plan.splitlines() if "Arguments: hashpartitioning(" in line]
+    # One exchange of the steps on inspection_id serves both the de-duplication and the join.
+    assert len(hashed) == 2
+    assert all("hashpartitioning(inspection_id" in line for line in hashed)
+    assert "SortAggregate" not in plan
