@@ -340,16 +340,19 @@ def inspector_finding_rate(tables) -> DataFrame:
 def sticker_replacement_cycle(tables) -> DataFrame:
     """Per control point: sticker events (installations and replacements) and the days between successive ones.
 
-    One control point's events are ordered in a window; a point carries a
-    handful of events over its life.
+    Events are ordered by time; the previous event's time is the largest
+    time before it, taken over range partitions with a carry, so even a
+    control point with very many events is spread over several tasks.
     """
     from thermograde.functions.time import hours_between
 
     ev = unique_by_id(
         tables.sticker_installation.where(F.col("kind").isin("INSTALLATION", "REPLACEMENT")), "id"
     ).select("id", "control_point_id", "installed_at")
-    w = Window.partitionBy("control_point_id").orderBy("installed_at", "id")
-    gaps = ev.withColumn("gap_days", hours_between(F.lag("installed_at").over(w), F.col("installed_at")) / 24.0)
+    order = [F.col("installed_at").asc(), F.col("id").asc()]
+    gaps = running_max_before(ev, ["control_point_id"], order, "installed_at", "previous_at").withColumn(
+        "gap_days", hours_between(F.col("previous_at"), F.col("installed_at")) / 24.0
+    )
     return gaps.groupBy("control_point_id").agg(
         F.count("*").alias("events"),
         F.avg("gap_days").alias("mean_days_between"),
