@@ -29,286 +29,352 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
 # ---- hierarchy and inventory
 
 def equipment_view(spark, data_dir) -> DataFrame:
+    """One row per equipment node with plant, facility, path, depth and live control point totals."""
     return hierarchy.equipment_view(_tables(spark, data_dir))
 
 
 def subtree_totals(spark, data_dir) -> DataFrame:
+    """Per container: leaves below it at any depth and their point and sticker sums."""
     return hierarchy.subtree_totals(_tables(spark, data_dir))
 
 
 def points_per_equipment(spark, data_dir) -> DataFrame:
+    """Measuring points per equipment over its live control points."""
     return hierarchy.points_per_equipment(_tables(spark, data_dir))
 
 
 def folder_totals(spark, data_dir) -> DataFrame:
+    """Fleet inventory: leaves, points and stickers per plant, facility and folder."""
     return reports.folder_totals(_tables(spark, data_dir))
 
 
 # ---- access and choices
 
 def access_gate(spark, data_dir) -> DataFrame:
+    """For every inspector and plant name, the plants of that name when the inspector holds a grant on all of them."""
     return scope.access_gate(_tables(spark, data_dir))
 
 
 def plant_options(spark, data_dir) -> DataFrame:
+    """Live plants each inspector holds a grant on, by name."""
     return scope.plant_options(_tables(spark, data_dir))
 
 
 def facility_options(spark, data_dir, plant_name="ТЭЦ Заречная") -> DataFrame:
+    """Facility choices for a plant name, plus the ALL choice."""
     return scope.facility_options(_tables(spark, data_dir), plant_name)
 
 
 def folder_options(spark, data_dir, plant_name="ТЭЦ Заречная", facility_name="Блок 1") -> DataFrame:
+    """Folder choices (live containers at depth 1-2) for a plant and facility, plus the ALL choice."""
     return scope.folder_options(_tables(spark, data_dir), plant_name, facility_name)
 
 
 def inspector_roster(spark, data_dir) -> DataFrame:
+    """Live inspectors with their positions."""
     return scope.inspector_roster(_tables(spark, data_dir))
 
 
 # ---- readings
 
 def step_images(spark, data_dir) -> DataFrame:
+    """Sorted image keys per reading and image type, without deleted, unnamed or CCD files."""
     return readings.step_images(_tables(spark, data_dir))
 
 
 def reading_grades(spark, data_dir) -> DataFrame:
+    """Every live reading graded by load-adjusted overheating and sticker."""
     return readings.reading_grades(_tables(spark, data_dir))
 
 
 def defect_readings(spark, data_dir) -> DataFrame:
+    """Live readings joined to their live inspection, live defect, defect type and equipment."""
     return readings.defect_readings(_tables(spark, data_dir))
 
 
 def duplicate_defects(spark, data_dir) -> DataFrame:
+    """Open defects registered more than once on the same equipment unit."""
     return readings.duplicate_defects(_tables(spark, data_dir))
 
 
 def defect_history(spark, data_dir, before="2026-07-01", since="2026-01-01") -> DataFrame:
+    """Earlier readings per equipment in [since, before), newest first, as aligned arrays."""
     return readings.defect_history(_tables(spark, data_dir), before=before, since=since)
 
 
 # ---- shifts
 
 def shift_crew(spark, data_dir) -> DataFrame:
+    """Crew names and positions and hours worked of every shift."""
     return shifts.shift_crew(_tables(spark, data_dir))
 
 
 def visit_shifts(spark, data_dir) -> DataFrame:
+    """Each live visit with every shift of its inspector that contains its start."""
     return shifts.visit_shifts(_tables(spark, data_dir))
 
 
 def unmatched_visits(spark, data_dir) -> DataFrame:
+    """Live visits that fall inside no shift of their inspector."""
     return shifts.unmatched_visits(_tables(spark, data_dir))
 
 
 def shift_utilisation(spark, data_dir) -> DataFrame:
+    """Visits per shift and visits per hour worked."""
     return shifts.shift_utilisation(_tables(spark, data_dir))
 
 
 def crew_pairs(spark, data_dir) -> DataFrame:
+    """How often two inspectors share a shift."""
     return shifts.crew_pairs(_tables(spark, data_dir))
 
 
 # ---- activity
 
 def steps_per_equipment(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+    """Readings in live completed inspections of the period, per equipment."""
     return activity.steps_per_equipment(_tables(spark, data_dir), period_start, period_end)
 
 
 def installs_per_equipment(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+    """Stickers installed on live control points in the period, per equipment."""
     return activity.installs_per_equipment(_tables(spark, data_dir), period_start, period_end)
 
 
 def installs_per_day(spark, data_dir) -> DataFrame:
+    """Stickers installed per day and inspector name."""
     return activity.installs_per_day(_tables(spark, data_dir))
 
 
 def inspections_per_day(spark, data_dir) -> DataFrame:
+    """Completed inspections and the points they cover, per day and inspector."""
     return activity.inspections_per_day(_tables(spark, data_dir))
 
 
 def inspected_equipment(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+    """Equipment visited by live inspections in the period."""
     return activity.inspected_equipment(_tables(spark, data_dir), period_start, period_end)
 
 
 def fleet_daily_totals(spark, data_dir) -> DataFrame:
+    """Daily visits, completed visits, readings, stickers installed and shifts started."""
     return activity.fleet_daily_totals(_tables(spark, data_dir))
 
 
 def inspector_daily_activity(spark, data_dir) -> DataFrame:
+    """Per inspector and day: shifts, hours, completed inspections, readings, stickers installed."""
     return activity.inspector_daily_activity(_tables(spark, data_dir))
 
 
 def monthly_service_volume(spark, data_dir) -> DataFrame:
+    """Readings in completed inspections and stickers installed, per plant and month."""
     return activity.monthly_service_volume(_tables(spark, data_dir))
 
 
 def plant_coverage_ratio(spark, data_dir, period_start="2026-01-01", period_end="2026-06-30") -> DataFrame:
+    """Share of each plant's live leaves inspected in the period."""
     return activity.plant_coverage_ratio(_tables(spark, data_dir), period_start, period_end)
 
 
 def overdue_equipment(spark, data_dir, as_of="2026-12-31", days=365) -> DataFrame:
+    """Live leaves of live plants not inspected within the given days before a date."""
     return activity.overdue_equipment(_tables(spark, data_dir), as_of, days)
 
 
 # ---- analytics
 
 def criticality_by_plant_month(spark, data_dir) -> DataFrame:
+    """Graded readings per plant, month and criticality, with equipment touched and worst excess."""
     return insight.criticality_by_plant_month(_tables(spark, data_dir))
 
 
 def defect_type_excess_stats(spark, data_dir) -> DataFrame:
+    """Per defect type: readings per criticality and excess statistics."""
     return insight.defect_type_excess_stats(_tables(spark, data_dir))
 
 
 def sticker_camera_disagreement(spark, data_dir) -> DataFrame:
+    """Per defect type: readings where sticker and camera disagree on a reached limit."""
     return insight.sticker_camera_disagreement(_tables(spark, data_dir))
 
 
 def missing_photos(spark, data_dir) -> DataFrame:
+    """Per plant and month: defect readings without usable visual, thermal or any photo."""
     return insight.missing_photos(_tables(spark, data_dir))
 
 
 def defect_rise_trend(spark, data_dir) -> DataFrame:
+    """Per defect: first and last rise over ambient and the change."""
     return insight.defect_rise_trend(_tables(spark, data_dir))
 
 
 def hottest_readings(spark, data_dir, top=10) -> DataFrame:
+    """Top readings per plant by overall excess, for repair planning."""
     return insight.hottest_readings(_tables(spark, data_dir), top)
 
 
 def equipment_last_grade(spark, data_dir) -> DataFrame:
+    """Per graded equipment: its latest reading's criticality and excess."""
     return insight.equipment_last_grade(_tables(spark, data_dir))
 
 
 def repeat_critical_equipment(spark, data_dir) -> DataFrame:
+    """Equipment graded critical in two or more inspections."""
     return insight.repeat_critical_equipment(_tables(spark, data_dir))
 
 
 def worsening_equipment(spark, data_dir) -> DataFrame:
+    """Equipment whose latest inspection graded worse than the one before."""
     return insight.worsening_equipment(_tables(spark, data_dir))
 
 
 def open_defect_age(spark, data_dir, as_of="2026-06-30") -> DataFrame:
+    """Open defects as of a date: age, readings so far, latest reading time."""
     return insight.open_defect_age(_tables(spark, data_dir), as_of)
 
 
 def recurring_defects(spark, data_dir) -> DataFrame:
+    """Defects registered after an earlier defect of the same unit was resolved."""
     return insight.recurring_defects(_tables(spark, data_dir))
 
 
 def resolution_time_by_type(spark, data_dir) -> DataFrame:
+    """How long resolved defects stayed open, per defect type of their readings."""
     return insight.resolution_time_by_type(_tables(spark, data_dir))
 
 
 def load_band_mix(spark, data_dir) -> DataFrame:
+    """Per plant and load band: graded readings and unknown loads."""
     return insight.load_band_mix(_tables(spark, data_dir))
 
 
 def rise_quantiles_approx(spark, data_dir) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile rise over ambient per defect type."""
     return insight.rise_quantiles_approx(_tables(spark, data_dir))
 
 
 def distinct_units_approx(spark, data_dir) -> DataFrame:
+    """Approximate distinct equipment units read per plant and month."""
     return insight.distinct_units_approx(_tables(spark, data_dir))
 
 
 def defect_backlog_by_plant_month(spark, data_dir, as_of=FLEET_END) -> DataFrame:
+    """Open defects per plant at each month end up to a date, by age."""
     return insight.defect_backlog_by_plant_month(_tables(spark, data_dir), as_of)
 
 
 def inspector_finding_rate(spark, data_dir) -> DataFrame:
+    """Severe findings per hundred graded readings, per lead inspector and month."""
     return insight.inspector_finding_rate(_tables(spark, data_dir))
 
 
 def sticker_replacement_cycle(spark, data_dir) -> DataFrame:
+    """Sticker events per control point and the days between them."""
     return insight.sticker_replacement_cycle(_tables(spark, data_dir))
 
 
 def orphan_references(spark, data_dir) -> DataFrame:
+    """For every reference column, how many values point at no row."""
     return insight.orphan_references(_tables(spark, data_dir))
 
 
 # ---- reports
 
 def graded_protocol(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, include_developing=False) -> DataFrame:
+    """Critical and emergency (and optionally developing) readings of the period, for every plant."""
     return reports.graded_protocol(_tables(spark, data_dir), period_start, period_end,
                                    include_developing=include_developing)
 
 
 def graded_protocol_by_access(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+    """Every inspector's graded protocols, as the access gate allows them."""
     return reports.graded_protocol_by_access(_tables(spark, data_dir), period_start, period_end)
 
 
 def reading_verdicts(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+    """Verdict and reported rises of every graded-protocol reading."""
     return reports.reading_verdicts(_tables(spark, data_dir), period_start, period_end)
 
 
 def protocol_sections(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+    """Running numbers and section headings of the graded protocol, per plant."""
     t = _tables(spark, data_dir)
     return presentation.protocol_sections(reports.graded_protocol(t, period_start, period_end, ordered=False))
 
 
 def image_manifest(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+    """One row per photo the graded protocol shows, visual first."""
     t = _tables(spark, data_dir)
     return presentation.image_manifest(reports.graded_protocol(t, period_start, period_end, ordered=False))
 
 
 def protocol_header(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+    """Header of each plant's graded protocol: types, totals, inspectors, dates."""
     t = _tables(spark, data_dir)
     return reports.protocol_headers(t, period_start, period_end)
 
 
 def period_protocol(spark, data_dir, period_start="2026-03-01", period_end="2026-03-31", since="2026-01-01") -> DataFrame:
+    """Defect readings of the period with shift, crew and earlier history, for every plant."""
     return reports.period_protocol(_tables(spark, data_dir), period_start, period_end, since=since)
 
 
 def express_protocol(spark, data_dir, day="2026-03-16", since="2026-01-01") -> DataFrame:
+    """The period protocol of one day."""
     return reports.express_protocol(_tables(spark, data_dir), day, since=since)
 
 
 def duplicate_report(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+    """Readings of duplicated open defects in the period, for every plant."""
     return reports.duplicate_report(_tables(spark, data_dir), period_start, period_end)
 
 
 def service_act(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+    """Per equipment: readings in completed inspections and stickers installed in the period."""
     return reports.service_act(_tables(spark, data_dir), period_start, period_end)
 
 
 def act_lines(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, service_type="ALL") -> DataFrame:
+    """The service act as service lines with each plant's wording."""
     t = _tables(spark, data_dir)
     terms = presentation.plant_terms(t.plant, read_plant_reference(spark))
     return presentation.act_lines(reports.service_act(t, period_start, period_end), terms, service_type)
 
 
 def plant_terms(spark, data_dir) -> DataFrame:
+    """Each plant's service wording and signatories, falling back to the default record."""
     t = _tables(spark, data_dir)
     return presentation.plant_terms(t.plant, read_plant_reference(spark))
 
 
 def signatory_rows(spark, data_dir) -> DataFrame:
+    """One row per signatory of each plant's act, in listed order."""
     return presentation.signatory_rows(plant_terms(spark, data_dir))
 
 
 def coverage_per_visit(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+    """Point and sticker totals per facility and folder, once per visit."""
     return reports.coverage_per_visit(_tables(spark, data_dir), period_start, period_end)
 
 
 def coverage_summary(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+    """Point and sticker totals per facility and folder over equipment inspected, once each."""
     return reports.coverage_summary(_tables(spark, data_dir), period_start, period_end)
 
 
 def facility_breaks(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+    """The period summary with the first row of each facility marked."""
     t = _tables(spark, data_dir)
     return presentation.facility_breaks(reports.coverage_summary(t, period_start, period_end))
 
 
 def inspection_dates(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+    """Days with an inspection in the period, for the protocol header."""
     return reports.inspection_dates(_tables(spark, data_dir), period_start, period_end)
 
 
 def work_report(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+    """Per worked day: aligned arrays over its shifts (lead, plant, crew, hours, share, stickers, points, inspections)."""
     return reports.work_report(_tables(spark, data_dir), period_start, period_end)
 
 
@@ -356,6 +422,7 @@ def report_export(spark, data_dir, period_start=FLEET_START, period_end=FLEET_EN
 
 
 def streaming_reading_grades(spark, data_dir) -> DataFrame:
+    """Grade the reading export as a stream, each step once; return the landed result."""
     run = new_run_dir(spark, "stream-grades")
     streams.stream_reading_grades(
         spark, _tables(spark, data_dir), _export_glob(data_dir, "inspection_step"), run + "/out", run + "/checkpoint"
@@ -364,6 +431,7 @@ def streaming_reading_grades(spark, data_dir) -> DataFrame:
 
 
 def streaming_critical_alerts(spark, data_dir) -> DataFrame:
+    """Keep one alert per defect for its earliest critical reading, as a stream."""
     run = new_run_dir(spark, "stream-alerts")
     streams.stream_critical_alerts(
         spark, _tables(spark, data_dir), _export_glob(data_dir, "inspection_step"), run + "/out", run + "/checkpoint"
@@ -372,6 +440,7 @@ def streaming_critical_alerts(spark, data_dir) -> DataFrame:
 
 
 def streaming_daily_work(spark, data_dir) -> DataFrame:
+    """Keep per-day, per-inspector visit and reading counts up to date from two streams."""
     run = new_run_dir(spark, "stream-daily")
     streams.stream_daily_work(
         spark, _export_glob(data_dir, "inspection"), _export_glob(data_dir, "inspection_step"),
@@ -381,6 +450,7 @@ def streaming_daily_work(spark, data_dir) -> DataFrame:
 
 
 def streaming_duplicate_defects(spark, data_dir) -> DataFrame:
+    """Maintain the duplicate open-defect groups as registrations stream in."""
     run = new_run_dir(spark, "stream-duplicates")
     streams.stream_duplicate_defects(spark, _export_glob(data_dir, "equipment_defect"), run + "/out", run + "/checkpoint")
     return streams.read_duplicate_defects(spark, run + "/out")
