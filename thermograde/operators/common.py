@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermograde.session import write_once
+
 # The fixed dimension tables (plants, facilities, inspectors, defect types)
 # hold hundreds of rows; a side is broadcast only when a bounded count proves
 # it is below this many rows, otherwise Spark plans a shuffle join.
@@ -71,6 +73,16 @@ def is_all(value) -> bool:
     return value is None or value == ALL_OPTION
 
 
+def _ranged(df: DataFrame, by: list[str], order: list[Column]) -> DataFrame:
+    """The rows with ``__pid``, the number of the range of (``by``, ``order``) they fall into.
+
+    Range boundaries come from a sample and may differ when they are computed
+    again, so the rows are written once with their numbers.
+    """
+    by_cols = [F.col(c).asc_nulls_last() for c in by]
+    return write_once(df.repartitionByRange(*by_cols, *order).withColumn("__pid", F.spark_partition_id()), "ranged")
+
+
 def row_numbers(df: DataFrame, by: list[str], order: list[Column], name: str = "row_number") -> DataFrame:
     """1-based numbers per ``by`` group in ``order`` (which must be total), without one task per group.
 
@@ -81,8 +93,7 @@ def row_numbers(df: DataFrame, by: list[str], order: list[Column], name: str = "
     """
     from pyspark.sql import Window
 
-    by_cols = [F.col(c).asc_nulls_last() for c in by]
-    ranged = df.repartitionByRange(*by_cols, *order).withColumn("__pid", F.spark_partition_id())
+    ranged = _ranged(df, by, order)
     local = ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy("__pid", *by).orderBy(*order))
     )
@@ -126,8 +137,7 @@ def running_max_before(df: DataFrame, by: list[str], order: list[Column], value:
     """
     from pyspark.sql import Window
 
-    by_cols = [F.col(c).asc_nulls_last() for c in by]
-    ranged = df.repartitionByRange(*by_cols, *order).withColumn("__pid", F.spark_partition_id())
+    ranged = _ranged(df, by, order)
     local = ranged.withColumn(
         "__local",
         F.max(value).over(

@@ -8,7 +8,7 @@ tenth of all readings) in sort-merge joins.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -51,32 +51,18 @@ def checkpoint_dir_or_none(spark: SparkSession) -> str | None:
     return path or None
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
-
-    Iterative jobs cut their lineage with reliable checkpoints in this
-    folder, so a lost executor does not force a recomputation from the
-    first iteration.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def shared_work_dir(spark: SparkSession) -> str:
     """A folder every executor can reach, for tables a job writes for itself.
 
-    The shared checkpoint folder when the session names one, otherwise the
-    session's warehouse folder.
+    The shared checkpoint folder when the session names one. A local session
+    without one uses its warehouse folder; on a cluster that folder may be
+    local to each machine, so the setting is required there.
     """
     path = checkpoint_dir_or_none(spark)
     if path:
         return path
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return spark.conf.get("spark.sql.warehouse.dir")
 
 
@@ -86,3 +72,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
     base = shared_work_dir(spark).rstrip("/")
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def write_once(df: DataFrame, label: str) -> DataFrame:
+    """Write the rows to the shared work folder and read them from there.
+
+    Whatever is derived from the result sees one fixed set of rows, and a
+    lost executor costs only its own tasks, not the steps before.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
