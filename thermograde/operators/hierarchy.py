@@ -3,9 +3,9 @@
 Each node stores only its parent. The tree is resolved by pointer jumping:
 every round joins each node with the node its pointer names and moves the
 pointer to that node's pointer, so a chain of length d is resolved in
-``ceil(log2 d)`` rounds of one self-join each, whatever the depth. Each
-round is checkpointed to the shared checkpoint folder, so a lost executor
-costs one round, not the whole tree.
+``ceil(log2 d)`` rounds of one self-join each, whatever the depth. The state
+is written to the shared work folder after every second round, so a lost
+executor costs two rounds, not the whole tree.
 """
 
 from __future__ import annotations
@@ -15,11 +15,7 @@ from pyspark.sql import functions as F
 
 from thermograde.functions.text import PATH_SEPARATOR
 from thermograde.operators.common import is_live
-from thermograde.session import checkpoint_dir_or_none
-
-# 2**64 levels: any chain still unresolved after this many doubling rounds is a cycle.
-MAX_ROUNDS = 64
-
+from thermograde.session import write_once
 
 ROUNDS_PER_STEP = 2
 
@@ -35,7 +31,9 @@ def _double(state: DataFrame) -> DataFrame:
     )
     pending = F.col("ptr").isNotNull()
     found = F.col("up_id").isNotNull()
-    return state.join(up, F.col("ptr") == F.col("up_id"), "left").select(
+    # Finished nodes get keys of their own, so that they do not all meet on one null key.
+    key = F.coalesce(F.col("ptr"), -F.col("id"))
+    moved = state.join(up, key == F.col("up_id"), "left").select(
         "id",
         F.when(pending & found, F.col("up_ptr")).alias("ptr"),
         F.when(~pending, F.col("path"))
@@ -48,6 +46,10 @@ def _double(state: DataFrame) -> DataFrame:
         .otherwise(F.col("ancestors"))
         .alias("ancestors"),
     )
+    # A chain that meets a node twice runs in a loop; it ends here, before it grows further.
+    loops = F.size(F.array_distinct(F.array_append("ancestors", F.col("id")))) <= F.size("ancestors")
+    ended = {c: F.when(~loops, F.col(c)) for c in ("ptr", "path", "depth")}
+    return moved.withColumns(ended)
 
 
 def equipment_tree(tables) -> DataFrame:
@@ -58,7 +60,6 @@ def equipment_tree(tables) -> DataFrame:
     parent, or loops, has a null path and depth. ``ancestor_ids`` lists the
     known ancestors, top first, also for such nodes.
     """
-    reliable = checkpoint_dir_or_none(tables.spark) is not None
     state = tables.equipment.select(
         "id",
         F.col("parent_id").alias("ptr"),
@@ -66,36 +67,13 @@ def equipment_tree(tables) -> DataFrame:
         F.lit(1).alias("depth"),
         F.array().cast("array<bigint>").alias("ancestors"),
     )
-    cached = None
-    rounds = 0
     while True:
-        # Two rounds run as one plan (chains up to four levels); then the state is
-        # materialised and checked.
+        # Two rounds run as one plan (chains up to four levels) before the state is checked.
         for _ in range(ROUNDS_PER_STEP):
             state = _double(state)
-        rounds += ROUNDS_PER_STEP
-        state = state.persist()
-        if reliable:
-            # The checkpoint is written from the cached rows, then the cache is released.
-            written = state.checkpoint()
-            state.unpersist()
-            state = written
-        else:
-            state.count()
-        if cached is not None:
-            cached.unpersist()
-        cached = None if reliable else state
+        state = write_once(state, "tree")
         if state.where(F.col("ptr").isNotNull()).isEmpty():
             break
-        if rounds >= MAX_ROUNDS:
-            # Chains still open after MAX_ROUNDS doubling rounds loop back on themselves.
-            state = state.withColumns(
-                {
-                    "path": F.when(F.col("ptr").isNull(), F.col("path")),
-                    "depth": F.when(F.col("ptr").isNull(), F.col("depth")),
-                }
-            )
-            break
     return state.select(
         "id",
         F.col("path").alias("equipment_path"),
@@ -163,10 +141,11 @@ def write_equipment_view(tables, path: str, mode: str = "overwrite") -> DataFram
 def subtree_totals(tables, tree: DataFrame | None = None) -> DataFrame:
     """Per container: non-container descendants at any depth and their point and sticker sums."""
     tree = tree if tree is not None else equipment_tree(tables)
-    view = tables.equipment_view
+    kept = tables.equipment.where(F.col("is_container") == F.lit(False)).select("id")
+    points = control_point_totals(tables).withColumnRenamed("equipment_id", "id")
     leaves = (
-        tree.join(view.where(F.col("is_container") == F.lit(False)).select(
-            "id", "total_point_count", "total_sticker_count"), "id")
+        tree.join(kept, "id")
+        .join(points, "id", "left")
         .select(F.explode("ancestor_ids").alias("ancestor_id"), "total_point_count", "total_sticker_count")
     )
     rolled = leaves.groupBy("ancestor_id").agg(
