@@ -62,7 +62,8 @@ def test_decision_table_edges(spark):
         assert r["load_factor_range"] == band, case
         assert r["criticality"] == crit, case
         assert r["t_over_max_excess"] == pytest.approx(excess, abs=1e-9), case
-        assert r["t_over_max_excess"] >= 0
+        # On a limit the excess is exactly 0, as any other number would count as exceeded.
+        assert r["t_over_max_excess"] > 0 if excess else r["t_over_max_excess"] == 0
 
 
 def test_sticker_parsing(spark):

@@ -138,6 +138,7 @@ def camera_grade_and_excess(
 
     low_hit = low & (d_t > _dec(limits.low_rise))
     half_hit = medium & similar.isNotNull() & (d_sim * n_sq >= _dec(limits.half_load_rise * 4) * m_sq)
+    half_pos = half_hit & (d_sim * n_sq > _dec(limits.half_load_rise * 4) * m_sq)
     fb_hit = medium & similar.isNull() & (d_t > _dec(limits.fallback_load_sq) * t_excess)
     # HIGH: m = dT*n^2/meas^2 - T, compared exactly.
     high_crit = high & (d_t * n_sq > (t_excess + _dec(limits.full_load_margin)) * m_sq)
@@ -159,7 +160,7 @@ def camera_grade_and_excess(
     )
     excess = (
         F.when(low_hit, (d_t - _dec(limits.low_rise)).cast("double"))
-        .when(half_hit, d_sim.cast("double") / l_sq / 4.0 - float(limits.half_load_rise))
+        .when(half_pos, d_sim.cast("double") / l_sq / 4.0 - float(limits.half_load_rise))
         .when(fb_hit, d_t_d / float(limits.fallback_load_sq) - t_d)
         .when(high_pos, d_t_d / l_sq - t_d)
         .when(overload & (over_m > 0), over_m.cast("double"))

@@ -36,7 +36,7 @@ g AS (
       ELSE 3 END AS gload,
     CASE
       WHEN band = 'LOW' AND dt > 10 THEN CAST(dt - 10 AS DOUBLE)
-      WHEN band = 'MEDIUM' AND tsim IS NOT NULL AND dsim * nc * nc >= 120 * mc * mc
+      WHEN band = 'MEDIUM' AND tsim IS NOT NULL AND dsim * nc * nc > 120 * mc * mc
         THEN CAST(dsim AS DOUBLE) / (lf * lf) / 4 - 30
       WHEN band = 'MEDIUM' AND tsim IS NULL AND dt > 0.36 * te
         THEN CAST(dt AS DOUBLE) / 0.36 - CAST(te AS DOUBLE)
