@@ -1,76 +1,92 @@
 """Curated tables: exports merged into one row per id, safe to rerun.
 
 An export is read with its declared schema, copies are collapsed, and the
-rows are upserted into a Parquet table partitioned by month: a known id is
-replaced, a new id is added. Only the months an export touches are
-rewritten, through dynamic partition overwrite, from a checkpointed copy of
-their new content; a run stopped before its commit leaves the table as it
-was, and running again, or merging an export already merged, changes nothing.
+rows are upserted into a table kept by month: a known id is replaced, a new
+id is added. A merge writes the new content of the months it touches to a
+folder of its own and then publishes a version: a small file that lists the
+folder of every month. Readers follow the latest version, so a merge that
+stops at any point before that leaves the table as it was, and merging an
+export again changes nothing.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograde import schemas
-from thermograde.session import checkpoint_dir_or_none, new_run_dir
 
 MONTH = "month"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from pyspark.errors import AnalysisException
+def _files(spark: SparkSession, path: str):
+    """The Hadoop file system and path object of ``path``."""
+    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return name.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), name
+
+
+def _latest(spark: SparkSession, table_path: str) -> tuple[int, dict[str, str]]:
+    """Number of the latest version and the folder of each of its months."""
+    store, folder = _files(spark, f"{table_path}/_versions")
+    if not store.exists(folder):
+        return 0, {}
+    numbers = [f.getPath().getName().removesuffix(".json") for f in store.listStatus(folder)]
+    number = max((int(n) for n in numbers if n.isdigit()), default=0)
+    if not number:
+        return 0, {}
+    row = spark.read.text(f"{table_path}/_versions/{number:08d}.json", wholetext=True).first()
+    return number, json.loads(row[0])
+
 
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+def _publish(spark: SparkSession, table_path: str, number: int, months: dict[str, str]) -> None:
+    """Make a version visible by one rename, which fails if another merge published that number first."""
+    draft, target = f"{table_path}/_versions/draft-{uuid.uuid4().hex}", f"{table_path}/_versions/{number:08d}.json"
+    store, name = _files(spark, draft)
+    out = store.create(name)
+    out.write(bytearray(json.dumps(months).encode()))
+    out.close()
+    final = _files(spark, target)[1]
+    if store.exists(final) or not store.rename(name, final):
+        raise RuntimeError(f"another merge changed {table_path} meanwhile; run this one again")
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).delete(p, True)
+def read_curated(spark: SparkSession, table_path: str, schema) -> DataFrame:
+    """The latest version of a curated table; empty before the first merge."""
+    months = _latest(spark, table_path)[1]
+    if not months:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table_path}/{folder}" for folder in months.values()])
 
 
 def merge_export(spark: SparkSession, export: DataFrame, table_path: str, time_col: str, key: str = "id") -> DataFrame:
-    """Upsert ``export`` into the month-partitioned table at ``table_path``; return the table."""
-    columns = export.columns
-    incoming = export.dropDuplicates([key]).withColumn(MONTH, F.date_format(F.col(time_col), "yyyy-MM"))
-    if not _exists(spark, table_path):
-        staged = incoming
-        current = None
-    else:
-        current = spark.read.parquet(table_path)
-        ids = incoming.select(F.col(key).alias("__k"))
-        touched = (
-            incoming.select(MONTH)
-            .unionByName(current.join(ids, F.col(key) == F.col("__k"), "left_semi").select(MONTH))
-            .distinct()
-        )
-        kept = current.join(touched, MONTH, "left_semi").join(ids, F.col(key) == F.col("__k"), "left_anti")
-        staged = kept.select(*columns, MONTH).unionByName(incoming.select(*columns, MONTH))
-    # The new content of the touched months is materialised before the table is
-    # overwritten: it reads the table, and a stop before the commit must leave it whole.
-    stage_dir = None
-    if checkpoint_dir_or_none(spark):
-        fresh = staged.checkpoint()
-    else:
-        stage_dir = new_run_dir(spark, "merge-stage")
-        staged.write.mode("overwrite").partitionBy(MONTH).parquet(stage_dir)
-        fresh = spark.read.parquet(stage_dir)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        fresh.select(*columns, MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        if stage_dir is not None:
-            _remove_own(spark, stage_dir)
-    return spark.read.parquet(table_path)
+    """Upsert ``export`` into the curated table at ``table_path``; return the table."""
+    table_path = table_path.rstrip("/")
+    number, months = _latest(spark, table_path)
+    month = F.date_format(F.col(time_col), "yyyy-MM")
+    incoming = export.dropDuplicates([key])
+    current = read_curated(spark, table_path, export.schema)
+    known = current.join(incoming.select(key), key, "left_semi")
+    touched = incoming.select(month.alias(MONTH)).union(known.select(month)).distinct()
+    # One row for each calendar month.
+    touched = {row[0] or "none" for row in touched.collect()}
+    old = {m: folder for m, folder in months.items() if m in touched}
+    kept = current.limit(0)
+    if old:
+        kept = spark.read.schema(export.schema).parquet(*[f"{table_path}/{folder}" for folder in old.values()])
+    merged = kept.join(incoming.select(key), key, "left_anti").select(*export.columns).union(incoming)
+    run = f"run-{uuid.uuid4().hex}"
+    # One task writes a month or a part of it, not a bit of every month.
+    dealt = merged.withColumn(MONTH, F.coalesce(month, F.lit("none"))).hint("rebalance", MONTH)
+    dealt.write.partitionBy(MONTH).parquet(f"{table_path}/{run}")
+    store, folder = _files(spark, f"{table_path}/{run}")
+    written = [f.getPath().getName() for f in store.listStatus(folder) if f.getPath().getName().startswith(f"{MONTH}=")]
+    months = {m: f for m, f in months.items() if m not in touched}
+    months |= {name.partition("=")[2]: f"{run}/{name}" for name in written}
+    _publish(spark, table_path, number + 1, months)
+    return read_curated(spark, table_path, export.schema)
 
 
 def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
