@@ -52,7 +52,7 @@ def steps_per_equipment(tables, period_start, period_end) -> DataFrame:
     insp = completed_inspections(tables, half_open(F.col("started_at"), period_start, period_end)).select(
         F.col("id").alias("inspection_id"), "equipment_id"
     )
-    per_insp = live_steps(tables).groupBy("inspection_id").agg(F.count("*").alias("n"))
+    per_insp = live_steps(tables, columns=[]).groupBy("inspection_id").agg(F.count("*").alias("n"))
     return (
         insp.join(per_insp, "inspection_id", "left")
         .groupBy("equipment_id")
@@ -114,7 +114,7 @@ def fleet_daily_totals(tables) -> DataFrame:
         F.count("*").alias("visits"),
         F.count_if(F.col("status") == F.lit(COMPLETED)).alias("completed"),
     )
-    steps = live_steps(tables).groupBy(F.to_date("started_at").alias("day")).agg(F.count("*").alias("readings"))
+    steps = live_steps(tables, columns=["started_at"]).groupBy(F.to_date("started_at").alias("day")).agg(F.count("*").alias("readings"))
     mont = (
         unique_by_id(tables.sticker_installation.where(F.col("kind") == F.lit(INSTALLATION)), "id")
         .groupBy(F.to_date("installed_at").alias("day"))
@@ -136,16 +136,20 @@ def inspector_daily_activity(tables) -> DataFrame:
         F.sum(hours_between(F.col("started_at"), F.col("completed_at"))).alias("hours"),
     )
     insp = completed_inspections(tables).select(F.col("id").alias("inspection_id"), "inspector_id", "started_at")
-    per_insp = live_steps(tables).groupBy("inspection_id").agg(F.count("*").alias("n"))
+    per_insp = live_steps(tables, columns=[]).groupBy("inspection_id").agg(F.count("*").alias("n"))
     work = (
         insp.join(per_insp, "inspection_id", "left")
         .groupBy("inspector_id", F.to_date("started_at").alias("day"))
         .agg(F.count("*").alias("inspections"), F.coalesce(F.sum("n"), F.lit(0)).alias("readings"))
     )
+    # Work on deleted points still makes a day of activity; only live points count as stickers installed.
+    live_points = tables.control_point.where(is_live()).select(F.col("id").alias("control_point_id"), F.lit(True).alias("on_live"))
+    installed = F.when((F.col("kind") == F.lit(INSTALLATION)) & F.col("on_live"), F.col("count"))
     mont = (
-        installations(tables)
+        unique_by_id(tables.sticker_installation, "id")
+        .join(live_points, "control_point_id", "left")
         .groupBy("inspector_id", F.to_date("installed_at").alias("day"))
-        .agg(F.coalesce(F.sum(F.when(F.col("kind") == F.lit(INSTALLATION), F.col("count"))), F.lit(0)).alias("montage"))
+        .agg(F.coalesce(F.sum(installed), F.lit(0)).alias("montage"))
     )
     out = shifts.join(work, ["inspector_id", "day"], "full").join(mont, ["inspector_id", "day"], "full")
     return out.select(
@@ -166,7 +170,7 @@ def _equipment_plants(tables) -> DataFrame:
 def monthly_service_volume(tables) -> DataFrame:
     """Per plant and month: readings in completed inspections and stickers installed, fleet-wide."""
     insp = completed_inspections(tables).select(F.col("id").alias("inspection_id"), "equipment_id", "started_at")
-    per_insp = live_steps(tables).groupBy("inspection_id").agg(F.count("*").alias("n"))
+    per_insp = live_steps(tables, columns=[]).groupBy("inspection_id").agg(F.count("*").alias("n"))
     plants = _equipment_plants(tables)
     readings = (
         insp.join(per_insp, "inspection_id")

@@ -8,8 +8,8 @@ ins AS (
   FROM inspection i LEFT JOIN inspection_step s ON s.inspection_id = i.id AND s.is_deleted = false
   WHERE i.is_deleted = false AND i.status = 'COMPLETED' GROUP BY 1, 2),
 mo AS (
-  SELECT r.inspector_id, CAST(r.installed_at AS DATE) AS day, SUM(r.count) FILTER (WHERE r.kind = 'INSTALLATION') AS montage
-  FROM (SELECT DISTINCT * FROM sticker_installation) r JOIN control_point c ON c.id = r.control_point_id AND c.is_deleted = false
+  SELECT r.inspector_id, CAST(r.installed_at AS DATE) AS day, SUM(r.count) FILTER (WHERE r.kind = 'INSTALLATION' AND c.id IS NOT NULL) AS montage
+  FROM (SELECT DISTINCT * FROM sticker_installation) r LEFT JOIN control_point c ON c.id = r.control_point_id AND c.is_deleted = false
   GROUP BY 1, 2),
 k AS (SELECT inspector_id, day FROM sh UNION SELECT inspector_id, day FROM ins UNION SELECT inspector_id, day FROM mo)
 SELECT k.inspector_id, k.day, CAST(COALESCE(sh.shifts, 0) AS BIGINT) AS shifts, sh.hours,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from thermograde.functions import grading
 from thermograde.functions.text import equipment_class, full_equipment_name, image_key
-from thermograde.operators.common import is_live, unique_by_id
+from thermograde.operators.common import BROADCAST_MAX_ROWS, is_live, unique_by_id
 
 STEP_READING_COLUMNS = [
     "sticker_type",
@@ -34,15 +34,24 @@ STEP_READING_COLUMNS = [
 ]
 
 
-def live_steps(tables, where=None) -> DataFrame:
-    """Live steps, one row per step id.
+def live_steps(tables, where=None, columns: list[str] | None = None, visits: DataFrame | None = None) -> DataFrame:
+    """Live steps, one row per step id, with all columns or with the ids and ``columns``.
 
     ``where`` is applied before copies are removed (copies are identical),
-    so it reaches the scan and shrinks the shuffle.
+    so it reaches the scan and shrinks the shuffle. With ``visits``
+    (inspection ids), steps of other visits are dropped before the shuffle
+    when the ids are few enough to broadcast; they are dropped in any case
+    by the join with the visits that follows.
     """
     steps = tables.inspection_step.where(is_live())
     if where is not None:
         steps = steps.where(where)
+    if columns is not None:
+        steps = steps.select(*dict.fromkeys(["id", "inspection_id", *columns]))
+    if visits is not None:
+        ids = visits.select("inspection_id").distinct()
+        if ids.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+            steps = steps.join(F.broadcast(ids), "inspection_id", "left_semi")
     return unique_by_id(steps, "id", partition_key="inspection_id").withColumnRenamed("id", "step_id")
 
 
@@ -136,7 +145,7 @@ def defect_readings_wide(tables, step_where=None, inspection_where=None, inspect
         step_where = F.col("defect_id").isNotNull()
     else:
         step_where = step_where & F.col("defect_id").isNotNull()
-    steps = live_steps(tables, step_where).withColumnRenamed("started_at", "step_started_at")
+    steps = live_steps(tables, step_where, visits=inspections).withColumnRenamed("started_at", "step_started_at")
     insp = inspections if inspections is not None else inspections_with_equipment(tables, inspection_where)
     return (
         steps.join(defect_types(tables), "defect_type_id")
