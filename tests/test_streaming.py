@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -70,8 +71,12 @@ def test_alerts_and_daily_work_equal_batch(spark, workdir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
     streams.stream_critical_alerts(spark, t, steps_in, os.path.join(workdir, "al"), os.path.join(workdir, "alc"))
-    alerts = streams.read_critical_alerts(spark, os.path.join(workdir, "al"))
-    assert alerts.count() == alerts.select("defect_id").distinct().count()
+    alerts = streams.read_critical_alerts(spark, os.path.join(workdir, "al")).select("defect_id", "step_id")
+    critical = readings.reading_grades(t).where("defect_id is not null and criticality_numeric = 1")
+    times = t.inspection_step.select(F.col("id").alias("step_id"), "started_at").distinct()
+    first = F.min_by("step_id", F.struct("started_at", "step_id")).alias("step_id")
+    earliest = critical.join(times, "step_id").groupBy("defect_id").agg(first)
+    assert alerts.exceptAll(earliest).count() == 0 and earliest.exceptAll(alerts).count() == 0
 
 
 def test_merge_is_idempotent_and_replaces_known_ids(spark, workdir):
@@ -92,6 +97,37 @@ def test_merge_is_idempotent_and_replaces_known_ids(spark, workdir):
     assert changed.where(F.col("t_sticker") != "changed").count() == 0
 
 
+def _installations(spark, *rows):
+    from datetime import datetime
+
+    made_up = [(i, 1, 1, datetime(2026, month, 5), "INSTALLATION", count) for i, month, count in rows]
+    return spark.createDataFrame(made_up, schemas.STICKER_INSTALLATION)
+
+
+def test_merge_leaves_no_row_in_a_month_that_empties(spark, workdir):
+    table = os.path.join(workdir, "curated")
+    curate.merge_export(spark, _installations(spark, (1, 1, 3), (2, 2, 3)), table, "installed_at")
+    merged = curate.merge_export(spark, _installations(spark, (1, 2, 4)), table, "installed_at")
+    assert sorted((r["id"], r["installed_at"].month, r["count"]) for r in merged.collect()) == [(1, 2, 4), (2, 2, 3)]
+
+
+def test_merge_that_stops_before_its_end_changes_nothing(spark, workdir, monkeypatch):
+    table = os.path.join(workdir, "curated")
+    curate.merge_export(spark, _installations(spark, (1, 1, 3), (2, 2, 3)), table, "installed_at")
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(curate, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            curate.merge_export(spark, _installations(spark, (2, 1, 9), (3, 3, 9)), table, "installed_at")
+    kept = curate.read_curated(spark, table, schemas.STICKER_INSTALLATION)
+    assert sorted((r["id"], r["count"]) for r in kept.collect()) == [(1, 3), (2, 3)]
+    again = curate.merge_export(spark, _installations(spark, (2, 1, 9), (3, 3, 9)), table, "installed_at")
+    assert sorted((r["id"], r["count"]) for r in again.collect()) == [(1, 3), (2, 9), (3, 9)]
+
+
 def test_duplicate_groups_stream_equals_batch(spark, workdir):
     t = Tables(spark, data_dir("odd"))
     parts = split_export(spark, "equipment_defect", os.path.join(workdir, "parts"), 3)

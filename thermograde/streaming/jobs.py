@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from thermograde import schemas
 from thermograde.functions import grading
 from thermograde.operators.common import is_live
 
 BATCH = "batch_id"
+# Export files that one micro-batch takes at most.
+FILES_PER_BATCH = 1000
 
 
-def stream_source(spark: SparkSession, path: str, table: str, max_files: int = 1) -> DataFrame:
+def stream_source(spark: SparkSession, path: str, table: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """A file stream of export files of ``table`` at ``path`` (a folder or a glob), oldest first."""
     return (
         spark.readStream.schema(schemas.TABLES[table])
@@ -113,80 +113,44 @@ def read_critical_alerts(spark: SparkSession, sink: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily work
 
-_EVENT = "kind string, inspection_id bigint, step_id bigint, day date, inspector_id bigint, qualifies boolean"
-_SNAPSHOT = "inspection_id bigint, day date, inspector_id bigint, qualifies boolean, readings bigint"
-_VISIT_STATE = "known boolean, day date, inspector_id bigint, qualifies boolean, step_ids array<bigint>"
-
-
-def _visit_state(key, batches, state):
-    """Per inspection: its day, inspector and whether it counts, and the set of its live step ids."""
-    if state.exists:
-        known, day, inspector, qualifies, ids = state.get
-        ids = set(ids or [])
-    else:
-        known, day, inspector, qualifies, ids = False, None, None, False, set()
-    for pdf in batches:
-        visits = pdf[pdf["kind"] == "visit"]
-        if len(visits):
-            last = visits.iloc[-1]
-            inspector = None if pd.isna(last["inspector_id"]) else int(last["inspector_id"])
-            known, day, qualifies = True, last["day"], bool(last["qualifies"])
-        ids.update(int(x) for x in pdf.loc[pdf["kind"] == "step", "step_id"].dropna())
-    state.update((known, day, inspector, qualifies, sorted(ids)))
-    if known:
-        yield pd.DataFrame(
-            {
-                "inspection_id": [int(key[0])],
-                "day": [day],
-                "inspector_id": pd.array([inspector], dtype="Int64"),
-                "qualifies": [qualifies],
-                "readings": [len(ids)],
-            }
-        )
-
 
 def stream_daily_work(spark: SparkSession, inspection_source: str, step_source: str, sink: str, checkpoint: str,
                       available_now: bool = True):
-    """Keep per-inspection snapshots (day, inspector, counts?, distinct live readings) up to date.
+    """Keep visits and the number of distinct live readings of every inspection up to date.
 
-    Visits and readings arrive on two streams in any order; they meet in
-    state keyed by inspection id, so a late reading or a late visit updates
-    its inspection's snapshot. Daily totals are sums over the latest snapshots.
+    Two queries: one lands the visits, the other counts readings per
+    inspection id, whether or not the visit has arrived. They meet when the
+    result is read, so readings may come long before or after their visit.
     """
+    base, saved = sink.rstrip("/"), checkpoint.rstrip("/")
     visits = stream_source(spark, inspection_source, "inspection").select(
-        F.lit("visit").alias("kind"),
         F.col("id").alias("inspection_id"),
-        F.lit(None).cast("bigint").alias("step_id"),
         F.to_date("started_at").alias("day"),
         "inspector_id",
         (is_live() & (F.col("status") == F.lit("COMPLETED"))).alias("qualifies"),
     )
-    steps = stream_source(spark, step_source, "inspection_step").where(is_live()).select(
-        F.lit("step").alias("kind"),
-        "inspection_id",
-        F.col("id").alias("step_id"),
-        F.lit(None).cast("date").alias("day"),
-        F.lit(None).cast("bigint").alias("inspector_id"),
-        F.lit(None).cast("boolean").alias("qualifies"),
-    )
-    snapshots = visits.unionByName(steps).groupBy("inspection_id").applyInPandasWithState(
-        _visit_state, _SNAPSHOT, _VISIT_STATE, "update", GroupStateTimeout.NoTimeout
+    landed = visits.writeStream.option("checkpointLocation", f"{saved}/visits").foreachBatch(_batch_writer(f"{base}/visits"))
+    steps = stream_source(spark, step_source, "inspection_step").where(is_live()).select("id", "inspection_id")
+    counts = steps.dropDuplicates(["id"]).groupBy("inspection_id").agg(F.count("*").alias("readings"))
+    counted = counts.writeStream.outputMode("update").option("checkpointLocation", f"{saved}/readings").foreachBatch(
+        _batch_writer(f"{base}/readings")
     )
-    writer = snapshots.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        _batch_writer(sink)
-    )
-    return _run(writer, available_now)
+    return _run(landed, available_now), _run(counted, available_now)
+
+
+def _latest(log: DataFrame, *columns: str) -> DataFrame:
+    """Per inspection, the values that its latest micro-batch wrote."""
+    last = log.groupBy("inspection_id").agg(F.max(F.struct(F.col(BATCH), *columns)).alias("s"))
+    return last.select("inspection_id", *[f"s.{c}" for c in columns])
 
 
 def read_daily_work(spark: SparkSession, sink: str) -> DataFrame:
-    """(day, inspector_id, inspections, readings) from the latest snapshot of each inspection."""
-    snaps = spark.read.parquet(sink)
-    latest = snaps.groupBy("inspection_id").agg(
-        F.max(F.struct(F.col(BATCH), "day", "inspector_id", "qualifies", "readings")).alias("s")
-    )
-    current = latest.select("s.day", "s.inspector_id", "s.qualifies", "s.readings").where(F.col("qualifies"))
-    return current.groupBy("day", "inspector_id").agg(
-        F.count("*").alias("inspections"), F.sum("readings").cast("bigint").alias("readings")
+    """(day, inspector_id, inspections, readings) of completed visits, from all that has arrived."""
+    base = sink.rstrip("/")
+    visits = _latest(spark.read.parquet(f"{base}/visits"), "day", "inspector_id", "qualifies").where("qualifies")
+    readings = _latest(spark.read.parquet(f"{base}/readings"), "readings")
+    return visits.join(readings, "inspection_id", "left").groupBy("day", "inspector_id").agg(
+        F.count("*").alias("inspections"), F.coalesce(F.sum("readings"), F.lit(0)).cast("bigint").alias("readings")
     )
 
 
