@@ -6,10 +6,10 @@ import os
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from thermograde import jobs
+from thermograde import jobs, schemas
 from thermograde.operators import insight, presentation, readings
 from thermograde.plans import reports
-from thermograde.sources import Tables, read_plant_reference
+from thermograde.sources import Tables
 
 
 def test_distinct_units_within_five_percent(spark):
@@ -41,40 +41,93 @@ def test_rise_quantiles_within_rank_tolerance(spark):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
 
 
-def test_plant_terms_fall_back_to_default(spark):
-    t = Tables(spark, data_dir("sf0.001"))
-    ref = read_plant_reference(spark)
-    terms = {r["plant_id"]: r for r in presentation.plant_terms(t.plant, ref).collect()}
-    assert len(terms) == t.plant.count()
-    own = {r["plant_name"] for r in ref.collect()} - {"Default"}
-    for r in terms.values():
-        assert r["is_default"] == (r["plant_name"] not in own)
-        assert r["montage_name"] and r["signatories"]
-    sig = presentation.signatory_rows(presentation.plant_terms(t.plant, ref)).collect()
-    per_plant = {}
-    for r in sig:
-        per_plant.setdefault(r["plant_id"], []).append(r["signatory_no"])
-    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_plant.values())
+def test_plant_terms_take_one_record_whole(spark):
+    plants = spark.createDataFrame([(1, "A"), (2, "B"), (3, "a"), (4, "A")], "id bigint, name string")
+    # made-up records: two for A, of which the one with the smaller id has gaps
+    reference = spark.createDataFrame(
+        [
+            (7, "A", ("late", "late"), None, []),
+            (5, "A", None, ("check", None), []),
+            (9, "Default", ("fit", "done"), ("look", "seen"), [("chief", "N. N."), ("chief", "N. N.")]),
+        ],
+        schemas.PLANT_REFERENCE,
+    )
+    terms = {r["plant_id"]: r for r in presentation.plant_terms(plants, reference).collect()}
+    assert [terms[i]["reference_id"] for i in (1, 2, 3, 4)] == [5, 9, 9, 5]
+    assert terms[1]["montage_name"] is None and terms[1]["inspection_name"] == "check" and terms[1]["signatories"] == []
+    assert len(terms[2]["signatories"]) == 2
+    nobody = presentation.plant_terms(plants, reference.where("plant_name = 'A'")).where("plant_id = 2").first()
+    assert nobody["reference_id"] is None and nobody["signatories"] is None
+    signatories = presentation.signatory_rows(presentation.plant_terms(plants, reference)).where("plant_id = 3")
+    assert [r["signatory_no"] for r in signatories.orderBy("signatory_no").collect()] == [1, 2]
 
 
 def test_act_lines_follow_the_service_act(spark):
     t = Tables(spark, data_dir("sf0.01"))
     act = reports.service_act(t, "2025-01-01", "2026-12-31")
-    terms = presentation.plant_terms(t.plant, read_plant_reference(spark))
-    both = presentation.act_lines(act, terms, "ALL")
-    montage = presentation.act_lines(act, terms, "Монтаж").collect()
-    inspection = presentation.act_lines(act, terms, "INSPECTION").collect()
-    assert both.count() == len(montage) + len(inspection)
-    assert {r["service"] for r in montage} <= {"MONTAGE"}
-    totals = act.agg(F.sum("inspection"), F.sum("montage")).first()
-    assert sum(r["quantity"] for r in inspection) == totals[0]
-    assert sum(r["quantity"] for r in montage) == totals[1]
-    assert all(r["service_name"] for r in both.collect())
+    terms = presentation.plant_terms(t.plant, t.plant_reference)
+    both = presentation.act_lines(act, terms)
+    montage = presentation.act_lines(act, terms, "Монтаж")
+    inspection = presentation.act_lines(act, terms, "Осмотр")
+    key = ["equipment_id", "service", "quantity"]
+    parts = montage.select(key).collect() + inspection.select(key).collect()
+    assert sorted(both.select(key).collect()) == sorted(parts)
+    known = act.agg(F.count("montage"), F.sum("montage"), F.count("inspection"), F.sum("inspection")).first()
+    assert tuple(montage.agg(F.count("*"), F.sum("quantity")).first()) == tuple(known[:2])
+    assert tuple(inspection.agg(F.count("*"), F.sum("quantity")).first()) == tuple(known[2:])
+    assert montage.where("signatories is not null").count() > 0
+
+
+def test_reports_take_a_scope(spark):
+    path = data_dir("sf0.001")
+    t = Tables(spark, path)
+    every = jobs.graded_protocol(spark, path)
+    plants = [r["plant_id"] for r in every.select("plant_id").distinct().orderBy("plant_id").limit(2).collect()]
+    part = jobs.graded_protocol(spark, path, plants=plants)
+    assert part.count() == every.where(F.col("plant_id").isin(plants)).count() > 0
+    headers = jobs.protocol_header(spark, path, plants=plants).collect()
+    assert sorted(r["plant_id"] for r in headers) == plants
+    # an inspector without any grant sees nothing
+    nobody = t.inspector.where("plant_ids is null or size(plant_ids) = 0").first()["id"]
+    name = t.plant.where(F.col("id") == plants[0]).first()["name"]
+    assert jobs.graded_protocol(spark, path, inspector_id=nobody, plant_name=name).isEmpty()
+    assert jobs.protocol_header(spark, path, inspector_id=nobody, plant_name=name).isEmpty()
+
+
+def test_row_numbers_do_not_depend_on_a_shared_exchange(spark):
+    from thermograde.operators.common import row_numbers, running_max_before
+
+    rows = spark.range(60_000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("v"), "id").repartition(7)
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    try:
+        for reuse in ("true", "false"):
+            spark.conf.set("spark.sql.exchange.reuse", reuse)
+            numbered = row_numbers(rows, ["g"], [F.col("v"), F.col("id")])
+            per_group = numbered.groupBy("g").agg(F.count_distinct("row_number"), F.min("row_number"), F.max("row_number"))
+            assert sorted(map(tuple, per_group.collect())) == [(g, 20_000, 1, 20_000) for g in range(3)]
+            highest = running_max_before(rows, ["g"], [F.col("id")], "id", "m")
+            assert highest.count() == 60_000
+            assert highest.where("id >= 3 and m != id - 3").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+
+
+def test_looping_parents_have_no_path(spark):
+    from thermograde.operators.hierarchy import equipment_tree
+
+    links = {1: None, 2: 1, 3: 2, 4: 5, 5: 6, 6: 4, 7: 6, 8: 8, 9: 99, 10: 7}
+    rows = [(i, p, f"n{i}") for i, p in links.items()]
+    equipment = spark.createDataFrame(rows, "id bigint, parent_id bigint, name string")
+    tables = Tables(spark, "unused").with_table("equipment", equipment)
+    tree = {r["id"]: (r["equipment_path"], r["equipment_depth"]) for r in equipment_tree(tables).collect()}
+    assert tree[3] == ("n1 > n2 > n3", 3)
+    assert all(tree[i] == (None, None) for i in (4, 5, 6, 7, 8, 9, 10))
 
 
 def test_report_export_writes_every_dataset(spark):
     manifest = {r["dataset"]: r for r in jobs.report_export(spark, data_dir("sf0.001")).collect()}
-    assert {"graded_protocol", "period_protocol", "service_act", "work_report"} <= set(manifest)
+    written = {"graded_protocol", "period_protocol", "express_protocol", "act_lines", "protocol_sections", "image_manifest"}
+    assert written | {"reading_verdicts", "facility_breaks", "service_act", "work_report"} <= set(manifest)
     graded = jobs.graded_protocol(spark, data_dir("sf0.001")).count()
     assert manifest["graded_protocol"]["rows"] == graded
     assert manifest["graded_protocol"]["partition_by"] == "plant_id"

@@ -4,7 +4,8 @@
                           [--partition-by COLUMN] [--param NAME=VALUE ...]
 
 Parameters are the job's keywords (for example ``--param period_start=2026-03-01``);
-integers and true/false are converted, everything else is passed as text.
+integers, true/false and lists like ``plants=3,7`` are converted, everything
+else is passed as text.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from thermograde.session import build_session
 def _value(text: str):
     if text.lower() in ("true", "false"):
         return text.lower() == "true"
+    if "," in text:
+        return [_value(part) for part in text.split(",")]
     try:
         return int(text)
     except ValueError:

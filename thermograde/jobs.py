@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from thermograde.operators import activity, hierarchy, insight, presentation, readings, scope, shifts
 from thermograde.plans import reports
 from thermograde.plans import curate, export
-from thermograde.session import new_run_dir
-from thermograde.sources import Tables, read_plant_reference
+from thermograde.session import new_run_dir, write_once
+from thermograde.sources import Tables
 from thermograde.streaming import jobs as streams
 
 FLEET_START = "2025-01-01"
@@ -274,21 +274,37 @@ def sticker_replacement_cycle(spark, data_dir) -> DataFrame:
 
 
 def orphan_references(spark, data_dir) -> DataFrame:
-    """For every reference column, how many values point at no row."""
-    return insight.orphan_references(_tables(spark, data_dir))
+    """For every reference column, how many values point at no row; the rows themselves go to a quarantine folder."""
+    return insight.write_orphan_report(_tables(spark, data_dir), new_run_dir(spark, "validation"))
 
 
 # ---- reports
+#
+# Every report takes the plants it covers: ``plants`` (ids, by default all), or
+# ``inspector_id`` and ``plant_name``, which pass the access gate and give no
+# rows when the inspector may not see every plant of that name.
+
+
+def graded_protocol(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, include_developing=False,
+                    plants=None, inspector_id=None, plant_name=None) -> DataFrame:
+    """Critical and emergency (and optionally developing) readings of the period."""
+    return reports.graded_protocol(
+        _tables(spark, data_dir), period_start, period_end, plants, include_developing,
+        inspector_id=inspector_id, plant_name=plant_name,
+    )
+
 
-def graded_protocol(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, include_developing=False) -> DataFrame:
-    """Critical and emergency (and optionally developing) readings of the period, for every plant."""
-    return reports.graded_protocol(_tables(spark, data_dir), period_start, period_end,
-                                   include_developing=include_developing)
+def _graded(tables, period_start, period_end, include_developing, plants, inspector_id, plant_name) -> DataFrame:
+    return reports.graded_protocol(
+        tables, period_start, period_end, plants, include_developing,
+        inspector_id=inspector_id, plant_name=plant_name, ordered=False,
+    )
 
 
-def graded_protocol_by_access(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+def graded_protocol_by_access(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END,
+                              include_developing=False) -> DataFrame:
     """Every inspector's graded protocols, as the access gate allows them."""
-    return reports.graded_protocol_by_access(_tables(spark, data_dir), period_start, period_end)
+    return reports.graded_protocol_by_access(_tables(spark, data_dir), period_start, period_end, include_developing)
 
 
 def reading_verdicts(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
@@ -296,55 +312,79 @@ def reading_verdicts(spark, data_dir, period_start=FLEET_START, period_end=FLEET
     return reports.reading_verdicts(_tables(spark, data_dir), period_start, period_end)
 
 
-def protocol_sections(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+def protocol_sections(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, include_developing=False,
+                      plants=None, inspector_id=None, plant_name=None) -> DataFrame:
     """Running numbers and section headings of the graded protocol, per plant."""
     t = _tables(spark, data_dir)
-    return presentation.protocol_sections(reports.graded_protocol(t, period_start, period_end, ordered=False))
+    return presentation.protocol_sections(
+        _graded(t, period_start, period_end, include_developing, plants, inspector_id, plant_name)
+    )
 
 
-def image_manifest(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+def image_manifest(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, include_developing=False,
+                   plants=None, inspector_id=None, plant_name=None) -> DataFrame:
     """One row per photo the graded protocol shows, visual first."""
     t = _tables(spark, data_dir)
-    return presentation.image_manifest(reports.graded_protocol(t, period_start, period_end, ordered=False))
+    return presentation.image_manifest(
+        _graded(t, period_start, period_end, include_developing, plants, inspector_id, plant_name)
+    )
 
 
-def protocol_header(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+def protocol_header(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, include_developing=False,
+                    plants=None, inspector_id=None, plant_name=None) -> DataFrame:
     """Header of each plant's graded protocol: types, totals, inspectors, dates."""
-    t = _tables(spark, data_dir)
-    return reports.protocol_headers(t, period_start, period_end)
+    return reports.protocol_headers(
+        _tables(spark, data_dir), period_start, period_end, plants, include_developing, inspector_id, plant_name
+    )
 
 
-def period_protocol(spark, data_dir, period_start="2026-03-01", period_end="2026-03-31", since="2026-01-01") -> DataFrame:
-    """Defect readings of the period with shift, crew and earlier history, for every plant."""
-    return reports.period_protocol(_tables(spark, data_dir), period_start, period_end, since=since)
+def period_protocol(spark, data_dir, period_start="2026-03-01", period_end="2026-03-31", since="2026-01-01",
+                    plants=None, inspector_id=None, plant_name=None, facility_name=None,
+                    equipment_path=None) -> DataFrame:
+    """Defect readings of the period with shift, crew and earlier history, for a facility or folder if given."""
+    return reports.period_protocol(
+        _tables(spark, data_dir), period_start, period_end, since=since, plants=plants, inspector_id=inspector_id,
+        plant_name=plant_name, facility_name=facility_name, equipment_path=equipment_path,
+    )
 
 
-def express_protocol(spark, data_dir, day="2026-03-16", since="2026-01-01") -> DataFrame:
+def express_protocol(spark, data_dir, day="2026-03-16", since="2026-01-01", plants=None, inspector_id=None,
+                     plant_name=None, facility_name=None, equipment_path=None) -> DataFrame:
     """The period protocol of one day."""
-    return reports.express_protocol(_tables(spark, data_dir), day, since=since)
+    return reports.express_protocol(
+        _tables(spark, data_dir), day, since=since, plants=plants, inspector_id=inspector_id,
+        plant_name=plant_name, facility_name=facility_name, equipment_path=equipment_path,
+    )
 
 
-def duplicate_report(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
-    """Readings of duplicated open defects in the period, for every plant."""
-    return reports.duplicate_report(_tables(spark, data_dir), period_start, period_end)
+def duplicate_report(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, plants=None, inspector_id=None,
+                     plant_name=None, facility_name=None, equipment_path=None) -> DataFrame:
+    """Readings of duplicated open defects in the period."""
+    return reports.duplicate_report(
+        _tables(spark, data_dir), period_start, period_end, plants=plants, inspector_id=inspector_id,
+        plant_name=plant_name, facility_name=facility_name, equipment_path=equipment_path,
+    )
 
 
-def service_act(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+def service_act(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, plants=None, inspector_id=None,
+                plant_name=None) -> DataFrame:
     """Per equipment: readings in completed inspections and stickers installed in the period."""
-    return reports.service_act(_tables(spark, data_dir), period_start, period_end)
+    return reports.service_act(
+        _tables(spark, data_dir), period_start, period_end, plants=plants, inspector_id=inspector_id, plant_name=plant_name
+    )
 
 
-def act_lines(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, service_type="ALL") -> DataFrame:
+def act_lines(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, service_type=presentation.ALL_SERVICES) -> DataFrame:
     """The service act as service lines with each plant's wording."""
     t = _tables(spark, data_dir)
-    terms = presentation.plant_terms(t.plant, read_plant_reference(spark))
+    terms = presentation.plant_terms(t.plant, t.plant_reference)
     return presentation.act_lines(reports.service_act(t, period_start, period_end), terms, service_type)
 
 
 def plant_terms(spark, data_dir) -> DataFrame:
     """Each plant's service wording and signatories, falling back to the default record."""
     t = _tables(spark, data_dir)
-    return presentation.plant_terms(t.plant, read_plant_reference(spark))
+    return presentation.plant_terms(t.plant, t.plant_reference)
 
 
 def signatory_rows(spark, data_dir) -> DataFrame:
@@ -352,14 +392,20 @@ def signatory_rows(spark, data_dir) -> DataFrame:
     return presentation.signatory_rows(plant_terms(spark, data_dir))
 
 
-def coverage_per_visit(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+def coverage_per_visit(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, plants=None, inspector_id=None,
+                       plant_name=None) -> DataFrame:
     """Point and sticker totals per facility and folder, once per visit."""
-    return reports.coverage_per_visit(_tables(spark, data_dir), period_start, period_end)
+    return reports.coverage_per_visit(
+        _tables(spark, data_dir), period_start, period_end, plants=plants, inspector_id=inspector_id, plant_name=plant_name
+    )
 
 
-def coverage_summary(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+def coverage_summary(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, plants=None, inspector_id=None,
+                     plant_name=None) -> DataFrame:
     """Point and sticker totals per facility and folder over equipment inspected, once each."""
-    return reports.coverage_summary(_tables(spark, data_dir), period_start, period_end)
+    return reports.coverage_summary(
+        _tables(spark, data_dir), period_start, period_end, plants=plants, inspector_id=inspector_id, plant_name=plant_name
+    )
 
 
 def facility_breaks(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
@@ -368,9 +414,12 @@ def facility_breaks(spark, data_dir, period_start=FLEET_START, period_end=FLEET_
     return presentation.facility_breaks(reports.coverage_summary(t, period_start, period_end))
 
 
-def inspection_dates(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+def inspection_dates(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, plants=None, inspector_id=None,
+                     plant_name=None) -> DataFrame:
     """Days with an inspection in the period, for the protocol header."""
-    return reports.inspection_dates(_tables(spark, data_dir), period_start, period_end)
+    return reports.inspection_dates(
+        _tables(spark, data_dir), period_start, period_end, plants=plants, inspector_id=inspector_id, plant_name=plant_name
+    )
 
 
 def work_report(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
@@ -381,20 +430,21 @@ def work_report(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END)
 # ---- curated tables and exports
 
 
-def _export_glob(data_dir: str, table: str) -> str:
-    return f"{data_dir.rstrip('/')}/{table}*.parquet"
+def _export(data_dir: str, table: str) -> str:
+    """A pattern for exactly one table's file or folder, as file streams need a folder or a pattern."""
+    return f"{data_dir.rstrip('/')}/{{{table}}}.parquet"
 
 
 def step_merge(spark, data_dir) -> DataFrame:
     """Merge the reading export of ``data_dir`` into a fresh curated step table."""
     table = new_run_dir(spark, "curated") + "/inspection_step"
-    return curate.merge_steps(spark, _export_glob(data_dir, "inspection_step"), table)
+    return curate.merge_steps(spark, _export(data_dir, "inspection_step"), table)
 
 
 def installation_merge(spark, data_dir) -> DataFrame:
     """Merge the installation export of ``data_dir`` into a fresh curated installation table."""
     table = new_run_dir(spark, "curated") + "/sticker_installation"
-    return curate.merge_installations(spark, _export_glob(data_dir, "sticker_installation"), table)
+    return curate.merge_installations(spark, _export(data_dir, "sticker_installation"), table)
 
 
 def report_export(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
@@ -403,16 +453,28 @@ def report_export(spark, data_dir, period_start=FLEET_START, period_end=FLEET_EN
     out = new_run_dir(spark, "reports")
     view_path = out + "/equipment_view"
     t = t.with_table("equipment_view", hierarchy.write_equipment_view(t, view_path))
+    start = str(period_start)
+    graded = write_once(reports.graded_protocol(t, period_start, period_end, ordered=False), "graded")
+    summary = reports.coverage_summary(t, period_start, period_end)
+    act = reports.service_act(t, period_start, period_end)
+    # Histories begin a year before the period.
+    since = f"{int(start[:4]) - 1}{start[4:]}"
     datasets = {
-        "graded_protocol": (reports.graded_protocol(t, period_start, period_end, ordered=False), "plant_id"),
+        "graded_protocol": (graded, "plant_id"),
         "graded_protocol_by_access": (reports.graded_protocol_by_access(t, period_start, period_end), "inspector_id"),
-        "period_protocol": (reports.period_protocol(t, period_start, period_end, ordered=False), "plant_id"),
+        "reading_verdicts": reports.reading_verdicts(t, period_start, period_end),
+        "protocol_sections": (presentation.protocol_sections(graded), "plant_id"),
+        "image_manifest": presentation.image_manifest(graded),
+        "protocol_header": reports.protocol_headers(t, period_start, period_end),
+        "period_protocol": (reports.period_protocol(t, period_start, period_end, since=since, ordered=False), "plant_id"),
+        "express_protocol": reports.express_protocol(t, period_end, since=start),
         "duplicate_report": (reports.duplicate_report(t, period_start, period_end, ordered=False), "plant_id"),
-        "service_act": reports.service_act(t, period_start, period_end),
+        "service_act": act,
+        "act_lines": presentation.act_lines(act, presentation.plant_terms(t.plant, t.plant_reference)),
         "coverage_per_visit": reports.coverage_per_visit(t, period_start, period_end),
-        "coverage_summary": reports.coverage_summary(t, period_start, period_end),
+        "coverage_summary": summary,
+        "facility_breaks": presentation.facility_breaks(summary),
         "inspection_dates": reports.inspection_dates(t, period_start, period_end),
-        "protocol_header": reports.protocol_headers(t, period_start, period_end),
         "work_report": reports.work_report(t, period_start, period_end),
     }
     return export.write_report(spark, datasets, out)
@@ -425,7 +487,7 @@ def streaming_reading_grades(spark, data_dir) -> DataFrame:
     """Grade the reading export as a stream, each step once; return the landed result."""
     run = new_run_dir(spark, "stream-grades")
     streams.stream_reading_grades(
-        spark, _tables(spark, data_dir), _export_glob(data_dir, "inspection_step"), run + "/out", run + "/checkpoint"
+        spark, _tables(spark, data_dir), _export(data_dir, "inspection_step"), run + "/out", run + "/checkpoint"
     )
     return streams.read_reading_grades(spark, run + "/out")
 
@@ -434,7 +496,7 @@ def streaming_critical_alerts(spark, data_dir) -> DataFrame:
     """Keep one alert per defect for its earliest critical reading, as a stream."""
     run = new_run_dir(spark, "stream-alerts")
     streams.stream_critical_alerts(
-        spark, _tables(spark, data_dir), _export_glob(data_dir, "inspection_step"), run + "/out", run + "/checkpoint"
+        spark, _tables(spark, data_dir), _export(data_dir, "inspection_step"), run + "/out", run + "/checkpoint"
     )
     return streams.read_critical_alerts(spark, run + "/out")
 
@@ -443,7 +505,7 @@ def streaming_daily_work(spark, data_dir) -> DataFrame:
     """Keep per-day, per-inspector visit and reading counts up to date from two streams."""
     run = new_run_dir(spark, "stream-daily")
     streams.stream_daily_work(
-        spark, _export_glob(data_dir, "inspection"), _export_glob(data_dir, "inspection_step"),
+        spark, _export(data_dir, "inspection"), _export(data_dir, "inspection_step"),
         run + "/out", run + "/checkpoint",
     )
     return streams.read_daily_work(spark, run + "/out")
@@ -452,5 +514,5 @@ def streaming_daily_work(spark, data_dir) -> DataFrame:
 def streaming_duplicate_defects(spark, data_dir) -> DataFrame:
     """Maintain the duplicate open-defect groups as registrations stream in."""
     run = new_run_dir(spark, "stream-duplicates")
-    streams.stream_duplicate_defects(spark, _export_glob(data_dir, "equipment_defect"), run + "/out", run + "/checkpoint")
+    streams.stream_duplicate_defects(spark, _export(data_dir, "equipment_defect"), run + "/out", run + "/checkpoint")
     return streams.read_duplicate_defects(spark, run + "/out")

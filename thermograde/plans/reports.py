@@ -22,6 +22,7 @@ from thermograde.functions.time import closed, end_at_midnight, half_open
 from thermograde.operators import activity, readings, shifts
 from thermograde.operators.common import in_plants, is_all, sorted_output
 from thermograde.operators.scope import resolve_scope
+from thermograde.session import write_once
 
 
 def scope_of(tables, plants=None, inspector_id=None, plant_name=None):
@@ -380,12 +381,16 @@ def work_report(tables, period_start, period_end) -> DataFrame:
     ).orderBy("day")
 
 
-def protocol_headers(tables, period_start, period_end, plants=None, include_developing: bool = False) -> DataFrame:
+def protocol_headers(tables, period_start, period_end, plants=None, include_developing: bool = False,
+                     inspector_id=None, plant_name=None) -> DataFrame:
     """One graded-protocol header per plant in scope: types, totals, inspectors and dates."""
-    from thermograde.operators.presentation import protocol_header
+    from thermograde.operators.presentation import PROTOCOL_ORDER, protocol_header
 
-    scope = scope_of(tables, plants)
+    scope = scope_of(tables, plants, inspector_id, plant_name)
     graded = graded_protocol(tables, period_start, period_end, scope, include_developing, ordered=False)
+    # The header reads these columns several times; the grading behind them runs once.
+    columns = ["plant_id", "step_id", "is_sticker_present", "equipment_type_name", "full_name", *PROTOCOL_ORDER]
+    graded = write_once(graded.select(*dict.fromkeys(columns)), "graded")
     visits = tables.inspection.where(end_at_midnight(F.col("started_at"), period_start, period_end))
     per_eq = visits.groupBy("equipment_id").agg(F.count("*").alias("visits"))
     leaves = in_plants(tables.equipment_view.where(F.col("is_container") == F.lit(False)), scope, tables=tables).select(
@@ -398,4 +403,6 @@ def protocol_headers(tables, period_start, period_end, plants=None, include_deve
     )
     eq = in_plants(tables.equipment_view.select(F.col("id").alias("equipment_id"), "plant_id"), scope, tables=tables)
     dates = visits.join(eq, "equipment_id").select("plant_id", F.to_date("started_at").alias("inspection_date")).distinct()
-    return protocol_header(graded, totals, dates, scope, period_start, period_end)
+    if not isinstance(scope, DataFrame):
+        scope = tables.spark.createDataFrame([(int(p),) for p in scope], "plant_id bigint")
+    return protocol_header(graded, totals, dates, scope.select("plant_id"), period_start, period_end)

@@ -125,6 +125,7 @@ WORK_LOG = _struct(
 # Per-plant service wording and signatories of the service act.
 PLANT_REFERENCE = T.StructType(
     [
+        T.StructField("id", T.LongType(), True),
         T.StructField("plant_name", T.StringType(), True),
         T.StructField(
             "montage",
@@ -146,6 +147,7 @@ PLANT_REFERENCE = T.StructType(
 
 TABLES = {
     "plant": PLANT,
+    "plant_reference": PLANT_REFERENCE,
     "facility": FACILITY,
     "inspector": INSPECTOR,
     "defect_type": DEFECT_TYPE,

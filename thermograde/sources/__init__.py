@@ -1,6 +1,5 @@
-"""Readers of the inspection tables and the plant reference document."""
+"""Readers of the inspection tables."""
 
 from thermograde.sources.tables import Tables, read_table
-from thermograde.sources.plant_reference import read_plant_reference, DEFAULT_REFERENCE_PATH
 
-__all__ = ["Tables", "read_table", "read_plant_reference", "DEFAULT_REFERENCE_PATH"]
+__all__ = ["Tables", "read_table"]
