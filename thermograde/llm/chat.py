@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from thermograde.session import write_once
 
-from thermograde.llm.common import stored
 
 TURN = "<|im_start|>{role}\n{text}<|im_end|>\n"
 
@@ -40,7 +40,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
         F.sum(two).over(rolling).alias("h2"),
         F.lead("n").over(order).isNull().alias("whole"),
     )
-    hashed = stored(hashed, "turns")
+    hashed = write_once(hashed, "turns")
     key = ["n", "h1", "h2"]
     whole = hashed.where("whole").groupBy(*key).agg(F.min("conv_id").alias("conv_id"))
     beginnings = hashed.where("not whole").select(*key).distinct()

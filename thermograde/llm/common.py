@@ -1,15 +1,13 @@
-"""Text expressions and tables written for reuse, shared by the corpus operators."""
+"""Text expressions shared by the corpus operators."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from thermograde.session import new_run_dir
-
 # White space between words: blank, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -39,17 +37,6 @@ def uniform(*parts: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11).cast("double") / F.lit(float(1 << 53))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write the rows to the shared work folder once and read them from there.
-
-    Later steps then see one fixed set of rows, and a lost executor costs
-    only its own tasks.
-    """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def rows_of(batches: Iterator[pa.RecordBatch], columns: list[str], rows: int = 512) -> Iterator[tuple[list, ...]]:
     """Column lists of at most ``rows`` rows, so that few texts are Python objects at a time."""
     for batch in batches:

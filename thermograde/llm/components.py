@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from thermograde.session import write_once
 
-from thermograde.llm.common import stored
 
 
 def _to_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
@@ -36,13 +36,13 @@ def components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     written to the shared work folder.
     """
     low, high = F.least("a", "b"), F.greatest("a", "b")
-    links = stored(links.where("a != b").select(high.alias("a"), low.alias("b")).distinct(), "component")
+    links = write_once(links.where("a != b").select(high.alias("a"), low.alias("b")).distinct(), "component")
     for _ in range(max_rounds):
         # Done when every node has one link, to a node that has none of its own.
         nodes = links.groupBy(F.col("a").alias("b")).agg(F.count("*").alias("n"))
         if nodes.where("n > 1").isEmpty() and links.join(nodes, "b", "left_semi").isEmpty():
             break
-        links = stored(_to_smallest(_to_smallest(links, True), False), "component")
+        links = write_once(_to_smallest(_to_smallest(links, True), False), "component")
     else:
         raise RuntimeError("the components did not settle")
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(

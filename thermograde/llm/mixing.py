@@ -18,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermograde.llm.common import let, stored, text_of, uniform, words
+from thermograde.llm.common import let, text_of, uniform, words
+from thermograde.session import write_once
 
 # Blocks sort their items by these fields, the largest documents first: these settle among themselves, and a small one is left.
 ITEM = "struct<size: bigint, tie: bigint, doc_id: bigint, rows: bigint, share: double>"
@@ -149,11 +150,11 @@ def mix_sources(
     """
     size = F.size(words(text_of())).cast("long")
     sized = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size"))
-    sized = stored(sized.groupBy("doc_id", "source", "size").agg(F.count("*").alias("rows")), "sizes")
+    sized = write_once(sized.groupBy("doc_id", "source", "size").agg(F.count("*").alias("rows")), "sizes")
     sources = sized.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("words"))
-    sources = stored(sources, "sources")
+    sources = write_once(sources, "sources")
     weighted = cycled_weights(sources, weights).join(sources.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    sources = stored(source_targets(stored(weighted, "weights"), cap), "targets")
+    sources = write_once(source_targets(write_once(weighted, "weights"), cap), "targets")
     rate = F.when(F.col("words") > 0, F.col("target") / F.col("words")).otherwise(0.0)
     sources = sources.select(F.col("source").alias("s"), "words", "target", F.floor(rate + 1e-12).alias("whole"), rate.alias("rate"))
 
@@ -172,7 +173,7 @@ def mix_sources(
     of_source = ["source", "words", "target", "whole"]
     done = []
     while True:
-        settled = stored(grouped.select(*of_source, "block", _settle(F.col("items"), seed).alias("x")), "mix")
+        settled = write_once(grouped.select(*of_source, "block", _settle(F.col("items"), seed).alias("x")), "mix")
         if blocks == 1:
             done.append(settled.select(*of_source, F.explode(_even_out(F.col("x"))).alias("item")))
             break

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermograde.llm.byte_tokens import byte_tokenizer
-from thermograde.llm.common import rows_of, stored, text_of
+from thermograde.llm.common import rows_of, text_of
+from thermograde.session import write_once
 
 MEMBER = pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("offset", pa.int64())])
 BIN = pa.schema([("bin", pa.int64()), ("fill", pa.int64()), ("members", pa.list_(MEMBER))])
@@ -98,14 +99,14 @@ def pack(items: DataFrame, length: int = 1024, slack: int = 0, per_task: int = 5
     with at least ``narrowing`` times fewer tasks, or with as many as its
     items need.
     """
-    left = stored(items, "pieces")
+    left = write_once(items, "pieces")
     count = left.count()
     done, round_ = [], 0
     tasks = max(1, -(-count // per_task))
     while True:
         run = lambda batches, r=round_: _pack_partition(batches, length, r)
         key = F.xxhash64(F.lit(round_), "members.doc_id", "members.piece", "members.ids_crc32")
-        bins = stored(left.repartition(tasks, key).mapInArrow(run, BIN_KIND), "bins")
+        bins = write_once(left.repartition(tasks, key).mapInArrow(run, BIN_KIND), "bins")
         under = bins.where(F.col("fill") < length - slack)
         rest = under.count()
         if tasks == 1 or rest == 0 or rest > 0.99 * count:

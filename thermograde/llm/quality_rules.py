@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermograde.llm.common import let, numbers, stored, text_of, words
+from thermograde.llm.common import let, numbers, text_of, words
+from thermograde.session import write_once
 
 WINDOW = 5
 SYMBOLS = "[#*$%&|<>]"
@@ -107,7 +108,7 @@ def apply_quality_rules(
     )
     lines_copied = F.col("n_dup_lines") * 2 * 5 > F.col("n_words")
     x = x.withColumn("failed", F.col("base_failed") | (10 * F.col("n_symbols") > F.col("n_words")) | lines_copied)
-    x = stored(x, "quality")
+    x = write_once(x, "quality")
     # A host may hold a third of all documents: its verdict is copied `spread` times and its documents dealt among the copies.
     hosts = host_verdicts(x, max_failing).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     dealt = x.withColumn("part", F.pmod(F.xxhash64("doc_id", "n_words", "word_chars"), F.lit(spread)).cast("int"))

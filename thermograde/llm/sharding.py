@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermograde.llm.common import stored
-from thermograde.session import new_run_dir
+from thermograde.session import new_run_dir, write_once
 
 
 def write_shards(
@@ -21,11 +20,11 @@ def write_shards(
     """Write the rows in random order to ``shards`` folders and read them back.
 
     Adds ``shard`` (from 0) and ``slot`` (the place in the shard, gapless
-    from 0) to all columns of ``docs``, which must not have columns of these
-    names. ``folder`` is a new folder, by default one in the shared work
+    from 0) to the columns of ``docs``, in place of any with these names. ``folder`` is a new folder, by default one in the shared work
     folder; a shard is its ``shard=<number>`` folder. Null texts and ids are
     kept like any others, and repeated rows stay repeated.
     """
+    docs = docs.drop("shard", "slot")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     key = F.xxhash64(F.lit(seed), "doc_id")
     total = docs.agg(F.sum(F.octet_length("text") + F.lit(64))).first()[0] or 0
@@ -34,11 +33,12 @@ def write_shards(
     # How many rows stand in the buckets before each; one row for each bucket.
     counts = docs.select(number).groupBy("bucket").agg(F.count("*").alias("n"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    counts = stored(counts.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")), "buckets")
-    # Sorting first makes the shuffle the same when a task runs again.
+    counts = write_once(counts.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")), "buckets")
     item = F.struct(F.xxhash64(F.lit(seed), "doc_id", "text").alias("tie"), row.alias("row"))
     full = docs.select(number, item.alias("item")).join(counts, "bucket").groupBy("bucket", "before")
-    shuffled = full.agg(F.shuffle(F.array_sort(F.collect_list("item"), lambda a, b: (a["tie"] > b["tie"]).cast("int") - (a["tie"] < b["tie"]).cast("int")), seed).alias("items"))
+    # Sorting first makes the shuffle the same when a task runs again.
+    by_tie = F.array_sort("items", lambda a, b: F.signum(a["tie"] / 2 - b["tie"] / 2).cast("int"))
+    shuffled = full.agg(F.collect_list("item").alias("items")).select("before", F.shuffle(by_tie, seed).alias("items"))
     dealt = shuffled.select("before", F.posexplode("items").alias("at", "item")).select(
         "item.row.*",
         F.pmod(F.col("before") + F.col("at"), F.lit(shards)).cast("int").alias("shard"),

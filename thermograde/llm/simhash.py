@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermograde.llm.common import rows_of, stored, text_of
+from thermograde.llm.common import rows_of, text_of
 from thermograde.llm.components import components
+from thermograde.session import write_once
 
 BITS = 64
 FEW = 8  # fingerprints under one key that are compared pair by pair at once
@@ -144,7 +145,7 @@ def close_links(prints: DataFrame, distance: int = 4, block: int = 50_000) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _links(batches, distance, block)
 
-    found = stored(keys.repartition("wild", "rest").sortWithinPartitions("wild", "rest").mapInArrow(run, kind), "links")
+    found = write_once(keys.repartition("wild", "rest").sortWithinPartitions("wild", "rest").mapInArrow(run, kind), "links")
     links = found.where("b is not null").select("a", "b")
     split = found.where("part is not null")
     parts = split.groupBy("wild", "rest").agg(F.max("part").alias("last"))
@@ -175,9 +176,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     any fingerprint close to zero). Null ids are never the smallest; a group
     with null ids alone has a null component. Other columns are ignored.
     """
-    prints = stored(fingerprints(docs, shingle), "simhash")
+    prints = write_once(fingerprints(docs, shingle), "simhash")
     # Only groups of two or more fingerprints appear in `groups`; the others stand for themselves.
-    distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "prints")
+    distinct = write_once(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "prints")
     groups = components(close_links(distinct.select("print"), distance))
     member = distinct.join(groups.withColumnRenamed("node", "print"), "print", "left").select(
         "print", "first", F.coalesce("root", "print").alias("root")

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermograde.llm.byte_tokens import byte_tokenizer
-from thermograde.llm.common import rows_of, stored, text_of
+from thermograde.llm.common import rows_of, text_of
+from thermograde.session import write_once
 
 BLOCK = 1 << 16
 VERSION = 1
@@ -130,7 +131,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     x = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), text_of().alias("text"))
     ranged = x.repartitionByRange(files, "doc_id") if files else x.repartitionByRange("doc_id")
     ordered = ranged.sortWithinPartitions("doc_id", F.xxhash64("text"))
-    return stored(ordered.mapInArrow(run, "path string, first long, docs long, tokens long"), "token-files")
+    return write_once(ordered.mapInArrow(run, "path string, first long, docs long, tokens long"), "token-files")
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
