@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from thermograde.llm import mixing, packing, quality_rules, simhash
-from thermograde.llm.common import stored
+from thermograde.session import write_once
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,5 +46,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        docs = write_once(stage(spark, docs, data_dir), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, data_dir)
