@@ -32,7 +32,7 @@ SEGMENT = re.compile(" *[^ ]+| +")
 class PieceTransducer:
     """Counts tokens as the model's own encoder does, without begin and end tokens."""
 
-    def __init__(self, model_file: str, limit: int = 1_000_000):
+    def __init__(self, model_file: str, limit: int = 400_000):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
