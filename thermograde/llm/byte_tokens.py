@@ -1,44 +1,34 @@
-"""Token ids by a byte-level BPE tokenizer."""
+"""Token ids by a tokenizer of the ``tokenizers`` library."""
 
 from __future__ import annotations
 
-import json
+import os
 from functools import lru_cache
 
 import numpy as np
 
-# How a byte-level BPE cuts a text into words before it merges bytes.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def byte_letters() -> dict[str, int]:
-    """The letters by which tokenizer files spell bytes: visible Latin-1 characters stand for themselves, the others follow from U+0100."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = (b for b in range(256) if b not in visible)
-    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
 
 class ByteTokenizer:
-    """Encodes whole texts as the tokenizer in ``file`` does, a ``tokenizers`` JSON file of a byte-level BPE.
+    """Encodes whole texts with the tokenizer in ``file``, a JSON file of the ``tokenizers`` library.
 
-    Its merges must be numbered like the tokens they make, as is usual.
-    Special tokens inside a text get their own ids.
+    Special tokens inside a text get their own ids; none are added.
     """
 
     def __init__(self, file: str):
-        from tiktoken import Encoding
+        # Spark runs one worker for each core, so the library must not start threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
 
-        with open(file, encoding="utf-8") as f:
-            content = json.load(f)
-        special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        letters = byte_letters()
-        ranks = {bytes(letters[c] for c in t): i for t, i in content["model"]["vocab"].items() if t not in special}
-        self.vocabulary = max([*ranks.values(), *special.values()]) + 1
-        self.model = Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+        self.model = Tokenizer.from_file(file)
+        self.model.no_truncation()
+        self.model.no_padding()
+        self.vocabulary = max(self.model.get_vocab(with_added_tokens=True).values()) + 1
 
     def encode(self, text: str, end_id: int) -> np.ndarray:
         """The ids of the text and ``end_id`` after them, as unsigned 32-bit numbers."""
-        return np.append(self.model.encode_to_numpy(text, allowed_special="all"), np.uint32(end_id))
+        # One text at a time: an encoding takes many times the memory of its ids. The batch call leaves out offsets.
+        (encoding,) = self.model.encode_batch_fast([text], add_special_tokens=False)
+        return np.array([*encoding.ids, end_id], np.uint32)
 
 
 @lru_cache(maxsize=1)
