@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermograde.operators import activity, hierarchy, insight, presentation, readings, scope, shifts
+from thermograde.operators import activity, condition, hierarchy, insight, presentation, readings, scope, shifts
 from thermograde.plans import reports
 from thermograde.plans import curate, export
 from thermograde.session import new_run_dir, write_once
@@ -273,6 +273,26 @@ def sticker_replacement_cycle(spark, data_dir) -> DataFrame:
     return insight.sticker_replacement_cycle(_tables(spark, data_dir))
 
 
+def unit_rise_trend_by_load(spark, data_dir) -> DataFrame:
+    """How each unit's rise over ambient, normalised to full load, develops over its readings."""
+    return condition.unit_rise_trend_by_load(_tables(spark, data_dir))
+
+
+def repair_effect(spark, data_dir) -> DataFrame:
+    """By how much each repair cooled its unit."""
+    return condition.repair_effect(_tables(spark, data_dir))
+
+
+def stickers_to_renew(spark, data_dir) -> DataFrame:
+    """Equipment whose next visit should bring new stickers."""
+    return condition.stickers_to_renew(_tables(spark, data_dir))
+
+
+def plant_severity_scorecard(spark, data_dir) -> DataFrame:
+    """Severe findings per hundred points and their timely repairs, per plant and quarter."""
+    return condition.plant_severity_scorecard(_tables(spark, data_dir))
+
+
 def orphan_references(spark, data_dir) -> DataFrame:
     """For every reference column, how many values point at no row; the rows themselves go to a quarantine folder."""
     return insight.write_orphan_report(_tables(spark, data_dir), new_run_dir(spark, "validation"))
