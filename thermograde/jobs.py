@@ -467,6 +467,16 @@ def installation_merge(spark, data_dir) -> DataFrame:
     return curate.merge_installations(spark, _export(data_dir, "sticker_installation"), table)
 
 
+def curated_load(spark, data_dir) -> DataFrame:
+    """Load all exports into one consistent set of tables; count what was read, copied, quarantined and loaded."""
+    return curate.load_exports(_tables(spark, data_dir), new_run_dir(spark, "load"))
+
+
+def defect_consolidation(spark, data_dir) -> DataFrame:
+    """Merge defects registered more than once into the oldest registration."""
+    return curate.consolidate_defects(_tables(spark, data_dir), new_run_dir(spark, "consolidated"))
+
+
 def report_export(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
     """Write every report dataset of the period for all plants; return the manifest of written tables."""
     t = _tables(spark, data_dir)
