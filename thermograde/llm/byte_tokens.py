@@ -1,20 +1,31 @@
-"""Token ids by a tokenizer of the ``tokenizers`` library."""
+"""Token ids by a byte-level tokenizer of the ``tokenizers`` library."""
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 
+# A word with the white space before it: no token reaches from a word into the white space after it.
+# Python also counts the separators 1C to 1F as white space, the tokenizer doesn't.
+WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+LONG = 100  # characters; longer words seldom come again
+
 
 class ByteTokenizer:
     """Encodes whole texts with the tokenizer in ``file``, a JSON file of the ``tokenizers`` library.
 
+    Most words of a text have been seen before, so the ids of up to about
+    ``keep`` words are kept, and the library encodes the others. A tokenizer
+    that may join a word with the white space after it gets whole texts.
     Special tokens inside a text get their own ids; none are added.
     """
 
-    def __init__(self, file: str):
+    def __init__(self, file: str, keep: int = 1_000_000):
         # Spark runs one worker for each core, so the library must not start threads of its own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -23,12 +34,41 @@ class ByteTokenizer:
         self.model.no_truncation()
         self.model.no_padding()
         self.vocabulary = max(self.model.get_vocab(with_added_tokens=True).values()) + 1
+        self.by_word = self._ends_tokens_at_words()
+        self.keep, self.known = keep, {}
+
+    def _ends_tokens_at_words(self) -> bool:
+        settings = json.loads(self.model.to_str())
+        split = settings["pre_tokenizer"] or {}
+        return (
+            split.get("type") == "ByteLevel"
+            and split["use_regex"]
+            and not split["add_prefix_space"]
+            and not settings["normalizer"]
+            and not settings["model"].get("dropout")
+            and not any(
+                t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"])
+                for t in settings["added_tokens"]
+            )
+        )
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        # The batch call leaves out offsets.
+        found = self.model.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in found]
 
     def encode(self, text: str, end_id: int) -> np.ndarray:
         """The ids of the text and ``end_id`` after them, as unsigned 32-bit numbers."""
-        # One text at a time: an encoding takes many times the memory of its ids. The batch call leaves out offsets.
-        (encoding,) = self.model.encode_batch_fast([text], add_special_tokens=False)
-        return np.array([*encoding.ids, end_id], np.uint32)
+        words = WORD.findall(text) if self.by_word else [text]
+        if len(self.known) > self.keep:
+            self.known.clear()
+        new = list(set(words).difference(self.known))
+        self.known.update(zip(new, self._ids(new)))
+        ids = b"".join(map(self.known.__getitem__, words))
+        for word in new:
+            if len(word) > LONG:
+                del self.known[word]
+        return np.append(np.frombuffer(ids, np.uint32), np.uint32(end_id))
 
 
 @lru_cache(maxsize=1)
