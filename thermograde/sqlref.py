@@ -58,6 +58,9 @@ BASE_DEFAULTS = {"include_developing": False, "top": 10}
 def render(name: str, **params) -> str:
     """The self-contained SQL of ``name`` with its parameters filled in."""
     params = {**BASE_DEFAULTS, **params}
+    if "day" in params:
+        # A base query over a period covers that day alone.
+        params = {"period_start": params["day"], "period_end": params["day"], **params}
     deps: list[str] = []
     _order(name, deps)
     _, body = _load(name)
