@@ -97,6 +97,14 @@ def test_fingerprints_follow_edits_and_order(spark, docs, rows):
     assert near > 0.8 and far < 0.1
 
 
+def test_a_text_written_twice_has_another_fingerprint(spark):
+    draw = random.Random(9)
+    text = " ".join(str(draw.randrange(10**6)) for _ in range(5_000))  # made-up words, hardly any of them repeated
+    pair = spark.createDataFrame([(text, text + " " + text)], "a string, b string")
+    once, twice = [order_minhash.signature(F.col(c)) for c in "ab"]
+    assert pair.select(order_minhash.likeness(once, twice)).first()[0] < 0.3
+
+
 def test_successors_cross_block_borders(spark):
     ids = random.Random(2).sample(range(10_000), 300)
     table = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string")

@@ -35,13 +35,37 @@ def signature(text: Column, k: int = 2, sample: int = 64) -> Column:
         )
 
     def of_grams(grams: Column) -> Column:
-        """Keep the k-mers with the lowest hashes, with all their occurrences, and number these."""
-        lowest = F.slice(F.sort_array(F.array_distinct(grams)), 1, sample)
+        """Number the occurrences of all k-mers that can be among the minimal ones.
+
+        These are the k-mers with the lowest hashes, and those of which a
+        later occurrence has a hash as low. All occurrences of both are kept,
+        so the minimal ones are the same as if the whole text were numbered.
+        """
+
+        def of_kinds(in_order: Column, kinds: Column) -> Column:
+            return let(
+                F.coalesce(F.get(kinds, F.lit(sample - 1)), F.element_at(kinds, -1)),
+                lambda top: let(
+                    F.when((F.size(kinds) == F.size(grams)) | (F.size(kinds) < sample), F.array().cast("array<bigint>"))
+                    .otherwise(low_repeats(in_order, top)),
+                    lambda more: let(F.filter(grams, lambda h: (h <= top) | F.array_contains(more, h)), of_candidates),
+                ),
+            )
+
+        def of_candidates(q: Column) -> Column:
+            repeats = F.size(F.array_distinct(q)) < F.size(q)
+            return let(F.when(repeats, _numbered(q)).otherwise(F.transform(q, _entry)), tuples)
+
+        return let(F.sort_array(grams), lambda s: let(F.array_distinct(s), lambda kinds: of_kinds(s, kinds)))
+
+    def low_repeats(in_order: Column, top: Column) -> Column:
+        """The k-mers with the lowest hashes of later occurrences, up to ``top``."""
+        later = F.filter(in_order, lambda h, i: h == F.get(in_order, i - 1))
         return let(
-            lowest,
-            lambda low: let(
-                let(F.element_at(low, -1), lambda top: F.filter(grams, lambda h: h <= top)),
-                lambda q: let(F.when(F.size(q) == F.size(low), F.transform(q, _entry)).otherwise(_numbered(q)), tuples),
+            later,
+            lambda r: F.transform(
+                F.slice(F.sort_array(F.filter(_numbered(r, 1), lambda x: x["h"] <= top)), 1, sample),
+                lambda x: F.get(r, x["i"]),
             ),
         )
 
@@ -67,8 +91,8 @@ def _in_text_order(a: Column, b: Column) -> Column:
     return pair.bitwiseAND(F.lit((1 << 4 * DIGITS) - 1)).cast("int")
 
 
-def _numbered(hashes: Column) -> Column:
-    """Entries whose hashes tell the occurrences of a k-mer apart; the first occurrence keeps its own."""
+def _numbered(hashes: Column, start_at: int = 0) -> Column:
+    """Entries whose hashes tell the occurrences of a k-mer apart; occurrence 0 keeps its own."""
 
     def runs(pairs: Column) -> Column:
         first = F.filter(
@@ -81,7 +105,9 @@ def _numbered(hashes: Column) -> Column:
                     at,
                     lambda start, j: F.transform(
                         F.slice(pairs, start + 1, F.coalesce(F.get(at, j + 1), F.size(pairs)) - start),
-                        lambda x, n: _entry(F.when(n == 0, x["h"]).otherwise(F.xxhash64(x["h"], n)), x["i"]),
+                        lambda x, n: _entry(
+                            F.when(n + start_at == 0, x["h"]).otherwise(F.xxhash64(x["h"], n + start_at)), x["i"]
+                        ),
                     ),
                 )
             ),
