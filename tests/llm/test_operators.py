@@ -105,8 +105,10 @@ def test_a_text_written_twice_has_another_fingerprint(spark):
     assert pair.select(order_minhash.likeness(once, twice)).first()[0] < 0.3
 
 
-def test_successors_cross_block_borders(spark):
-    ids = random.Random(2).sample(range(10_000), 300)
+@pytest.mark.parametrize("lowest, highest", [(0, 10_000), (-(1 << 63), 1 << 63), ((1 << 63) - 10_000, 1 << 63)])
+def test_successors_cross_block_borders(spark, lowest, highest):
+    draw = random.Random(2)
+    ids = list({draw.randrange(lowest, highest) for _ in range(300)})
     table = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string")
     placed, order = order_minhash.with_successor(table, rows_per_block=20)
     pairs = placed.withColumn("next", F.lead("text").over(order)).where("not border").select("doc_id", "next").collect()

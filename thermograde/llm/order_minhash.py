@@ -126,6 +126,15 @@ def likeness(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)).cast("double")
 
 
+def _bounds(cuts: list[int]) -> Column:
+    return F.array(*[F.lit(c) for c in cuts]).cast("array<bigint>")
+
+
+def _block(cuts: list[int]) -> Column:
+    """The number of the block between two cuts in which ``at`` lies."""
+    return F.size(F.filter(_bounds(cuts), lambda c: c <= F.col("at")))
+
+
 def with_successor(docs: DataFrame, rows_per_block: int = 1000, max_blocks: int = 10_000) -> tuple[DataFrame, Window]:
     """Place every document next to its successor by ``doc_id``, without one task for the whole order.
 
@@ -143,13 +152,14 @@ def with_successor(docs: DataFrame, rows_per_block: int = 1000, max_blocks: int
     if blocks > 1:
         shares = [i / blocks for i in range(1, blocks)]
         cuts = docs.agg(F.percentile_approx("at", shares, 100 * blocks).alias("c")).first()["c"]
-        cuts = sorted({c for c in cuts if c > found["first"]})
-    # Cuts are ids of the table, so that the first document of a block is the one that equals its cut.
-    bounds = F.array(*[F.lit(c) for c in cuts]).cast("array<bigint>")
+        # Percentiles are computed in doubles, which cannot hold all large ids: each block begins at its real smallest id.
+        begins = docs.groupBy(_block(sorted(set(cuts))).alias("block")).agg(F.min("at").alias("at")).collect()
+        cuts = sorted(b["at"] for b in begins if b["at"] > found["first"])
+    bounds = _bounds(cuts)
     copies = F.array(F.struct(F.col("block"), F.lit(False).alias("border")))
     before = F.struct((F.col("block") - 1).alias("block"), F.lit(True).alias("border"))
     last = F.struct(F.lit(len(cuts)).alias("block"), F.lit(True).alias("border"))
-    placed = docs.withColumn("block", F.size(F.filter(bounds, lambda c: c <= F.col("at")))).withColumn(
+    placed = docs.withColumn("block", _block(cuts)).withColumn(
         "copy",
         F.explode(
             F.when(F.col("at") == F.lit(found["first"]), F.array_append(copies, last))
