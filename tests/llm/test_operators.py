@@ -245,6 +245,13 @@ def test_license_phrases_and_notices(docs, rows):
     assert all(found[i]["labels"] == "" and found[i]["score"] == 0 for i in range(30))
 
 
+def test_a_common_licence_keeps_its_label(spark):
+    rows = [(i, "Licensed under the MIT license." if i % 2 else "some other words") for i in range(400)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"] % 2, r["labels"]) for r in found} == {(0, ""), (1, "mit")}
+    assert all(0 < r["score"] < 1 for r in found if r["labels"])
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(8)
     rows = [(i, "w " * int(draw.paretovariate(1.1) * 10), ["a", "b", "c", None][min(3, i % 7)]) for i in range(2_000)]

@@ -3,9 +3,9 @@
 Notices rarely stand word for word as in their templates. Of every template,
 the words that are rarest in the documents at hand are indexed with their
 positions. A document's occurrences of these words vote for the place where
-the template would start; at each such place the template's key phrase must
-stand in full, and the share of its words that agree, weighted by rarity,
-gives the score.
+the template would start; a notice is found where the template's key phrase
+stands in full. The share of its words that agree, weighted by rarity, is only
+the notice's score, as it depends on the other documents.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ class LicenseIndex:
             for i in chosen:
                 self.postings.setdefault(words[i], []).append((t, i))
 
-    def scan(self, words: list[str], min_score: float) -> dict[str, float]:
+    def scan(self, words: list[str]) -> dict[str, float]:
         """The labels of the notices in a text, with their highest scores."""
         votes = Counter((t, at - i) for at, w in enumerate(words) if w in self.postings for t, i in self.postings[w])
         found: dict[str, float] = {}
@@ -92,8 +92,7 @@ class LicenseIndex:
                 self.rarity[w] for i, w in enumerate(template) if 0 <= start + i < len(words) and words[start + i] == w
             )
             score = min(1.0, agree / sum(self.rarity[w] for w in template))
-            if score >= min_score:
-                found[label] = max(score, found.get(label, 0.0))
+            found[label] = max(score, found.get(label, 0.0))
         return found
 
 
@@ -115,7 +114,6 @@ def scan_licenses(
     docs: DataFrame,
     templates: list[tuple[str, str, str]] = TEMPLATES,
     phrases: dict[str, str] = PHRASES,
-    min_score: float = 0.5,
 ) -> DataFrame:
     """Find licence phrases and notices in every whole text.
 
@@ -136,7 +134,7 @@ def scan_licenses(
             for doc, text in zip(ids, texts):
                 words = split_words(text)
                 places = phrase_places(words, phrases)
-                notices = index.scan(words, min_score)
+                notices = index.scan(words)
                 base = {label for _, label in places}
                 at = [i for i, _ in places]
                 score = 1.0 if places else max(notices.values(), default=0.0)
