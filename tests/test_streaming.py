@@ -45,7 +45,7 @@ def test_grades_stream_restarts_without_loss_or_duplicates(spark, workdir):
     stage(parts, src, 4)
     streams.stream_reading_grades(spark, t, src, sink, ckpt)  # restart from the checkpoint
     streams.stream_reading_grades(spark, t, src, sink, ckpt)  # nothing new: nothing added
-    got = streams.read_reading_grades(spark, sink)
+    got = streams.read_reading_grades(spark, t, sink)
     want = readings.reading_grades(t).select("step_id", "criticality_numeric", "criticality", "t_over_max_excess")
     assert got.count() == got.select("step_id").distinct().count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -71,7 +71,7 @@ def test_alerts_and_daily_work_equal_batch(spark, workdir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
     streams.stream_critical_alerts(spark, t, steps_in, os.path.join(workdir, "al"), os.path.join(workdir, "alc"))
-    alerts = streams.read_critical_alerts(spark, os.path.join(workdir, "al")).select("defect_id", "step_id")
+    alerts = streams.read_critical_alerts(spark, t, os.path.join(workdir, "al")).select("defect_id", "step_id")
     critical = readings.reading_grades(t).where("defect_id is not null and criticality_numeric = 1")
     times = t.inspection_step.select(F.col("id").alias("step_id"), "started_at").distinct()
     first = F.min_by("step_id", F.struct("started_at", "step_id")).alias("step_id")
@@ -79,6 +79,24 @@ def test_alerts_and_daily_work_equal_batch(spark, workdir):
     assert alerts.exceptAll(earliest).count() == 0 and earliest.exceptAll(alerts).count() == 0
 
 
+def test_readings_that_come_before_their_visit_are_graded_and_alerted(spark, workdir):
+    t, before = Tables(spark, data_dir("odd")), os.path.join(workdir, "before")
+    for name in ("plant", "facility", "inspector", "defect_type"):
+        getattr(t, name).write.parquet(os.path.join(before, f"{name}.parquet"))
+    t.inspection.limit(0).write.parquet(os.path.join(before, "inspection.parquet"))
+    early, src = Tables(spark, before), os.path.join(workdir, "incoming")
+    stage(split_export(spark, "inspection_step", os.path.join(workdir, "parts"), 1), src, 1)
+    grades, alerts = os.path.join(workdir, "grades"), os.path.join(workdir, "alerts")
+    streams.stream_reading_grades(spark, early, src, grades, grades + "-ckpt")
+    streams.stream_critical_alerts(spark, early, src, alerts, alerts + "-ckpt")
+    assert streams.read_reading_grades(spark, early, grades).count() == 0
+    want = readings.reading_grades(t)
+    assert streams.read_reading_grades(spark, t, grades).count() == want.count() > 0
+    defects = want.where("defect_id is not null and criticality_numeric = 1").select("defect_id").distinct()
+    found = streams.read_critical_alerts(spark, t, alerts).select("defect_id")
+    assert found.exceptAll(defects).count() == 0 and defects.exceptAll(found).count() == 0
+
+
 def test_merge_is_idempotent_and_replaces_known_ids(spark, workdir):
     parts = split_export(spark, "inspection_step", os.path.join(workdir, "parts"), 3)
     table = os.path.join(workdir, "curated")

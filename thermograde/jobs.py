@@ -515,20 +515,20 @@ def report_export(spark, data_dir, period_start=FLEET_START, period_end=FLEET_EN
 
 def streaming_reading_grades(spark, data_dir) -> DataFrame:
     """Grade the reading export as a stream, each step once; return the landed result."""
-    run = new_run_dir(spark, "stream-grades")
+    run, tables = new_run_dir(spark, "stream-grades"), _tables(spark, data_dir)
     streams.stream_reading_grades(
-        spark, _tables(spark, data_dir), _export(data_dir, "inspection_step"), run + "/out", run + "/checkpoint"
+        spark, tables, _export(data_dir, "inspection_step"), run + "/out", run + "/checkpoint"
     )
-    return streams.read_reading_grades(spark, run + "/out")
+    return streams.read_reading_grades(spark, tables, run + "/out")
 
 
 def streaming_critical_alerts(spark, data_dir) -> DataFrame:
     """Keep one alert per defect for its earliest critical reading, as a stream."""
-    run = new_run_dir(spark, "stream-alerts")
+    run, tables = new_run_dir(spark, "stream-alerts"), _tables(spark, data_dir)
     streams.stream_critical_alerts(
-        spark, _tables(spark, data_dir), _export(data_dir, "inspection_step"), run + "/out", run + "/checkpoint"
+        spark, tables, _export(data_dir, "inspection_step"), run + "/out", run + "/checkpoint"
     )
-    return streams.read_critical_alerts(spark, run + "/out")
+    return streams.read_critical_alerts(spark, tables, run + "/out")
 
 
 def streaming_daily_work(spark, data_dir) -> DataFrame:

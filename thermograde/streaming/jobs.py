@@ -41,13 +41,19 @@ def _batch_writer(sink: str):
     return write
 
 
-def _graded_stream(spark: SparkSession, tables, source: str) -> DataFrame:
-    steps = stream_source(spark, source, "inspection_step").where(is_live())
+def _graded_stream(spark: SparkSession, tables, source: str) -> tuple[DataFrame, DataFrame]:
+    """The stream of live steps of any visit, arrived or not, and the defect types that grade them."""
+    steps = stream_source(spark, source, "inspection_step").where(is_live() & F.col("inspection_id").isNotNull())
     types = tables.broadcast_if_small(
         tables.defect_type.select(F.col("id").alias("defect_type_id"), "t_max", "t_excess"), "defect_type"
     )
+    return steps, types
+
+
+def _of_live_visits(landed: DataFrame, tables) -> DataFrame:
+    """Landed readings whose visit has arrived in ``tables`` and is live."""
     live_visits = tables.inspection.where(is_live()).select(F.col("id").alias("inspection_id"))
-    return steps, types, live_visits
+    return landed.join(live_visits, "inspection_id", "left_semi")
 
 
 # ---------------------------------------------------------------- grading
@@ -59,18 +65,20 @@ def stream_reading_grades(spark: SparkSession, tables, source: str, sink: str, c
 
     Copies and late repeats are removed by exact de-duplication on the step
     id (its state lives in the checkpoint), before the stream meets the
-    inspection and defect type tables.
+    defect types. Visits are joined when the result is read, so readings may
+    come long before their visit.
     """
-    steps, types, live_visits = _graded_stream(spark, tables, source)
-    graded = grading.add_grades(
-        steps.dropDuplicates(["id"]).join(types, "defect_type_id").join(live_visits, "inspection_id")
-    ).select(F.col("id").alias("step_id"), "criticality_numeric", "criticality", "t_over_max_excess")
+    steps, types = _graded_stream(spark, tables, source)
+    graded = grading.add_grades(steps.dropDuplicates(["id"]).join(types, "defect_type_id")).select(
+        F.col("id").alias("step_id"), "inspection_id", "criticality_numeric", "criticality", "t_over_max_excess"
+    )
     writer = graded.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return _run(writer.option("path", sink), available_now)
 
 
-def read_reading_grades(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink)
+def read_reading_grades(spark: SparkSession, tables, sink: str) -> DataFrame:
+    """The landed grades of all readings whose visit is live in ``tables``."""
+    return _of_live_visits(spark.read.parquet(sink), tables).drop("inspection_id")
 
 
 # ---------------------------------------------------------------- alerts
@@ -78,24 +86,27 @@ def read_reading_grades(spark: SparkSession, sink: str) -> DataFrame:
 
 def stream_critical_alerts(spark: SparkSession, tables, source: str, sink: str, checkpoint: str,
                            available_now: bool = True):
-    """Keep, per defect, its earliest critical reading; log an alert when it appears or moves earlier.
+    """Keep, per defect and visit, the earliest critical reading; log it when it appears or moves earlier.
 
-    The running minimum per defect is streaming state; each micro-batch logs
-    only alerts not logged by an earlier batch, so a restart does not repeat them.
+    The running minimum is streaming state; each micro-batch logs only
+    readings not logged by an earlier batch, so a restart does not repeat
+    them. Which visits are live is looked up when the alerts are read, so
+    readings may come long before their visit.
     """
-    steps, types, live_visits = _graded_stream(spark, tables, source)
+    steps, types = _graded_stream(spark, tables, source)
     graded = grading.add_grades(
-        steps.where(F.col("defect_id").isNotNull()).join(types, "defect_type_id").join(live_visits, "inspection_id")
+        steps.where(F.col("defect_id").isNotNull()).join(types, "defect_type_id")
     ).where(F.col("criticality_numeric") == 1)
-    first = graded.groupBy("defect_id").agg(
+    first = graded.groupBy("defect_id", "inspection_id").agg(
         F.min(F.struct(F.col("started_at").alias("read_at"), F.col("id").alias("step_id"), "t_over_max_excess")).alias("a")
-    ).select("defect_id", "a.read_at", "a.step_id", "a.t_over_max_excess")
+    ).select("defect_id", "inspection_id", "a.read_at", "a.step_id", "a.t_over_max_excess")
+    logged = ["defect_id", "inspection_id", "step_id"]
 
     def log(df: DataFrame, batch_id: int) -> None:
         target = f"{sink.rstrip('/')}/{BATCH}={batch_id}"
         try:
-            earlier = spark.read.parquet(sink).where(F.col(BATCH) < batch_id).select("defect_id", "step_id")
-            df = df.join(earlier, ["defect_id", "step_id"], "left_anti")
+            earlier = spark.read.parquet(sink).where(F.col(BATCH) < batch_id).select(*logged)
+            df = df.join(earlier, logged, "left_anti")
         except AnalysisException:
             pass  # nothing logged yet
         df.write.mode("overwrite").parquet(target)
@@ -104,9 +115,9 @@ def stream_critical_alerts(spark: SparkSession, tables, source: str, sink: str,
     return _run(writer, available_now)
 
 
-def read_critical_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    """The current alert per defect: the earliest critical reading logged for it."""
-    log = spark.read.parquet(sink)
+def read_critical_alerts(spark: SparkSession, tables, sink: str) -> DataFrame:
+    """The current alert per defect: its earliest critical reading logged for a visit that is live in ``tables``."""
+    log = _of_live_visits(spark.read.parquet(sink), tables)
     best = log.groupBy("defect_id").agg(F.min(F.struct("read_at", "step_id", "t_over_max_excess")).alias("a"))
     return best.select("defect_id", "a.step_id", "a.read_at", "a.t_over_max_excess")
 
