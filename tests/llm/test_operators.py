@@ -217,6 +217,13 @@ def test_packing_keeps_every_token_and_wastes_little(docs, rows):
         assert len(sequences) <= -(-sum(sequences.values()) // 1024) + 2
 
 
+def test_small_bins_of_different_tasks_are_merged(spark):
+    fills = [1000] * 2_000 + [100] * 15
+    items = [(None, n, [(i, 0, 0, n, 0, 0)]) for i, n in enumerate(fills)]
+    found = packing.pack(spark.createDataFrame(items, packing.BIN_KIND), per_task=40)
+    assert found.count() == len(fills) and found.select("sequence_id").distinct().count() == 2_002
+
+
 def test_token_files_return_every_id(docs, rows, workdir):
     tokenizer = ByteTokenizer(BYTE_BPE)
     files = token_files.write_token_files(docs, workdir + "/tokens", BYTE_BPE, files=4)

@@ -109,9 +109,14 @@ def pack(items: DataFrame, length: int = 1024, slack: int = 0, per_task: int = 5
         bins = write_once(left.repartition(tasks, key).mapInArrow(run, BIN_KIND), "bins")
         under = bins.where(F.col("fill") < length - slack)
         rest = under.count()
-        if tasks == 1 or rest == 0 or rest > 0.99 * count:
+        if tasks == 1 or rest == 0:
             done.append(bins)
             break
+        if rest > 0.99 * count:
+            # Hardly any bins fit together but those at most half full; best fit leaves at most one in each task.
+            done.append(bins.where(F.col("fill") * 2 > length))
+            left, count, round_, tasks = bins.where(F.col("fill") * 2 <= length), rest, round_ + 1, 1
+            continue
         done.append(bins.where(F.col("fill") >= length - slack))
         left, count, round_ = under, rest, round_ + 1
         tasks = max(1, -(-tasks // narrowing), -(-rest // per_task))
