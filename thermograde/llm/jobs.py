@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from thermograde.llm import (
     chat,
+    fill_middle,
     license_scan,
     mixing,
     order_minhash,
     packing,
+    passage_quality,
+    periodic_runs,
     piece_counts,
     quality_rules,
     sharding,
@@ -100,3 +103,39 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def fill_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end, as lengths and digests of that text and of the restored one."""
+    made = fill_middle.fill_in_middle(_documents(spark, data_dir))
+    restored = fill_middle.original_text(F.col("text"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score from a model that never saw the labels of the held-out third."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
+    docs, labels = _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = passage_quality.fit_quality(docs, labels.where(~held_out))
+    return passage_quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def repeat_digests(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, its most repetitive one, and digests of all runs and the collapsed text."""
+    found = periodic_runs.collapse_repeats(docs)
+    none = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    # Of equal exponents the first run stays.
+    longer = lambda best, run: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    best = F.reduce("runs", none, lambda best, run: F.when(longer(best, run), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    listed = F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
