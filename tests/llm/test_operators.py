@@ -22,42 +22,16 @@ from thermograde.llm import (
     simhash,
     token_files,
 )
+from tests.llm.made_up import SCHEMA
 from thermograde.llm.byte_tokens import ByteTokenizer
 
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-# The last columns have names that operators use themselves.
-SCHEMA = "doc_id long, text string, source string, kept boolean, copies int, shard int, print string, block int"
-
 
 def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def made_up_rows():
-    """Invented texts: ordinary, repetitive, near copies, nulls, empty, white space, long, repeated rows."""
-    draw = random.Random(5)
-    vocabulary = ["".join(draw.choice("abcdefgéж") for _ in range(draw.randint(2, 8))) for _ in range(400)]
-    prose = lambda n: " ".join(draw.choices(vocabulary, k=n))
-    base = prose(300)
-    texts = [prose(draw.randint(1, 120)) for _ in range(30)]
-    texts += [base, base, base.replace(" ", "  ", 3), base + " end", "one two three four five " * 20, None, "", " \n\t ", "x"]
-    texts += ["a\nb\na\n\n \na", "# $ <b> " * 5, prose(9_000), "word" * 9_000, "Released under the MIT License.", None]
-    texts += ["Licensed CC BY and\nthe General Public\nLicense. All rights reserved. " + prose(20)]
-    rows = [(i, t, ["s1", "s2", None][i % 3], None, 1, 2, "p", 3) for i, t in enumerate(texts)]
-    return rows + [rows[0], rows[30], (None, "text without an id", "s1", None, 1, 2, "p", 3)]
-
-
-@pytest.fixture(scope="module")
-def rows():
-    return made_up_rows()
-
-
-@pytest.fixture(scope="module")
-def docs(spark, rows):
-    return spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
-
-
 def test_empty_tables_give_empty_results(spark, workdir):
     none = spark.createDataFrame([], SCHEMA)
     turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
@@ -191,10 +165,10 @@ def test_byte_tokens_equal_the_library():
     from tokenizers import Tokenizer
 
     library, own, draw = Tokenizer.from_file(BYTE_BPE), ByteTokenizer(BYTE_BPE), random.Random(7)
-    pieces = [*"ab' 's\n\t  éж中🙂12.,\x85　\x1c​_-", "'ll", "<|endoftext|>"]
-    for _ in range(3_000):
-        text = "".join(draw.choices(pieces, k=draw.randint(0, 25)))
-        assert own.encode(text, 0)[:-1].tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+    pieces = [*"ab' 's²ªж×́\n\t  éж中🙂12.,\x85　\x1c​_-", "'ll", "<|endoftext|>"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 25))) for _ in range(3_000)]
+    for text, ids in zip(texts, own.encode(texts, 0), strict=True):
+        assert ids[:-1].tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_packing_keeps_every_token_and_wastes_little(docs, rows):
@@ -203,8 +177,7 @@ def test_packing_keeps_every_token_and_wastes_little(docs, rows):
     for per_task in (50_000, 10):
         found = packing.pack(pieces, per_task=per_task).collect()
         expected = Counter()
-        for r in rows:
-            ids = tokenizer.encode(r[1] or "", 2)
+        for r, ids in zip(rows, tokenizer.encode([r[1] or "" for r in rows], 2)):
             ends = [*range((len(ids) - 1) % 1024 + 1, len(ids) + 1, 1024)]
             for piece, (start, end) in enumerate(zip([0, *ends], ends)):
                 expected[r[0], piece, start, end - start, zlib.crc32(ids[start:end].tobytes())] += 1
@@ -229,7 +202,7 @@ def test_token_files_return_every_id(docs, rows, workdir):
     files = token_files.write_token_files(docs, workdir + "/tokens", BYTE_BPE, files=4)
     found = sorted(token_files.read_token_files(files).collect(), key=lambda r: r["start"])
     assert Counter((r["doc_id"], bytes(r["ids"])) for r in found) == Counter(
-        (r[0], tokenizer.encode(r[1] or "", 0).tobytes()) for r in rows
+        (r[0], ids.tobytes()) for r, ids in zip(rows, tokenizer.encode([r[1] or "" for r in rows], 0))
     )
     assert [r["doc_id"] for r in found] == sorted((r[0] for r in rows), key=lambda i: -1 if i is None else i)
     starts = np.cumsum([0] + [len(r["ids"]) // 4 for r in found])[:-1]

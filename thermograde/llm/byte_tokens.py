@@ -5,22 +5,30 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 
+# White space as the tokenizer sees it; Python also counts the separators 1C to 1F.
+BLANKS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace() and not "\x1c" <= c <= "\x1f")
+# Letters that every Unicode version knows.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏА-яёЁ"
 # A word with the white space before it: no token reaches from a word into the white space after it.
-# Python also counts the separators 1C to 1F as white space, the tokenizer doesn't.
-WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
-LONG = 100  # characters; longer words seldom come again
+WORD = re.compile(rf"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
+# The same, cut also where ASCII digits or signs follow letters. Other characters may belong to the letters before them.
+PART = re.compile(rf"[{BLANKS}]*[^{BLANKS}{LETTERS}]*[{LETTERS}]*(?:[^{BLANKS}{LETTERS}\x00-\x7f][^{BLANKS}]*)?")
+LONG = 100  # characters; longer parts seldom come again
+TOGETHER = 1 << 20  # characters of texts whose new parts go to the library in one call
 
 
 class ByteTokenizer:
     """Encodes whole texts with the tokenizer in ``file``, a JSON file of the ``tokenizers`` library.
 
-    Most words of a text have been seen before, so the ids of up to about
-    ``keep`` words are kept, and the library encodes the others. A tokenizer
+    Most parts of a text have been seen before, so the ids of up to about
+    ``keep`` parts are kept, and the library encodes the others. A tokenizer
     that may join a word with the white space after it gets whole texts.
     Special tokens inside a text get their own ids; none are added.
     """
@@ -35,6 +43,8 @@ class ByteTokenizer:
         self.model.no_padding()
         self.vocabulary = max(self.model.get_vocab(with_added_tokens=True).values()) + 1
         self.by_word = self._ends_tokens_at_words()
+        special = [t["content"] for t in json.loads(self.model.to_str())["added_tokens"]]
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self.keep, self.known = keep, {}
 
     def _ends_tokens_at_words(self) -> bool:
@@ -57,18 +67,33 @@ class ByteTokenizer:
         found = self.model.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in found]
 
-    def encode(self, text: str, end_id: int) -> np.ndarray:
-        """The ids of the text and ``end_id`` after them, as unsigned 32-bit numbers."""
-        words = WORD.findall(text) if self.by_word else [text]
+    def _parts(self, text: str) -> list[str]:
+        if not self.by_word:
+            return [text]
+        # Special tokens have letters and signs and are encoded whole.
+        return (WORD if self.special.search(text) else PART).findall(text)
+
+    def encode(self, texts: list[str], end_id: int) -> Iterator[np.ndarray]:
+        """The ids of each text and ``end_id`` after them, as unsigned 32-bit numbers."""
+        first, size = 0, 0
+        for at, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= TOGETHER or at == len(texts):
+                yield from self._encode_together(texts[first:at], end_id)
+                first, size = at, 0
+
+    def _encode_together(self, texts: list[str], end_id: int) -> list[np.ndarray]:
+        parts = [self._parts(text) for text in texts]
         if len(self.known) > self.keep:
             self.known.clear()
-        new = list(set(words).difference(self.known))
+        new = list(set().union(*parts).difference(self.known))
         self.known.update(zip(new, self._ids(new)))
-        ids = b"".join(map(self.known.__getitem__, words))
-        for word in new:
-            if len(word) > LONG:
-                del self.known[word]
-        return np.append(np.frombuffer(ids, np.uint32), np.uint32(end_id))
+        end = array("I", [end_id]).tobytes()
+        found = [np.frombuffer(b"".join([*map(self.known.__getitem__, p), end]), np.uint32) for p in parts]
+        for part in new:
+            if len(part) > LONG:
+                del self.known[part]
+        return found
 
 
 @lru_cache(maxsize=1)

@@ -41,8 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 1024, end_i
         tokenizer = byte_tokenizer(tokenizer_file)
         for ids, texts in rows_of(batches, ["doc_id", "text"]):
             out = []
-            for doc, text in zip(ids, texts):
-                tokens = tokenizer.encode(text, end_id)
+            for doc, tokens in zip(ids, tokenizer.encode(texts, end_id)):
                 ends = range((len(tokens) - 1) % length + 1, len(tokens) + 1, length)
                 for piece, end in enumerate(ends):
                     start = 0 if piece == 0 else end - length

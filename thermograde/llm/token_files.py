@@ -110,7 +110,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 store, name = fs.FileSystem.from_uri(path)
                 store.create_dir(name.rpartition("/")[0])
                 out = store.open_output_stream(name)
-            encoded = [tokenizer.encode(text, end_id) for text in texts]
+            encoded = list(tokenizer.encode(texts, end_id))
             doc_ids += [NO_ID if i is None else i for i in ids]
             lengths += map(len, encoded)
             held = np.concatenate([*held, *encoded])
