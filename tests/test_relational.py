@@ -201,7 +201,7 @@ def test_images_exclusions(spark, workdir):
         {"id": 10, "inspection_step_id": 6, "image_type": "VISUAL", "original_file_name": "x.jpg", "is_deleted": False},
     ]
     t = Tables(spark, write_tables(spark, workdir, image=imgs))
-    cols = {r["step_id"]: r for r in readings.image_columns(t).collect()}
+    cols = {r["step_id"]: r for r in readings.image_columns(readings.usable_images(t)).collect()}
     assert 5 not in cols
     assert cols[6]["visual_image_ids"] == ["10.jpg", "4.jpg"] and cols[6]["thermal_image_ids"] is None
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermograde.functions.time import as_date
 from thermograde.operators import activity, condition, hierarchy, insight, presentation, readings, scope, shifts
 from thermograde.plans import reports
 from thermograde.plans import curate, export
@@ -97,9 +98,9 @@ def duplicate_defects(spark, data_dir) -> DataFrame:
     return readings.duplicate_defects(_tables(spark, data_dir))
 
 
-def defect_history(spark, data_dir, before="2026-07-01", since="2026-01-01") -> DataFrame:
+def defect_history(spark, data_dir, before="2026-07-01", since="2026-01-01", plants=None) -> DataFrame:
     """Earlier readings per equipment in [since, before), newest first, as aligned arrays."""
-    return readings.defect_history(_tables(spark, data_dir), before=before, since=since)
+    return readings.defect_history(_tables(spark, data_dir), before=before, since=since, plants=plants)
 
 
 # ---- shifts
@@ -327,9 +328,12 @@ def graded_protocol_by_access(spark, data_dir, period_start=FLEET_START, period_
     return reports.graded_protocol_by_access(_tables(spark, data_dir), period_start, period_end, include_developing)
 
 
-def reading_verdicts(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+def reading_verdicts(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, plants=None, inspector_id=None,
+                     plant_name=None) -> DataFrame:
     """Verdict and reported rises of every graded-protocol reading."""
-    return reports.reading_verdicts(_tables(spark, data_dir), period_start, period_end)
+    return reports.reading_verdicts(
+        _tables(spark, data_dir), period_start, period_end, plants, inspector_id=inspector_id, plant_name=plant_name
+    )
 
 
 def protocol_sections(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, include_developing=False,
@@ -394,11 +398,13 @@ def service_act(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END,
     )
 
 
-def act_lines(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, service_type=presentation.ALL_SERVICES) -> DataFrame:
+def act_lines(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, service_type=presentation.ALL_SERVICES,
+              plants=None, inspector_id=None, plant_name=None) -> DataFrame:
     """The service act as service lines with each plant's wording."""
     t = _tables(spark, data_dir)
     terms = presentation.plant_terms(t.plant, t.plant_reference)
-    return presentation.act_lines(reports.service_act(t, period_start, period_end), terms, service_type)
+    act = reports.service_act(t, period_start, period_end, plants=plants, inspector_id=inspector_id, plant_name=plant_name)
+    return presentation.act_lines(act, terms, service_type)
 
 
 def plant_terms(spark, data_dir) -> DataFrame:
@@ -428,10 +434,12 @@ def coverage_summary(spark, data_dir, period_start=FLEET_START, period_end=FLEET
     )
 
 
-def facility_breaks(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+def facility_breaks(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, plants=None, inspector_id=None,
+                    plant_name=None) -> DataFrame:
     """The period summary with the first row of each facility marked."""
-    t = _tables(spark, data_dir)
-    return presentation.facility_breaks(reports.coverage_summary(t, period_start, period_end))
+    return presentation.facility_breaks(
+        coverage_summary(spark, data_dir, period_start, period_end, plants, inspector_id, plant_name)
+    )
 
 
 def inspection_dates(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, plants=None, inspector_id=None,
@@ -483,12 +491,12 @@ def report_export(spark, data_dir, period_start=FLEET_START, period_end=FLEET_EN
     out = new_run_dir(spark, "reports")
     view_path = out + "/equipment_view"
     t = t.with_table("equipment_view", hierarchy.write_equipment_view(t, view_path))
-    start = str(period_start)
+    start = as_date(period_start)
     graded = write_once(reports.graded_protocol(t, period_start, period_end, ordered=False), "graded")
     summary = reports.coverage_summary(t, period_start, period_end)
     act = reports.service_act(t, period_start, period_end)
-    # Histories begin a year before the period.
-    since = f"{int(start[:4]) - 1}{start[4:]}"
+    # Histories begin a year before the period; the year before a leap year's 29 February has no such day.
+    since = start.replace(year=start.year - 1, day=min(start.day, 28 if start.month == 2 else 31))
     datasets = {
         "graded_protocol": (graded, "plant_id"),
         "graded_protocol_by_access": (reports.graded_protocol_by_access(t, period_start, period_end), "inspector_id"),

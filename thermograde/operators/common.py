@@ -35,6 +35,31 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread_join(large: DataFrame, small: DataFrame, on: list[str], by: str, how: str = "inner") -> DataFrame:
+    """Join a table in which single keys may hold a large share of all rows.
+
+    A key with more rows than an average task gets is dealt over several
+    tasks by a hash of ``by``; its rows of ``small`` (few for each key) are
+    repeated for each of them. The result isn't partitioned by ``on`` alone,
+    so an aggregation that follows is done in two steps, the first one where
+    the rows are. ``large`` is read twice and should be a written table.
+    """
+    spark = large.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = large.count()
+    sizes = large.dropna(subset=on).groupBy(*on).agg(F.ceil(F.count("*") * tasks / max(1, rows)).alias("__parts"))
+    # Fewer keys than tasks hold more than a task's share.
+    hot = sizes.where(F.col("__parts") > 1)
+    hot = spark.createDataFrame(hot.collect(), hot.schema)
+    if hot.isEmpty():
+        return large.join(small, on, how)
+    part = F.coalesce(F.pmod(F.xxhash64(by), F.col("__parts")), F.lit(0))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("__parts", F.lit(1)) - 1))
+    dealt = large.join(F.broadcast(hot), on, "left").withColumn("__part", part).drop("__parts")
+    repeated = small.join(F.broadcast(hot), on, "left").withColumn("__part", every).drop("__parts")
+    return dealt.join(repeated, [*on, "__part"], how).drop("__part")
+
+
 def unique_by_id(df: DataFrame, key: str = "id", partition_key: str | None = None) -> DataFrame:
     """One row per ``key`` of a table whose rows equal in ``key`` are identical copies.
 

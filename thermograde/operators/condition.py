@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermograde.functions import grading
 from thermograde.functions.time import ts_lit
 from thermograde.operators import readings
-from thermograde.operators.common import is_live, running_max_before
+from thermograde.operators.common import is_live, running_max_before, spread_join
 from thermograde.session import write_once
 
 UNIT = ["equipment_id", "unit_name"]
@@ -46,7 +46,7 @@ def unit_rise_trend_by_load(tables) -> DataFrame:
     # Days count from the unit's own first reading, as large numbers would blur the slope of readings minutes apart.
     origins = units.where("first.started_at < last.started_at").select(*UNIT, F.col("first.started_at").alias("origin"))
     days = F.timestamp_diff("MICROSECOND", F.col("origin"), F.col("started_at")) / F.lit(8.64e10)
-    slopes = rows.where(usable).join(origins, UNIT).groupBy(*UNIT).agg(F.regr_slope("rise", days).alias("rise_per_day"))
+    slopes = spread_join(rows.where(usable), origins, UNIT, by="step_id").groupBy(*UNIT).agg(F.regr_slope("rise", days).alias("rise_per_day"))
     return units.join(slopes, UNIT, "left").select(
         *UNIT,
         "readings",
@@ -100,9 +100,10 @@ def stickers_to_renew(tables) -> DataFrame:
     renewed = renewals.join(points, "control_point_id").groupBy("equipment_id").agg(F.max("installed_at").alias("last_renewed_at"))
     tripped = readings.reading_grades(tables, keep_step_columns=True).where(
         (F.col("criticality_sticker_numeric") == 2) & F.col("is_sticker_present")
-    ).select("inspection_id", "started_at")
+    ).select("inspection_id", "step_id", "started_at")
     visits = tables.inspection.select(F.col("id").alias("inspection_id"), "equipment_id")
-    since = tripped.join(visits, "inspection_id").join(renewed, "equipment_id", "left").where(
+    tripped = write_once(tripped.join(visits, "inspection_id").drop("inspection_id"), "tripped-stickers")
+    since = spread_join(tripped, renewed, ["equipment_id"], by="step_id", how="left").where(
         F.col("last_renewed_at").isNull() | (F.col("started_at") > F.col("last_renewed_at"))
     )
     due = since.groupBy("equipment_id", "last_renewed_at").agg(

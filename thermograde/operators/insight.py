@@ -9,7 +9,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from thermograde.functions.time import month_of, ts_lit
@@ -379,37 +379,41 @@ REFERENCES = [  # (reference column, referenced table): every foreign key of the
 ]
 
 
-def orphan_rows(tables, reference: str, target: str) -> DataFrame:
-    """Rows of the referring table whose reference names no row of ``target``."""
-    table, col = reference.split(".")
-    ids = tables.table(target).select(F.col("id").alias("__ref")).distinct()
-    return tables.table(table).where(F.col(col).isNotNull()).join(ids, F.col(col) == F.col("__ref"), "left_anti")
+def references_of(table: str) -> list[tuple[str, str]]:
+    """(column, referenced table) of every reference of ``table``."""
+    return [(name.partition(".")[2], target) for name, target in REFERENCES if name.partition(".")[0] == table]
 
 
-def orphan_references(tables) -> DataFrame:
-    """(reference, refs, orphans) for every reference column; repeated rows count again."""
-    parts = []
-    for reference, target in REFERENCES:
-        table, col = reference.split(".")
-        ids = tables.table(target).select(F.col("id").alias("__ref")).distinct().withColumn("__hit", F.lit(1))
-        refs = tables.table(table).where(F.col(col).isNotNull()).select(F.col(col).alias("__v"))
-        counted = refs.join(ids, F.col("__v") == F.col("__ref"), "left").agg(
-            F.count("*").alias("refs"), F.count_if(F.col("__hit").isNull()).alias("orphans")
-        )
-        parts.append(counted.select(F.lit(reference).alias("reference"), "refs", "orphans"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def with_orphans(tables, table: str) -> DataFrame:
+    """All rows of ``table`` with ``orphans``, the references of the row that name no row of their table."""
+    rows, found = tables.table(table), []
+    for column, target in references_of(table):
+        known = tables.table(target).select(F.col("id").alias(f"__{column}")).distinct()
+        rows = rows.join(known, F.col(column) == F.col(f"__{column}"), "left")
+        missing = F.col(column).isNotNull() & F.col(f"__{column}").isNull()
+        found.append(F.when(missing, F.lit(f"{table}.{column}")))
+    return rows.select(*tables.table(table).columns, F.array_compact(F.array(*found)).alias("orphans"))
 
 
 def write_orphan_report(tables, out_dir: str) -> DataFrame:
-    """Write the reference counts as a validation table and each reference's orphan rows to a quarantine folder.
+    """Count every reference's orphans and write the rows to a quarantine folder per reference.
 
-    Returns the written counts table.
+    Each table is read and checked once: the counts are observed while its
+    orphan rows are written. They are written as a validation table too,
+    which is returned: ``reference``, ``refs`` and ``orphans``; repeated rows
+    count again.
     """
-    base = out_dir.rstrip("/")
-    orphan_references(tables).write.mode("overwrite").parquet(f"{base}/counts")
-    for reference, target in REFERENCES:
-        orphan_rows(tables, reference, target).write.mode("overwrite").parquet(f"{base}/quarantine/{reference}")
+    base, counts = out_dir.rstrip("/"), {}
+    for table in dict.fromkeys(name.partition(".")[0] for name, _ in REFERENCES):
+        seen = Observation()
+        checked = with_orphans(tables, table)
+        names = {column: f"{table}.{column}" for column, _ in references_of(table)}
+        sums = [F.count(column).alias(name) for column, name in names.items()]
+        sums += [F.count_if(F.array_contains("orphans", name)).alias(f"no {name}") for name in names.values()]
+        orphans = checked.observe(seen, *sums).select("*", F.explode("orphans").alias("reference")).drop("orphans")
+        orphans.write.partitionBy("reference").parquet(f"{base}/quarantine/{table}")
+        counts |= seen.get
+    report = [(name, counts[name], counts[f"no {name}"]) for name, _ in REFERENCES]
+    written = tables.spark.createDataFrame(report, "reference string, refs long, orphans long").coalesce(1)
+    written.write.parquet(f"{base}/counts")
     return tables.spark.read.parquet(f"{base}/counts")

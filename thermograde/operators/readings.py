@@ -135,11 +135,13 @@ def live_defects(tables) -> DataFrame:
     )
 
 
-def defect_readings_wide(tables, step_where=None, inspection_where=None, inspections: DataFrame | None = None) -> DataFrame:
+def defect_readings_wide(tables, step_where=None, inspection_where=None, inspections: DataFrame | None = None,
+                         defects: DataFrame | None = None) -> DataFrame:
     """Live readings of live inspections with a live defect and a known type, all columns kept.
 
     The base of every protocol: step readings, defect type limits, the
     inspection's equipment, plant and start, and the defect's own fields.
+    ``defects`` are some of the live defects, by default all.
     """
     if step_where is None:
         step_where = F.col("defect_id").isNotNull()
@@ -150,7 +152,7 @@ def defect_readings_wide(tables, step_where=None, inspection_where=None, inspect
     return (
         steps.join(defect_types(tables), "defect_type_id")
         .join(insp, "inspection_id")
-        .join(live_defects(tables), "defect_id")
+        .join(live_defects(tables) if defects is None else defects, "defect_id")
     )
 
 
@@ -193,7 +195,23 @@ def step_images(tables) -> DataFrame:
     )
 
 
-def image_columns(tables) -> DataFrame:
+def photos_of_visits(tables, visits: DataFrame) -> DataFrame:
+    """Usable images of the readings of ``visits``, and maybe others.
+
+    When the visits have few enough readings to broadcast their ids, as those
+    of a day or a small plant, other images are dropped as they are read.
+    """
+    few = lambda ids: ids.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+    photos = usable_images(tables)
+    seen = visits.select("inspection_id").distinct()
+    if not few(seen):
+        return photos
+    steps = tables.inspection_step.where(is_live() & F.col("defect_id").isNotNull())
+    ids = steps.join(F.broadcast(seen), "inspection_id", "left_semi").select(F.col("id").alias("inspection_step_id"))
+    return photos.join(F.broadcast(ids), "inspection_step_id", "left_semi") if few(ids) else photos
+
+
+def image_columns(photos: DataFrame) -> DataFrame:
     """(step_id, visual_image_ids, thermal_image_ids), null arrays when a type has none.
 
     One aggregation serves both types, so the images are read and shuffled once.
@@ -205,15 +223,14 @@ def image_columns(tables) -> DataFrame:
         return F.when(F.size(arr) > 0, arr)
 
     return (
-        usable_images(tables)
-        .groupBy(F.col("inspection_step_id").alias("step_id"))
+        photos.groupBy(F.col("inspection_step_id").alias("step_id"))
         .agg(per_type("VISUAL").alias("visual_image_ids"), per_type("THERMAL").alias("thermal_image_ids"))
     )
 
 
-def with_images(df: DataFrame, tables) -> DataFrame:
-    """Attach the image arrays; readings without images get nulls."""
-    return df.join(image_columns(tables), "step_id", "left")
+def with_images(df: DataFrame, tables, visits: DataFrame) -> DataFrame:
+    """Attach the image arrays to readings of ``visits``; readings without images get nulls."""
+    return df.join(image_columns(photos_of_visits(tables, visits)), "step_id", "left")
 
 
 def with_inspector_name(df: DataFrame, tables, how: str = "left", name_col: str = "full_name") -> DataFrame:

@@ -20,7 +20,7 @@ from thermograde.functions.text import (
 )
 from thermograde.functions.time import closed, end_at_midnight, half_open
 from thermograde.operators import activity, readings, shifts
-from thermograde.operators.common import in_plants, is_all, sorted_output
+from thermograde.operators.common import bounded_broadcast, in_plants, is_all, sorted_output
 from thermograde.operators.scope import resolve_scope
 from thermograde.session import write_once
 
@@ -67,7 +67,7 @@ def graded_protocol(tables, period_start, period_end, plants=None, include_devel
     rows = grading.add_grades(readings.defect_readings_wide(tables, inspections=insp))
     # Filtering on the grade number keeps the pushed-down predicate small.
     rows = rows.where(F.col("criticality_numeric") <= F.lit(3 if include_developing else 2))
-    rows = readings.with_images(rows, tables)
+    rows = readings.with_images(rows, tables, insp)
     rows = readings.with_inspector_name(rows, tables, "left", "full_name")
     out = rows.withColumns(
         {"is_panel": equipment_class(F.col("equipment_type_name")), "sticker_name": F.col("sticker_type")}
@@ -85,26 +85,26 @@ def graded_protocol_by_access(tables, period_start, period_end, include_developi
     rows = graded_protocol(tables, period_start, period_end, None, include_developing, ordered=False).select(
         "plant_id", "step_id", "criticality", "t_over_max_excess"
     )
-    # The gate holds at most one row per (inspector, plant): bounded by two fixed tables.
-    return rows.join(tables.broadcast_if_small(gate, "plant", "inspector"), "plant_id").select(
+    return rows.join(bounded_broadcast(gate), "plant_id").select(
         "inspector_id", "plant_name", "step_id", "criticality", "t_over_max_excess"
     )
 
 
-def reading_verdicts(tables, period_start, period_end, plants=None) -> DataFrame:
+def reading_verdicts(tables, period_start, period_end, plants=None, inspector_id=None, plant_name=None) -> DataFrame:
     """Per graded reading: the protocol's verdict and the rises it reports."""
-    rows = graded_protocol(tables, period_start, period_end, plants, include_developing=True, ordered=False)
-    rows = grading.reported_rises(rows)
-    return rows.select(
-        "step_id",
-        grading.verdict(
-            F.col("t_max"), F.col("t_observed"), F.col("t_sticker"), F.col("t_over_max_excess"),
-            F.col("criticality_numeric"),
-        ).alias("verdict"),
-        "rise",
-        "rise_50",
-        "rise_100",
+    rows = graded_protocol(
+        tables, period_start, period_end, plants, include_developing=True,
+        inspector_id=inspector_id, plant_name=plant_name, ordered=False,
     )
+    return with_verdicts(rows).select("step_id", "verdict", "rise", "rise_50", "rise_100")
+
+
+def with_verdicts(rows: DataFrame) -> DataFrame:
+    """Graded-protocol rows with the protocol's verdict and the rises it reports."""
+    verdict = grading.verdict(
+        F.col("t_max"), F.col("t_observed"), F.col("t_sticker"), F.col("t_over_max_excess"), F.col("criticality_numeric")
+    )
+    return grading.reported_rises(rows).withColumn("verdict", verdict)
 
 
 # ---------------------------------------------------------------- period protocol
@@ -158,11 +158,12 @@ def period_protocol(tables, period_start, period_end, plants=None, facility_name
         .join(crew, "shift_id", "left")
     )
     rows = grading.add_grades(readings.defect_readings_wide(tables, inspections=visit_rows))
+    rows = readings.with_images(rows, tables, insp)
+    # The history comes last: its arrays are long, and every exchange after it would carry them.
     history = readings.defect_history(
         tables, before=period_start, since=since, plants=scope, equipment=insp.select("equipment_id")
     ).drop("step_ids")
     rows = rows.join(history, "equipment_id", "left")
-    rows = readings.with_images(rows, tables)
     out = rows.withColumns(
         {
             "is_panel": equipment_class(F.col("equipment_type_name")),
@@ -205,9 +206,10 @@ def duplicate_report(tables, period_start, period_end, plants=None, facility_nam
     scope = scope_of(tables, plants, inspector_id, plant_name)
     insp = readings.inspections_with_equipment(tables, closed(F.col("started_at"), period_start, period_end))
     insp = _where_filters(in_plants(insp, scope, tables=tables), facility_name, equipment_path)
-    dups = readings.duplicate_defects(tables).select("defect_id")
-    rows = readings.defect_readings_wide(tables, inspections=insp).join(dups, "defect_id", "left_semi")
-    rows = readings.with_images(rows, tables)
+    # Defects are chosen before they meet the readings: one join on the defect can be split where one holds many of them.
+    dups = readings.live_defects(tables).join(readings.duplicate_defects(tables).select("defect_id"), "defect_id", "left_semi")
+    rows = readings.defect_readings_wide(tables, inspections=insp, defects=dups)
+    rows = readings.with_images(rows, tables, insp)
     rows = readings.with_inspector_name(rows, tables, "left", "inspector_name")
     out = rows.withColumns(
         {
