@@ -129,7 +129,7 @@ def test_merge_leaves_no_row_in_a_month_that_empties(spark, workdir):
     assert sorted((r["id"], r["installed_at"].month, r["count"]) for r in merged.collect()) == [(1, 2, 4), (2, 2, 3)]
 
 
-def test_merge_that_stops_before_its_end_changes_nothing(spark, workdir, monkeypatch):
+def test_merge_that_stops_before_it_replaces_months_changes_nothing(spark, workdir, monkeypatch):
     table = os.path.join(workdir, "curated")
     curate.merge_export(spark, _installations(spark, (1, 1, 3), (2, 2, 3)), table, "installed_at")
 
@@ -137,15 +137,29 @@ def test_merge_that_stops_before_its_end_changes_nothing(spark, workdir, monkeyp
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched:
-        patched.setattr(curate, "_publish", stop)
+        patched.setattr(curate, "_replace_months", stop)
         with pytest.raises(KeyboardInterrupt):
             curate.merge_export(spark, _installations(spark, (2, 1, 9), (3, 3, 9)), table, "installed_at")
     kept = curate.read_curated(spark, table, schemas.STICKER_INSTALLATION)
+    assert {(r["id"], r["month"]) for r in kept.collect()} == {(1, "2026-01"), (2, "2026-02")}
     assert sorted((r["id"], r["count"]) for r in kept.collect()) == [(1, 3), (2, 3)]
     again = curate.merge_export(spark, _installations(spark, (2, 1, 9), (3, 3, 9)), table, "installed_at")
     assert sorted((r["id"], r["count"]) for r in again.collect()) == [(1, 3), (2, 9), (3, 9)]
 
 
+def test_an_alert_is_logged_again_only_when_it_moves_earlier(spark, workdir):
+    t, src = Tables(spark, data_dir("odd")), os.path.join(workdir, "incoming")
+    parts = split_export(spark, "inspection_step", os.path.join(workdir, "parts"), 2)
+    stage(parts, src, 1)
+    log = os.path.join(workdir, "log")
+    streams.stream_critical_alerts(spark, t, src, log, log + "-ckpt")
+    once = spark.read.parquet(log).count()
+    # The same readings come again under another name.
+    spark.read.parquet(parts[0]).write.mode("append").parquet(src)
+    streams.stream_critical_alerts(spark, t, src, log, log + "-ckpt")
+    assert spark.read.parquet(log).count() == once > 0
+
+
 def test_duplicate_groups_stream_equals_batch(spark, workdir):
     t = Tables(spark, data_dir("odd"))
     parts = split_export(spark, "equipment_defect", os.path.join(workdir, "parts"), 3)

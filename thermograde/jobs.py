@@ -362,6 +362,15 @@ def protocol_header(spark, data_dir, period_start=FLEET_START, period_end=FLEET_
     )
 
 
+def protocol_documents(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END, include_developing=False,
+                       plants=None, inspector_id=None, plant_name=None) -> DataFrame:
+    """Every plant's graded protocol as a page, written to a folder per plant; return its blocks."""
+    blocks = reports.protocol_documents(
+        _tables(spark, data_dir), period_start, period_end, plants, include_developing, inspector_id, plant_name
+    )
+    return export.write_documents(blocks, new_run_dir(spark, "documents"))
+
+
 def period_protocol(spark, data_dir, period_start="2026-03-01", period_end="2026-03-31", since="2026-01-01",
                     plants=None, inspector_id=None, plant_name=None, facility_name=None,
                     equipment_path=None) -> DataFrame:

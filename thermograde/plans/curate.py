@@ -1,26 +1,26 @@
 """Curated tables: exports merged into one row per id, safe to rerun.
 
 An export is read with its declared schema, copies are collapsed, and the
-rows are upserted into a table kept by month: a known id is replaced, a new
-id is added. A merge writes the new content of the months it touches to a
-folder of its own and then publishes a version: a small file that lists the
-folder of every month. Readers follow the latest version, so a merge that
-stops at any point before that leaves the table as it was, and merging an
-export again changes nothing.
+rows are upserted into a table that Spark partitions by month: a known id is
+replaced where it is, a new id is added. All rows of the months that an
+export touches are prepared first, and Spark then replaces these partitions.
+A merge that stops before leaves the table as it was; one that stops while
+partitions are replaced is completed by running it again, which changes
+nothing otherwise.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermograde import schemas
 from thermograde.operators import readings
 from thermograde.operators.insight import REFERENCES
-from thermograde.session import write_once
+from thermograde.session import path_exists, write_once
 from thermograde.sources import Tables
 
 MONTH = "month"
@@ -32,71 +32,37 @@ LOAD_ORDER = [
 ]
 
 
-def _files(spark: SparkSession, path: str):
-    """The Hadoop file system and path object of ``path``."""
-    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return name.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), name
-
-
-def _latest(spark: SparkSession, table_path: str) -> tuple[int, dict[str, str]]:
-    """Number of the latest version and the folder of each of its months."""
-    store, folder = _files(spark, f"{table_path}/_versions")
-    if not store.exists(folder):
-        return 0, {}
-    numbers = [f.getPath().getName().removesuffix(".json") for f in store.listStatus(folder)]
-    number = max((int(n) for n in numbers if n.isdigit()), default=0)
-    if not number:
-        return 0, {}
-    row = spark.read.text(f"{table_path}/_versions/{number:08d}.json", wholetext=True).first()
-    return number, json.loads(row[0])
-
-
-def _publish(spark: SparkSession, table_path: str, number: int, months: dict[str, str]) -> None:
-    """Make a version visible by one rename, which fails if another merge published that number first."""
-    draft, target = f"{table_path}/_versions/draft-{uuid.uuid4().hex}", f"{table_path}/_versions/{number:08d}.json"
-    store, name = _files(spark, draft)
-    out = store.create(name)
-    out.write(bytearray(json.dumps(months).encode()))
-    out.close()
-    final = _files(spark, target)[1]
-    if store.exists(final) or not store.rename(name, final):
-        raise RuntimeError(f"another merge changed {table_path} meanwhile; run this one again")
-
-
-def read_curated(spark: SparkSession, table_path: str, schema) -> DataFrame:
-    """The latest version of a curated table; empty before the first merge."""
-    months = _latest(spark, table_path)[1]
-    if not months:
+def read_curated(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """A curated table with its partition column ``month``; empty before the first merge."""
+    schema = T.StructType([*schema.fields, T.StructField(MONTH, T.StringType())])
+    if not path_exists(spark, table_path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{table_path}/{folder}" for folder in months.values()])
+    return spark.read.schema(schema).parquet(table_path)
 
 
 def merge_export(spark: SparkSession, export: DataFrame, table_path: str, time_col: str, key: str = "id") -> DataFrame:
-    """Upsert ``export`` into the curated table at ``table_path``; return the table."""
-    table_path = table_path.rstrip("/")
-    number, months = _latest(spark, table_path)
-    month = F.date_format(F.col(time_col), "yyyy-MM")
-    incoming = export.dropDuplicates([key])
+    """Upsert ``export`` into the curated table at ``table_path``; return the table.
+
+    A row stays in the partition of the month in which it was first known,
+    also when a later export gives it another time, so that no partition
+    keeps an old row.
+    """
     current = read_curated(spark, table_path, export.schema)
-    known = current.join(incoming.select(key), key, "left_semi")
-    touched = incoming.select(month.alias(MONTH)).union(known.select(month)).distinct()
+    first_month = F.coalesce(MONTH, F.date_format(time_col, "yyyy-MM"), F.lit("none"))
+    incoming = export.dropDuplicates([key]).join(current.select(key, MONTH), key, "left").withColumn(MONTH, first_month)
+    incoming = write_once(incoming.select(*export.columns, MONTH), "incoming")
     # One row for each calendar month.
-    touched = {row[0] or "none" for row in touched.collect()}
-    old = {m: folder for m, folder in months.items() if m in touched}
-    kept = current.limit(0)
-    if old:
-        kept = spark.read.schema(export.schema).parquet(*[f"{table_path}/{folder}" for folder in old.values()])
-    merged = kept.join(incoming.select(key), key, "left_anti").select(*export.columns).union(incoming)
-    run = f"run-{uuid.uuid4().hex}"
+    touched = [row[0] for row in incoming.select(MONTH).distinct().collect()]
+    kept = current.where(F.col(MONTH).isin(touched)).join(incoming.select(key), key, "left_anti")
+    _replace_months(write_once(kept.select(*incoming.columns).union(incoming), "merged"), table_path)
+    return read_curated(spark, table_path, export.schema).select(*export.columns)
+
+
+def _replace_months(rows: DataFrame, table_path: str) -> None:
+    """Replace the partitions that ``rows`` has, and no others."""
     # One task writes a month or a part of it, not a bit of every month.
-    dealt = merged.withColumn(MONTH, F.coalesce(month, F.lit("none"))).hint("rebalance", MONTH)
-    dealt.write.partitionBy(MONTH).parquet(f"{table_path}/{run}")
-    store, folder = _files(spark, f"{table_path}/{run}")
-    written = [f.getPath().getName() for f in store.listStatus(folder) if f.getPath().getName().startswith(f"{MONTH}=")]
-    months = {m: f for m, f in months.items() if m not in touched}
-    months |= {name.partition("=")[2]: f"{run}/{name}" for name in written}
-    _publish(spark, table_path, number + 1, months)
-    return read_curated(spark, table_path, export.schema)
+    writer = rows.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(MONTH).parquet(table_path)
 
 
 def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -145,13 +111,12 @@ def load_exports(tables: Tables, folder: str) -> DataFrame:
     """Load all exports as one consistent set of tables and account for every row.
 
     Rows that refer to a missing or quarantined row go to
-    ``quarantine/<table>`` with the references that failed. The set becomes
-    visible as a whole (:func:`read_load`) once all of it is written.
-    Returns ``table_name``, ``rows_read``, ``copies``, ``quarantined`` and
-    ``loaded``.
+    ``quarantine/<table>`` with the references that failed. The account of a
+    load is appended to the table ``loads`` once all of it is written, which
+    makes the set visible as a whole (:func:`read_load`). Returns
+    ``table_name``, ``rows_read``, ``copies``, ``quarantined`` and ``loaded``.
     """
     spark, folder = tables.spark, folder.rstrip("/")
-    number = _latest(spark, folder)[0]
     run = f"load-{uuid.uuid4().hex}"
     report = []
     for name in LOAD_ORDER:
@@ -171,13 +136,17 @@ def load_exports(tables: Tables, folder: str) -> DataFrame:
         read = tables.table(name).count()
         distinct, loaded = rows.agg(F.count("*"), F.count_if(good)).first()
         report.append((name, read, read - distinct, distinct - loaded, loaded))
-    _publish(spark, folder, number + 1, {"tables": run})
-    return spark.createDataFrame(report, "table_name string, rows_read long, copies long, quarantined long, loaded long")
+    account = spark.createDataFrame(report, "table_name string, rows_read long, copies long, quarantined long, loaded long")
+    finished = account.coalesce(1).withColumns({"load": F.lit(run), "loaded_at": F.current_timestamp()})
+    finished.write.mode("append").parquet(f"{folder}/loads")
+    return account
 
 
 def read_load(spark: SparkSession, folder: str) -> Tables:
     """The tables of the latest complete load."""
-    return Tables(spark, f"{folder.rstrip('/')}/{_latest(spark, folder.rstrip('/'))[1]['tables']}")
+    folder = folder.rstrip("/")
+    latest = spark.read.parquet(f"{folder}/loads").agg(F.max_by("load", "loaded_at")).first()[0]
+    return Tables(spark, f"{folder}/{latest}")
 
 
 def consolidate_defects(tables: Tables, folder: str) -> DataFrame:

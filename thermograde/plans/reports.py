@@ -19,7 +19,7 @@ from thermograde.functions.text import (
     zero_as_one,
 )
 from thermograde.functions.time import closed, end_at_midnight, half_open
-from thermograde.operators import activity, readings, shifts
+from thermograde.operators import activity, documents, presentation, readings, shifts
 from thermograde.operators.common import bounded_broadcast, in_plants, is_all, sorted_output
 from thermograde.operators.scope import resolve_scope
 from thermograde.session import write_once
@@ -261,6 +261,7 @@ def _leaves_in_scope(tables, scope) -> DataFrame:
     view = tables.equipment_view.where(F.col("is_container") == F.lit(False))
     return in_plants(view, scope, tables=tables).select(
         F.col("id").alias("equipment_id"),
+        "plant_id",
         "facility_name",
         folder_name(F.col("equipment_path"), F.col("name")).alias("full_folder_name"),
         "total_point_count",
@@ -282,18 +283,7 @@ def coverage_per_visit(tables, period_start, period_end, plants=None, inspector_
     ``[start 00:00, end 00:00]``.
     """
     scope = scope_of(tables, plants, inspector_id, plant_name)
-    visits = tables.inspection.where(end_at_midnight(F.col("started_at"), period_start, period_end)).select(
-        "equipment_id"
-    )
-    # Count visits per equipment first, then weight each leaf's totals by its visits.
-    per_eq = visits.groupBy("equipment_id").agg(F.count("*").alias("visits"))
-    leaves = _leaves_in_scope(tables, scope).join(per_eq, "equipment_id")
-    weighted = leaves.withColumns(
-        {
-            "total_point_count": F.col("total_point_count") * F.col("visits"),
-            "total_sticker_count": F.col("total_sticker_count") * F.col("visits"),
-        }
-    )
+    weighted = _visited_leaves(tables, scope, period_start, period_end)
     return _folder_sums(weighted).orderBy(*_order_nulls_last("facility_name", "full_folder_name"))
 
 
@@ -383,28 +373,55 @@ def work_report(tables, period_start, period_end) -> DataFrame:
     ).orderBy("day")
 
 
+def _visited_leaves(tables, scope, period_start, period_end) -> DataFrame:
+    """Leaves in scope with their folder, and their totals times their visits in ``[start 00:00, end 00:00]``."""
+    visits = tables.inspection.where(end_at_midnight(F.col("started_at"), period_start, period_end))
+    per_eq = visits.groupBy("equipment_id").agg(F.count("*").alias("visits"))
+    totals = {c: F.col(c) * F.col("visits") for c in ("total_point_count", "total_sticker_count")}
+    return _leaves_in_scope(tables, scope).join(per_eq, "equipment_id").withColumns(totals)
+
+
 def protocol_headers(tables, period_start, period_end, plants=None, include_developing: bool = False,
                      inspector_id=None, plant_name=None) -> DataFrame:
     """One graded-protocol header per plant in scope: types, totals, inspectors and dates."""
-    from thermograde.operators.presentation import PROTOCOL_ORDER, protocol_header
-
     scope = scope_of(tables, plants, inspector_id, plant_name)
     graded = graded_protocol(tables, period_start, period_end, scope, include_developing, ordered=False)
     # The header reads these columns several times; the grading behind them runs once.
-    columns = ["plant_id", "step_id", "is_sticker_present", "equipment_type_name", "full_name", *PROTOCOL_ORDER]
+    columns = ["plant_id", "step_id", "is_sticker_present", "equipment_type_name", "full_name", *presentation.PROTOCOL_ORDER]
     graded = write_once(graded.select(*dict.fromkeys(columns)), "graded")
+    return _headers(tables, graded, _visited_leaves(tables, scope, period_start, period_end), scope, period_start, period_end)
+
+
+def _headers(tables, graded, leaves, scope, period_start, period_end) -> DataFrame:
     visits = tables.inspection.where(end_at_midnight(F.col("started_at"), period_start, period_end))
-    per_eq = visits.groupBy("equipment_id").agg(F.count("*").alias("visits"))
-    leaves = in_plants(tables.equipment_view.where(F.col("is_container") == F.lit(False)), scope, tables=tables).select(
-        F.col("id").alias("equipment_id"), "plant_id", "total_point_count", "total_sticker_count"
-    )
-    totals = leaves.join(per_eq, "equipment_id").select(
-        "plant_id",
-        (F.col("total_point_count") * F.col("visits")).alias("total_point_count"),
-        (F.col("total_sticker_count") * F.col("visits")).alias("total_sticker_count"),
-    )
     eq = in_plants(tables.equipment_view.select(F.col("id").alias("equipment_id"), "plant_id"), scope, tables=tables)
     dates = visits.join(eq, "equipment_id").select("plant_id", F.to_date("started_at").alias("inspection_date")).distinct()
-    if not isinstance(scope, DataFrame):
-        scope = tables.spark.createDataFrame([(int(p),) for p in scope], "plant_id bigint")
-    return protocol_header(graded, totals, dates, scope.select("plant_id"), period_start, period_end)
+    return presentation.protocol_header(graded, leaves, dates, _plant_ids(tables, scope), period_start, period_end)
+
+
+def _plant_ids(tables, scope) -> DataFrame:
+    if isinstance(scope, DataFrame):
+        return scope.select("plant_id").distinct()
+    return tables.spark.createDataFrame([(int(p),) for p in set(scope)], "plant_id bigint")
+
+
+def protocol_documents(tables, period_start, period_end, plants=None, include_developing: bool = False,
+                       inspector_id=None, plant_name=None) -> DataFrame:
+    """Every plant's graded protocol as a document: one row per block of HTML, in reading order.
+
+    A document has a header, a summary line per facility and folder, the
+    findings under section headings, and a line to sign for each inspector.
+    Every plant in scope gets one, also without findings.
+    """
+    scope = scope_of(tables, plants, inspector_id, plant_name)
+    graded = graded_protocol(tables, period_start, period_end, scope, include_developing, ordered=False)
+    graded = write_once(with_verdicts(graded), "graded")
+    leaves = write_once(_visited_leaves(tables, scope, period_start, period_end), "leaves")
+    names = _plant_ids(tables, scope).join(
+        tables.plant.select(F.col("id").alias("plant_id"), F.col("name").alias("plant_name")), "plant_id", "left"
+    )
+    header = _headers(tables, graded, leaves, scope, period_start, period_end).join(names, "plant_id")
+    summary = leaves.groupBy("plant_id", "facility_name", "full_folder_name").agg(
+        F.sum("total_point_count").alias("total_point_count"), F.sum("total_sticker_count").alias("total_sticker_count")
+    )
+    return documents.protocol_blocks(header, summary, graded, period_start, period_end)

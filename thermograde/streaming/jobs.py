@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,30 +87,24 @@ def stream_critical_alerts(spark: SparkSession, tables, source: str, sink: str,
                            available_now: bool = True):
     """Keep, per defect and visit, the earliest critical reading; log it when it appears or moves earlier.
 
-    The running minimum is streaming state; each micro-batch logs only
-    readings not logged by an earlier batch, so a restart does not repeat
-    them. Which visits are live is looked up when the alerts are read, so
-    readings may come long before their visit.
+    The running minimum and the time at which it arrived are streaming state:
+    a micro-batch logs a reading only if it came with that batch. Which
+    visits are live is looked up when the alerts are read, so readings may
+    come long before their visit.
     """
     steps, types = _graded_stream(spark, tables, source)
     graded = grading.add_grades(
         steps.where(F.col("defect_id").isNotNull()).join(types, "defect_type_id")
     ).where(F.col("criticality_numeric") == 1)
-    first = graded.groupBy("defect_id", "inspection_id").agg(
-        F.min(F.struct(F.col("started_at").alias("read_at"), F.col("id").alias("step_id"), "t_over_max_excess")).alias("a")
-    ).select("defect_id", "inspection_id", "a.read_at", "a.step_id", "a.t_over_max_excess")
-    logged = ["defect_id", "inspection_id", "step_id"]
-
-    def log(df: DataFrame, batch_id: int) -> None:
-        target = f"{sink.rstrip('/')}/{BATCH}={batch_id}"
-        try:
-            earlier = spark.read.parquet(sink).where(F.col(BATCH) < batch_id).select(*logged)
-            df = df.join(earlier, logged, "left_anti")
-        except AnalysisException:
-            pass  # nothing logged yet
-        df.write.mode("overwrite").parquet(target)
-
-    writer = first.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(log)
+    # The current time is the same for all rows of a micro-batch, also when it is repeated after a stop.
+    reading = F.struct(F.col("started_at").alias("read_at"), F.col("id").alias("step_id"), "t_over_max_excess", "arrived_at")
+    first = graded.withColumn("arrived_at", F.current_timestamp()).groupBy("defect_id", "inspection_id").agg(
+        F.min(reading).alias("a"), F.max("arrived_at").alias("updated_at")
+    )
+    news = first.where("a.arrived_at = updated_at").select(
+        "defect_id", "inspection_id", "a.read_at", "a.step_id", "a.t_over_max_excess"
+    )
+    writer = news.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(sink))
     return _run(writer, available_now)
 
 
