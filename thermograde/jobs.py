@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermograde.functions.time import as_date
-from thermograde.operators import activity, condition, hierarchy, insight, presentation, readings, scope, shifts
+from thermograde.operators import activity, condition, hierarchy, insight, limits, presentation, readings, risk, scope
+from thermograde.operators import shifts
 from thermograde.plans import reports
 from thermograde.plans import curate, export
 from thermograde.session import new_run_dir, write_once
@@ -125,6 +126,11 @@ def shift_utilisation(spark, data_dir) -> DataFrame:
     return shifts.shift_utilisation(_tables(spark, data_dir))
 
 
+def timesheet(spark, data_dir) -> DataFrame:
+    """Hours every person worked per day, as lead or crew."""
+    return shifts.timesheet(_tables(spark, data_dir))
+
+
 def crew_pairs(spark, data_dir) -> DataFrame:
     """How often two inspectors share a shift."""
     return shifts.crew_pairs(_tables(spark, data_dir))
@@ -279,6 +285,21 @@ def unit_rise_trend_by_load(spark, data_dir) -> DataFrame:
     return condition.unit_rise_trend_by_load(_tables(spark, data_dir))
 
 
+def limit_revision_effect(spark, data_dir, shifts=range(-20, 21)) -> DataFrame:
+    """Per defect type and shift of its limits: what would grade critical or emergency."""
+    return limits.limit_revision_effect(_tables(spark, data_dir), shifts)
+
+
+def time_to_critical(spark, data_dir) -> DataFrame:
+    """How soon motors and panels turn critical after a visit without critical findings."""
+    return risk.time_to_critical(_tables(spark, data_dir))
+
+
+def next_visit_risk(spark, data_dir, as_of="2026-07-01") -> DataFrame:
+    """The chance that each equipment's next visit brings a critical finding; the model is written beside its error."""
+    return risk.next_visit_risk(_tables(spark, data_dir), as_of, new_run_dir(spark, "visit-risk"))
+
+
 def repair_effect(spark, data_dir) -> DataFrame:
     """By how much each repair cooled its unit."""
     return condition.repair_effect(_tables(spark, data_dir))
