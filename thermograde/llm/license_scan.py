@@ -3,9 +3,10 @@
 Notices rarely stand word for word as in their templates. Of every template,
 the words that are rarest in the documents at hand are indexed with their
 positions. A document's occurrences of these words vote for the place where
-the template would start; a notice is found where the template's key phrase
-stands in full. The share of its words that agree, weighted by rarity, is only
-the notice's score, as it depends on the other documents.
+the template would start; a notice is found where enough of them agree and
+the template's key phrase stands in full. How many are enough doesn't depend
+on the documents, so a common licence keeps its label. The share of all its
+words that agree, weighted by rarity, is only the notice's score.
 """
 
 from __future__ import annotations
@@ -26,18 +27,40 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # Phrases that name a licence wherever their words stand in a row.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Usual notices of public licences: label, text, key phrase.
+# Usual notices of public licences, in small letters and without signs: label, text, key phrase.
 TEMPLATES = [
     ("apache", "licensed under the apache license version 2 0", "apache license"),
+    (
+        "apache",
+        "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the "
+        "license you may obtain a copy of the license at http www apache org licenses license 2 0",
+        "apache license version 2 0",
+    ),
     ("apache", "spdx license identifier apache 2 0", "identifier apache"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
     ("bsd", "licensed under the bsd license", "bsd license"),
+    (
+        "bsd",
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+        "following conditions are met",
+        "source and binary forms",
+    ),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "creative commons attribution"),
+    (
+        "gpl",
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
+        "license as published by the free software foundation",
+        "gnu general public license",
+    ),
     ("gpl", "spdx license identifier gpl", "identifier gpl"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted free of charge"),
     ("mit", "released under the mit license", "mit license"),
+    (
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+        "documentation files the software to deal in the software without restriction",
+        "permission is hereby granted free of charge",
+    ),
     ("mit", "spdx license identifier mit", "identifier mit"),
-    ("mpl", "this source code form is subject to the terms of the mozilla public license", "mozilla public license"),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
 ]
 
 
@@ -63,7 +86,8 @@ def document_frequencies(docs: DataFrame, vocabulary: frozenset[str]) -> dict[st
 class LicenseIndex:
     """Postings of the templates' rarest words, and the rarity of all their words."""
 
-    def __init__(self, templates: list[tuple[str, str, str]], frequencies: dict[str, int], count: int, rare: int = 3):
+    def __init__(self, templates: list[tuple[str, str, str]], frequencies: dict[str, int], count: int, rare: int = 4, agreeing: int = 3):
+        self.agreeing = agreeing
         self.templates = [(label, words.split(), key.split()) for label, words, key in templates]
         self.rarity = {
             w: math.log((count + 1) / (frequencies.get(w, 0) + 1)) + 1e-3 for _, words, _ in self.templates for w in words
@@ -74,8 +98,7 @@ class LicenseIndex:
             place = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
             self.key_places.append(place)
             by_rarity = lambda i: (-self.rarity[words[i]], i)
-            # A word of the key phrase is always indexed, so that no notice with it is missed.
-            chosen = {*sorted(range(len(words)), key=by_rarity)[:rare], min(range(place, place + len(key)), key=by_rarity)}
+            chosen = sorted(range(len(words)), key=by_rarity)[:rare]
             for i in chosen:
                 self.postings.setdefault(words[i], []).append((t, i))
 
@@ -83,10 +106,10 @@ class LicenseIndex:
         """The labels of the notices in a text, with their highest scores."""
         votes = Counter((t, at - i) for at, w in enumerate(words) if w in self.postings for t, i in self.postings[w])
         found: dict[str, float] = {}
-        for t, start in votes:
+        for (t, start), count in votes.items():
             label, template, key = self.templates[t]
             place = start + self.key_places[t]
-            if place < 0 or words[place : place + len(key)] != key:
+            if count < self.agreeing or place < 0 or words[place : place + len(key)] != key:
                 continue
             agree = sum(
                 self.rarity[w] for i, w in enumerate(template) if 0 <= start + i < len(words) and words[start + i] == w
