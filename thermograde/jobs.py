@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermograde.functions.time import as_date
-from thermograde.operators import activity, condition, hierarchy, insight, limits, presentation, readings, risk, scope
-from thermograde.operators import shifts
+from thermograde.operators import activity, condition, hierarchy, insight, limits, planning, presentation
+from thermograde.operators import readings, risk, scope, shifts
 from thermograde.plans import reports
 from thermograde.plans import curate, export
 from thermograde.session import new_run_dir, write_once
@@ -188,6 +188,11 @@ def overdue_equipment(spark, data_dir, as_of="2026-12-31", days=365) -> DataFram
     return activity.overdue_equipment(_tables(spark, data_dir), as_of, days)
 
 
+def visit_plan(spark, data_dir, as_of="2026-12-31", days=365, per_day=20) -> DataFrame:
+    """Which inspector visits which overdue equipment on which day."""
+    return planning.visit_plan(_tables(spark, data_dir), as_of, days, per_day, new_run_dir(spark, "unreachable"))
+
+
 # ---- analytics
 
 def criticality_by_plant_month(spark, data_dir) -> DataFrame:
