@@ -267,6 +267,23 @@ def test_a_licence_that_is_only_mentioned_gets_no_label(spark):
     assert {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(table).collect()} == {0: "", 1: "", 2: "apache"}
 
 
+def test_chance_does_not_weaken_the_prior_of_hosts(spark):
+    # made-up hosts of 4 documents that all fail at one rate
+    draw = random.Random(6)
+    rows = [(f"h{i // 4}", draw.random() < 0.3) for i in range(4_000)]
+    table = spark.createDataFrame(rows, "host string, failed boolean")
+    assert all(r["host_kept"] for r in quality_rules.host_verdicts(table).collect())
+    bad = spark.createDataFrame([("bad", True)] * 3_000, table.schema)
+    assert [r["host"] for r in quality_rules.host_verdicts(table.union(bad)).where("not host_kept").collect()] == ["bad"]
+
+
+def test_each_row_goes_by_its_own_verdict(spark):
+    good = " ".join(f"word{i}" for i in range(30))
+    rows = [(None, good, 1), (None, "too short", 2), (5, good, 3), (5, "x", 4)]
+    kept = quality_rules.good_documents(spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, kept int, source string"))
+    assert sorted(r["kept"] for r in kept.collect()) == [1, 3] and kept.columns == ["doc_id", "text", "kept", "source"]
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(8)
     rows = [(i, "w " * int(draw.paretovariate(1.1) * 10), ["a", "b", "c", None][min(3, i % 7)]) for i in range(2_000)]
@@ -283,6 +300,23 @@ def test_mix_meets_its_targets(spark):
     assert sorted((r["doc_id"], r["taken"]) for r in found) == sorted((r["doc_id"], r["taken"]) for r in again)
 
 
+def test_small_sources_meet_their_targets_too(spark):
+    # many made-up sources of 50 documents each
+    draw = random.Random(3)
+    rows = [(i, "w " * draw.randint(20, 400), f"s{i % 40:02d}") for i in range(2_000)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    sizes, targets, taken = Counter(), {}, Counter()
+    for r in found:
+        sizes[r["source"]] += r["size"]
+        targets[r["source"]] = r["target"]
+        taken[r["source"]] += r["taken"]
+    # The weights are 1, 2, 3 in turn, and here no target reaches three times its source.
+    weights = {s: i % 3 + 1 for i, s in enumerate(sorted(sizes))}
+    share = sum(sizes.values()) / sum(weights.values())
+    assert all(targets[s] == pytest.approx(share * w) and sizes[s] * 3 > targets[s] for s, w in weights.items())
+    assert all(abs(taken[s] - t) <= 0.01 * t for s, t in targets.items())
+
+
 def test_mixed_documents_repeat(docs, rows):
     copies = Counter({r["doc_id"]: r["copies"] for r in mixing.mix_sources(docs).collect()})
     mixed = mixing.mixed_documents(docs)

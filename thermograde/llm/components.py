@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from thermograde.session import write_once
 
+from thermograde.operators.common import spread_join
+from thermograde.session import write_once
 
 
 def _to_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
@@ -13,15 +14,16 @@ def _to_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
 
     ``links`` run from a larger ``a`` to a smaller ``b``. With ``both_ways``,
     each node sees all its neighbours and moves the larger ones, otherwise it
-    sees the smaller ones and moves these and itself.
+    sees the smaller ones and moves these and itself. A node may have a large
+    share of all links.
     """
     seen = links.union(links.select(F.col("b"), F.col("a"))) if both_ways else links
     seen = seen.toDF("node", "other")
     lowest = seen.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("low"))
     if both_ways:
-        moved = seen.where("other > node").join(lowest, "node").select(F.col("other").alias("a"), F.col("low").alias("b"))
+        moved = spread_join(seen.where("other > node"), lowest, ["node"], by="other").select(F.col("other").alias("a"), F.col("low").alias("b"))
     else:
-        moved = seen.join(lowest, "node").select(F.col("other").alias("a"), F.col("low").alias("b")).union(
+        moved = spread_join(seen, lowest, ["node"], by="other").select(F.col("other").alias("a"), F.col("low").alias("b")).union(
             lowest.select("node", "low")
         )
     return moved.where("a != b").distinct()
@@ -42,7 +44,7 @@ def components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
         nodes = links.groupBy(F.col("a").alias("b")).agg(F.count("*").alias("n"))
         if nodes.where("n > 1").isEmpty() and links.join(nodes, "b", "left_semi").isEmpty():
             break
-        links = write_once(_to_smallest(_to_smallest(links, True), False), "component")
+        links = write_once(_to_smallest(write_once(_to_smallest(links, True), "component"), False), "component")
     else:
         raise RuntimeError("the components did not settle")
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(

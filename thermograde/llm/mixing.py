@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermograde.llm.common import let, text_of, uniform, words
+from thermograde.operators.common import bounded_broadcast
 from thermograde.session import write_once
 
 # Blocks sort their items by these fields, the largest documents first: these settle among themselves, and a small one is left.
@@ -107,15 +108,15 @@ def _settle(items: Column, seed: int) -> Column:
 
 
 def _even_out(settled: Column) -> Column:
-    """Round the last open share, and turn smaller documents of the block over to make up for it."""
+    """Round the last open share up or down, and turn smaller documents of the block over to make up for it.
 
-    def rounded(item: Column) -> Column:
-        return item.withField("share", F.round(item["share"]))
+    Of the two ways, the one that leaves fewer words missing is taken.
+    """
 
     def step(state: Column, item: Column) -> Column:
         count = item["size"] * item["rows"]
-        # Turning a document over helps when it has less than twice the missing or surplus words.
-        turn = F.when(item["share"] == 0, count < 2 * state["missing"]).otherwise(count < -2 * state["missing"]) & (count > 0)
+        # A document is turned over when it has at most the missing or surplus words.
+        turn = F.when(item["share"] == 0, count <= state["missing"]).otherwise(count <= -state["missing"]) & (count > 0)
         change = F.when(~turn, 0.0).when(item["share"] == 0, 1.0).otherwise(-1.0)
         return let(
             change,
@@ -126,10 +127,21 @@ def _even_out(settled: Column) -> Column:
         )
 
     left = settled["left"]
-    items = F.when(left.isNull(), settled["done"]).otherwise(F.array_append(settled["done"], left))
-    missing = F.coalesce((left["share"] - F.round(left["share"])) * left["size"] * left["rows"], F.lit(0.0))
-    start = F.struct(missing.alias("missing"), F.array().cast(f"array<{ITEM}>").alias("done"))
-    return F.aggregate(F.sort_array(F.transform(items, rounded), asc=False), start, step)["done"]
+
+    def ended(share: float) -> Column:
+        last = F.when(left.isNull(), F.array().cast(f"array<{ITEM}>")).otherwise(F.array(left.withField("share", F.lit(share))))
+        missing = F.coalesce((left["share"] - share) * left["size"] * left["rows"], F.lit(0.0))
+        start = F.struct(missing.alias("missing"), F.array().cast(f"array<{ITEM}>").alias("done"))
+        return F.aggregate(F.sort_array(F.concat(settled["done"], last), asc=False), start, step)
+
+    both = F.array(ended(0.0), ended(1.0))
+    return let(both, lambda x: F.when(F.abs(x[0]["missing"]) < F.abs(x[1]["missing"]), x[0]["done"]).otherwise(x[1]["done"]))
+
+
+def _blocks(items: Column, block: int) -> Column:
+    """How many blocks of about ``block`` items to make; at least ``block`` or one, as the last one should hold many items."""
+    several = F.greatest(F.lit(block), F.ceil(items / block))
+    return F.when(items <= 4 * block, 1).otherwise(several).cast("long")
 
 
 def _two(settled: Column, open_: Column) -> Column:
@@ -151,35 +163,38 @@ def mix_sources(
     size = F.size(words(text_of())).cast("long")
     sized = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size"))
     sized = write_once(sized.groupBy("doc_id", "source", "size").agg(F.count("*").alias("rows")), "sizes")
-    sources = sized.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("words"))
+    sources = sized.groupBy("source").agg(
+        F.sum(F.col("size") * F.col("rows")).alias("words"), _blocks(F.count("*"), block).alias("blocks")
+    )
     sources = write_once(sources, "sources")
     weighted = cycled_weights(sources, weights).join(sources.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     sources = write_once(source_targets(write_once(weighted, "weights"), cap), "targets")
     rate = F.when(F.col("words") > 0, F.col("target") / F.col("words")).otherwise(0.0)
-    sources = sources.select(F.col("source").alias("s"), "words", "target", F.floor(rate + 1e-12).alias("whole"), rate.alias("rate"))
+    sources = sources.select(F.col("source").alias("s"), "words", "target", F.floor(rate + 1e-12).alias("whole"), rate.alias("rate"), "blocks")
 
-    blocks = max(1, -(-sized.count() // block))
     tie = F.xxhash64(F.lit(seed), "doc_id", "size")
     item = F.struct("size", tie, "doc_id", "rows", F.lit(0.0)).cast(ITEM)
-    grouped = sized.groupBy("source", F.pmod(tie, F.lit(blocks)).alias("block")).agg(F.sort_array(F.collect_list(item), asc=False).alias("items"))
-    # The rates join the blocks, which are far fewer than the documents.
-    grouped = grouped.join(sources, F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    placed = sized.join(bounded_broadcast(sources), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    of_source = ["source", "words", "target", "whole"]
+    grouped = placed.groupBy(*of_source, "rate", "blocks", F.pmod(tie, F.col("blocks")).alias("block")).agg(
+        F.sort_array(F.collect_list(item), asc=False).alias("items")
+    )
     share = F.greatest(F.col("rate") - F.col("whole"), F.lit(0.0))
     shared = F.transform(
         "items",
         lambda x: F.struct(x["size"], x["tie"], x["doc_id"], x["rows"], F.when(x["size"] > 0, share).otherwise(0.0)).cast(ITEM),
     )
     grouped = grouped.withColumn("items", shared)
-    of_source = ["source", "words", "target", "whole"]
     done = []
     while True:
-        settled = write_once(grouped.select(*of_source, "block", _settle(F.col("items"), seed).alias("x")), "mix")
-        if blocks == 1:
-            done.append(settled.select(*of_source, F.explode(_even_out(F.col("x"))).alias("item")))
+        settled = write_once(grouped.select(*of_source, "blocks", "block", _settle(F.col("items"), seed).alias("x")), "mix")
+        last, others = settled.where("blocks = 1"), settled.where("blocks > 1")
+        done.append(last.select(*of_source, F.explode(_even_out(F.col("x"))).alias("item")))
+        if others.isEmpty():
             break
-        done.append(settled.select(*of_source, F.explode("x.done").alias("item")))
-        blocks = -(-blocks // block)
-        grouped = settled.groupBy(*of_source, F.pmod("block", F.lit(blocks)).alias("block")).agg(
+        done.append(others.select(*of_source, F.explode("x.done").alias("item")))
+        fewer = others.withColumn("blocks", _blocks(F.col("blocks"), block))
+        grouped = fewer.groupBy(*of_source, "blocks", F.pmod("block", F.col("blocks")).alias("block")).agg(
             F.sort_array(F.collect_list("x.left"), asc=False).alias("items")
         )
     mixed = done[0]

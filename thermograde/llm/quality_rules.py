@@ -65,17 +65,19 @@ def host_verdicts(measured: DataFrame, max_failing: float = 0.5) -> DataFrame:
     """Per host: documents, failures, the shrunken failure rate and whether the host is kept.
 
     The prior Beta(a, b) has the mean and the variance of the failure rates
-    over all hosts (method of moments); the rate of a host with f failures in
-    n documents becomes (f + a) / (n + a + b). A host whose rate exceeds
+    over all hosts (method of moments), without the variance that chance
+    gives to hosts of few documents; the rate of a host with f failures in n
+    documents becomes (f + a) / (n + a + b). A host whose rate exceeds
     ``max_failing`` is not kept. Documents without a host form one host, null.
     """
     hosts = measured.groupBy("host").agg(
         F.count("*").alias("docs"), F.sum(F.col("failed").cast("long")).alias("failures")
     )
     rate = F.col("failures") / F.col("docs")
-    prior = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("var")).first()
-    m, v = prior["mean"] or 0.0, prior["var"] or 0.0
-    # Hosts that all fail alike give no variance; the prior then weighs as much as 1000 documents.
+    prior = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("var"), F.avg(1 / F.col("docs")).alias("chance")).first()
+    m = prior["mean"] or 0.0
+    v = (prior["var"] or 0.0) - m * (1 - m) * (prior["chance"] or 0.0)
+    # Hosts that differ by chance alone give no variance; the prior then weighs as much as 1000 documents.
     weight = min(1000.0, max(1.0, m * (1 - m) / v - 1)) if v > 0 else 1000.0
     shrunk = hosts.withColumn("host_rate", (F.col("failures") + m * weight) / (F.col("docs") + weight))
     return shrunk.select("host", "docs", "failures", "host_rate", (F.col("host_rate") <= max_failing).alias("host_kept"))
@@ -101,8 +103,13 @@ def apply_quality_rules(
     together; repeated rows are judged one by one. The rows come back with
     ``doc_id``, ``host``, the measures and verdicts; other columns are ignored.
     """
-    x = docs.select("doc_id", F.col(host).cast("string").alias("host"), measures(text_of()).alias("m"))
-    x = x.select("doc_id", "host", "m.*").withColumn(
+    docs = docs.select("doc_id", F.col(host).cast("string").alias("host"), text_of().alias("text"))
+    return _judged(docs, [], min_words, max_repeat_percent, max_failing, spread)
+
+
+def _judged(docs: DataFrame, kept: list[str], min_words: int, max_repeat_percent: int, max_failing: float, spread: int) -> DataFrame:
+    x = docs.select("doc_id", "host", *kept, measures(F.col("text")).alias("m"))
+    x = x.select("doc_id", "host", *kept, "m.*").withColumn(
         "base_failed",
         (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")),
     )
@@ -120,12 +127,18 @@ def apply_quality_rules(
     )
 
 
-def good_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents that the rules keep, with all their columns.
+def good_documents(
+    docs: DataFrame,
+    host: str = "source",
+    min_words: int = 10,
+    max_repeat_percent: int = 20,
+    max_failing: float = 0.5,
+    spread: int = 32,
+) -> DataFrame:
+    """The documents that the rules of :func:`apply_quality_rules` keep, with all their columns.
 
-    Rows that share an id stay only where the rules keep all of them, and
-    rows without an id are judged as one.
+    Every row goes by its own verdict, also where rows share an id or have none.
     """
-    judged = apply_quality_rules(docs, **options).groupBy(F.col("doc_id").alias("_judged"))
-    kept = judged.agg(F.min("kept").alias("_kept")).where("_kept")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_judged"]), "left_semi")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    carried = docs.select("doc_id", F.col(host).cast("string").alias("host"), text_of().alias("text"), row)
+    return _judged(carried, ["row"], min_words, max_repeat_percent, max_failing, spread).where("kept").select("row.*")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from thermograde.llm.common import rows_of, text_of
 from thermograde.llm.components import components
+from thermograde.operators.common import spread_join
 from thermograde.session import write_once
 
 BITS = 64
@@ -183,9 +184,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     member = distinct.join(groups.withColumnRenamed("node", "print"), "print", "left").select(
         "print", "first", F.coalesce("root", "print").alias("root")
     )
+    member = write_once(member, "members")
     smallest = member.groupBy("root").agg(F.min("first").alias("component_id"))
     # One row for each distinct fingerprint on this side; exact copies may make one fingerprint very common.
-    named = member.join(smallest, "root").select("print", "component_id")
+    named = spread_join(member, smallest, ["root"], by="print").select("print", "component_id")
     spread = 32
     named = named.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     dealt = prints.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(spread)).cast("int"))
