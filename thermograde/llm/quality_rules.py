@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermograde.llm.common import let, numbers, text_of, words
+from thermograde.operators.common import bounded_broadcast
 from thermograde.session import write_once
 
 WINDOW = 5
@@ -117,7 +118,9 @@ def _judged(docs: DataFrame, kept: list[str], min_words: int, max_repeat_percent
     x = x.withColumn("failed", F.col("base_failed") | (10 * F.col("n_symbols") > F.col("n_words")) | lines_copied)
     x = write_once(x, "quality")
     # A host may hold a third of all documents: its verdict is copied `spread` times and its documents dealt among the copies.
-    hosts = host_verdicts(x, max_failing).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    hosts = write_once(host_verdicts(x, max_failing), "hosts")
+    # Few hosts are broadcast, so the documents stay where they are.
+    hosts = bounded_broadcast(hosts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))))
     dealt = x.withColumn("part", F.pmod(F.xxhash64("doc_id", "n_words", "word_chars"), F.lit(spread)).cast("int"))
     joined = dealt.join(hosts, dealt["host"].eqNullSafe(hosts["host"]) & (dealt["part"] == hosts["part"]))
     return joined.select(
