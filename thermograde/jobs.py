@@ -18,6 +18,7 @@ from thermograde.plans import reports
 from thermograde.plans import curate, export
 from thermograde.session import new_run_dir, write_once
 from thermograde.sources import Tables
+from thermograde.streaming import archive
 from thermograde.streaming import jobs as streams
 
 FLEET_START = "2025-01-01"
@@ -589,3 +590,11 @@ def streaming_duplicate_defects(spark, data_dir) -> DataFrame:
     run = new_run_dir(spark, "stream-duplicates")
     streams.stream_duplicate_defects(spark, _export(data_dir, "equipment_defect"), run + "/out", run + "/checkpoint")
     return streams.read_duplicate_defects(spark, run + "/out")
+
+
+def protocol_archive(spark, data_dir) -> DataFrame:
+    """Keep every plant's monthly graded protocol current as four exports stream in; return what each one holds."""
+    run = new_run_dir(spark, "archive")
+    exports = {name: _export(data_dir, name) for name in archive.STREAMED}
+    archive.keep_protocols(spark, _tables(spark, data_dir), exports, run + "/out", run + "/checkpoint")
+    return archive.current_protocols(spark, run + "/out")

@@ -105,8 +105,8 @@ def reading_grades(tables, step_where=None, inspection_where=None, keep_step_col
     return graded.select(*cols)
 
 
-def inspections_with_equipment(tables, inspection_where=None) -> DataFrame:
-    """Live inspections with their equipment's plant, names and class."""
+def with_equipment(df: DataFrame, tables) -> DataFrame:
+    """Attach the plant, names and class of ``equipment_id``; nulls where it isn't in the equipment view."""
     view = tables.equipment_view.select(
         F.col("id").alias("equipment_id"),
         "plant_id",
@@ -115,13 +115,19 @@ def inspections_with_equipment(tables, inspection_where=None) -> DataFrame:
         "equipment_path",
         "equipment_type_name",
     )
-    return live_inspections(tables, inspection_where).select(
+    return df.join(view, "equipment_id", "left")
+
+
+def inspections_with_equipment(tables, inspection_where=None) -> DataFrame:
+    """Live inspections with their equipment's plant, names and class."""
+    visits = live_inspections(tables, inspection_where).select(
         F.col("id").alias("inspection_id"),
         "equipment_id",
         "inspector_id",
         "started_at",
         "status",
-    ).join(view, "equipment_id", "left")
+    )
+    return with_equipment(visits, tables)
 
 
 def live_defects(tables) -> DataFrame:

@@ -24,7 +24,7 @@ def stream_source(spark: SparkSession, path: str, table: str, max_files: int = F
     )
 
 
-def _run(writer, available_now: bool = True):
+def run_stream(writer, available_now: bool = True):
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
@@ -72,7 +72,7 @@ def stream_reading_grades(spark: SparkSession, tables, source: str, sink: str, c
         F.col("id").alias("step_id"), "inspection_id", "criticality_numeric", "criticality", "t_over_max_excess"
     )
     writer = graded.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _run(writer.option("path", sink), available_now)
+    return run_stream(writer.option("path", sink), available_now)
 
 
 def read_reading_grades(spark: SparkSession, tables, sink: str) -> DataFrame:
@@ -105,7 +105,7 @@ def stream_critical_alerts(spark: SparkSession, tables, source: str, sink: str,
         "defect_id", "inspection_id", "a.read_at", "a.step_id", "a.t_over_max_excess"
     )
     writer = news.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(sink))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def read_critical_alerts(spark: SparkSession, tables, sink: str) -> DataFrame:
@@ -139,7 +139,7 @@ def stream_daily_work(spark: SparkSession, inspection_source: str, step_source:
     counted = counts.writeStream.outputMode("update").option("checkpointLocation", f"{saved}/readings").foreachBatch(
         _batch_writer(f"{base}/readings")
     )
-    return _run(landed, available_now), _run(counted, available_now)
+    return run_stream(landed, available_now), _run(counted, available_now)
 
 
 def _latest(log: DataFrame, *columns: str) -> DataFrame:
@@ -182,14 +182,14 @@ def stream_duplicate_defects(spark: SparkSession, source: str, sink: str, checkp
         .option("path", f"{base}/defects")
         .outputMode("append")
     )
-    q1 = _run(landed, available_now)
+    q1 = run_stream(landed, available_now)
     counts = open_defects.groupBy("equipment_id", "unit_name").agg(F.count("*").alias("group_size"))
     grouped = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/groups")
         .foreachBatch(_batch_writer(f"{base}/groups"))
     )
-    q2 = _run(grouped, available_now)
+    q2 = run_stream(grouped, available_now)
     return q1, q2
 
 
