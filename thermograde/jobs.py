@@ -169,6 +169,11 @@ def fleet_daily_totals(spark, data_dir) -> DataFrame:
     return activity.fleet_daily_totals(_tables(spark, data_dir))
 
 
+def work_calendar(spark, data_dir, period_start=FLEET_START, period_end=FLEET_END) -> DataFrame:
+    """Fleet workload of every day of the period, so that idle days show."""
+    return activity.work_calendar(_tables(spark, data_dir), period_start, period_end)
+
+
 def inspector_daily_activity(spark, data_dir) -> DataFrame:
     """Per inspector and day: shifts, hours, completed inspections, readings, stickers installed."""
     return activity.inspector_daily_activity(_tables(spark, data_dir))

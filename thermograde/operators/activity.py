@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermograde.functions.time import half_open, hours_between, month_of, before
+from thermograde.functions.time import before, day_spine, half_open, hours_between, month_of
 from thermograde.operators.common import is_live, unique_by_id
 from thermograde.operators.hierarchy import points_per_equipment
 from thermograde.operators.readings import live_steps
@@ -128,6 +128,12 @@ def fleet_daily_totals(tables) -> DataFrame:
     )
 
 
+def work_calendar(tables, period_start, period_end) -> DataFrame:
+    """The daily totals of every day of the period, zeros on days without work."""
+    days = day_spine(tables.spark, period_start, period_end)
+    return days.join(fleet_daily_totals(tables), "day", "left").fillna(0)
+
+
 def inspector_daily_activity(tables) -> DataFrame:
     """Per inspector and day: shifts led, hours, completed inspections, readings, stickers installed."""
     wl = tables.work_log
