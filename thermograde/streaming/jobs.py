@@ -139,7 +139,7 @@ def stream_daily_work(spark: SparkSession, inspection_source: str, step_source:
     counted = counts.writeStream.outputMode("update").option("checkpointLocation", f"{saved}/readings").foreachBatch(
         _batch_writer(f"{base}/readings")
     )
-    return run_stream(landed, available_now), _run(counted, available_now)
+    return run_stream(landed, available_now), run_stream(counted, available_now)
 
 
 def _latest(log: DataFrame, *columns: str) -> DataFrame:
