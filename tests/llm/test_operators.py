@@ -158,7 +158,22 @@ def test_token_counts_equal_the_library(docs, rows):
     machine, draw = piece_counts.PieceTransducer(PIECE_BPE), random.Random(6)
     for _ in range(3_000):
         text = "".join(draw.choices("aabeio nrst  ▁\n\t.,1é中🙂-=", k=draw.randint(0, 30)))
-        assert machine.compose([machine.chunk_map(text, True, True)]) == len(model.encode(text)), repr(text)
+        assert machine.chunk_map(None, text).inside == len(model.encode(text)), repr(text)
+
+
+@pytest.mark.parametrize("letters", ["a", " ", "=", "0123456789abcdef", "etaoinshr", "中国人é🙂", "ab "])
+def test_chunk_maps_compose_in_any_order(letters):
+    from sentencepiece import SentencePieceProcessor
+
+    machine, draw = piece_counts.PieceTransducer(PIECE_BPE), random.Random(letters)
+    text = "".join(draw.choices(letters, k=4_000))
+    before = piece_counts.CONTEXT
+    maps = [machine.chunk_map(text[i - before : i] if i else None, text[i : i + 500]) for i in range(0, len(text), 500)]
+    machine.read = None  # no chunk may be read again
+    while len(maps) > 1:
+        at = draw.randrange(len(maps) - 1)
+        maps[at : at + 2] = [machine.compose(maps[at], maps[at + 1])]
+    assert maps[0].inside == len(SentencePieceProcessor(model_file=PIECE_BPE).encode(text))
 
 
 def test_byte_tokens_equal_the_library():

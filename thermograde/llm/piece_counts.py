@@ -8,19 +8,22 @@ at the next position follows from the state. States and transitions are
 compiled when a text first needs them.
 
 No piece continues from a letter into white space, so the state starts anew
-there. Long texts are cut into chunks that separate tasks count: a chunk maps
-an entry state to the count inside it and an exit state, and these maps
-compose in order to the count of the whole text.
+there. Long texts are cut into chunks that separate tasks read: a chunk maps
+the state before it to the state after it and the tokens emitted. Maps of
+neighbouring chunks compose to one, in any order: first within blocks of
+chunks, side by side, then over the blocks of a text.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, reduce
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermograde.llm.common import rows_of, text_of
@@ -29,6 +32,37 @@ SPACE = "▁"  # the model's sign for a blank
 SEGMENT = re.compile(" *[^ ]+| +")
 
 
+START = (("", "", 0),)  # the state before any character
+FRESH = re.compile("[^ ] ")  # the state starts anew at the blank
+CONTEXT = 128  # characters before a chunk that tell the states to try
+BLOCK = 16  # neighbouring chunks whose maps one task composes at first
+
+
+class ChunkMap(NamedTuple):
+    """What a chunk of a text does to the transducer, as a map from the state before it to the state after it.
+
+    ``table`` has the state after ``head`` and the tokens emitted for each
+    state tried. Behind the head the state starts anew: from there ``inside``
+    tokens are emitted and ``exit`` is reached, whatever came before. A chunk
+    without such a place is all head, and ``exit`` is None. A state missing
+    in the table is followed by reading the head.
+    """
+
+    head: str
+    table: dict[str, tuple[str, int]]
+    inside: int
+    exit: str | None
+
+
+def _written(state: tuple) -> str:
+    return json.dumps(state, ensure_ascii=False)
+
+
+def _last_start(text: str) -> int:
+    """The last place in a text where the state starts anew; 0 if there is none."""
+    return len(text[: text.rfind(" ") + 1].rstrip(" "))
+
+
 class PieceTransducer:
     """Counts tokens as the model's own encoder does, without begin and end tokens."""
 
@@ -45,11 +79,10 @@ class PieceTransducer:
 
     def forget(self) -> None:
         """Keep the initial state alone; called beyond ``limit`` states, to bound the memory."""
-        start = (("", "", 0),)
         self.known: dict[str, int] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.number: dict[tuple, int] = {start: 0}
-        self.states: list[tuple] = [start]
+        self.number: dict[tuple, int] = {START: 0}
+        self.states: list[tuple] = [START]
         self.moves: list[dict[str, tuple[int, int]]] = [{}]
 
     def merged(self, text: str) -> list[str]:
@@ -92,13 +125,23 @@ class PieceTransducer:
         self.moves[at][char] = self.number[after], emitted
         return self.moves[at][char]
 
-    def run(self, segment: str) -> int:
-        """Tokens of a segment, read from the initial state."""
-        at = total = 0
+    def run(self, segment: str, at: int = 0) -> tuple[int, int]:
+        """Read a segment from the state ``at``: the state after it and the tokens emitted."""
+        total = 0
         for char in segment.replace(" ", SPACE):
             at, emitted = self.moves[at].get(char) or self.compile(at, char)
             total += emitted
-        return total
+        return at, total
+
+    def read(self, text: str, entry: str) -> tuple[str, int]:
+        """Like ``run``, with states written as text, which all workers understand."""
+        state = tuple(tuple(x) for x in json.loads(entry))
+        if state not in self.number:
+            self.number[state] = len(self.states)
+            self.states.append(state)
+            self.moves.append({})
+        at, total = self.run(text, self.number[state])
+        return _written(self.states[at]), total
 
     def count(self, text: str) -> int:
         """Tokens of a text in which ``" "`` stands for the model's blank."""
@@ -111,37 +154,51 @@ class PieceTransducer:
         for segment in SEGMENT.findall(text):
             n = known.get(segment)
             if n is None:
-                n = known[segment] = self.run(segment)
+                n = known[segment] = self.run(segment)[1]
             total += n
         return total
 
-    def chunk_map(self, chunk: str, first: bool, last: bool) -> tuple[str, int, str | None]:
-        """What a chunk adds: the head that belongs to the segment before it, the count inside, and the open tail.
+    def chunk_map(self, context: str | None, chunk: str) -> ChunkMap:
+        """The map of a chunk that follows ``context``, the last characters before it (None at the text's beginning).
 
-        A chunk within one segment is all head and has no tail.
+        The states tried at the chunk's start are those after reading the
+        context from each of its first positions: one in most texts, a few
+        where a text repeats itself.
         """
+        if len(self.states) > self.limit:
+            self.forget()
         chunk = chunk.replace(SPACE, " ")
-        if first:
-            chunk = " " + chunk if chunk else ""
-            start = 0
+        if context is None:
+            # The model puts a blank before every text that isn't empty.
+            chunk, head, table = chunk and " " + chunk, "", {}
         else:
-            start = next((m.start() + 1 for m in re.finditer("[^ ] ", chunk)), None)
-            if start is None:
-                return chunk, 0, None
-        if last:
-            return chunk[:start], self.count(chunk[start:]), ""
-        end = max(start, re.search("(?s).*[^ ](?= )|", chunk).end())
-        return chunk[:start], self.count(chunk[start:end]), chunk[end:]
-
-    def compose(self, maps: list[tuple[str, int, str | None]]) -> int:
-        """The count of a text from the maps of its chunks, in order."""
-        total, tail = 0, ""
-        for head, inside, rest in maps:
-            tail += head
-            if rest is not None:
-                total += self.count(tail) + inside
-                tail = rest
-        return total + self.count(tail)
+            context = context.replace(SPACE, " ")
+            anew = _last_start(context)
+            tried = [anew] if anew else range(min(len(context), CONTEXT // 2))
+            found = FRESH.search(context[-1:] + chunk)
+            head = chunk[: found.end() - 1 - len(context[-1:])] if found else chunk
+            table = {e: self.read(head, e) for e in sorted({self.read(context[i:], _written(START))[0] for i in tried})}
+            if not found:
+                return ChunkMap(head, table, 0, None)
+        last = max(_last_start(chunk), len(head))
+        at, tail = self.run(chunk[last:])
+        return ChunkMap(head, table, self.count(chunk[len(head) : last]) + tail, _written(self.states[at]))
+
+    def follow(self, chunk: ChunkMap, entry: str) -> tuple[str, int]:
+        """The state after a chunk entered in the state ``entry``, and the tokens it emits."""
+        after, n = chunk.table.get(entry) or self.read(chunk.head, entry)
+        return (after, n) if chunk.exit is None else (chunk.exit, n + chunk.inside)
+
+    def compose(self, left: ChunkMap, right: ChunkMap) -> ChunkMap:
+        """The map of two neighbouring chunks read as one. The order of compositions does not matter."""
+        if left.exit is not None:
+            after, n = self.follow(right, left.exit)
+            return ChunkMap(left.head, left.table, left.inside + n, after)
+        table = {}
+        for entry, (middle, n) in left.table.items():
+            after, more = right.table.get(middle) or self.read(right.head, middle)
+            table[entry] = after, n + more
+        return ChunkMap(left.head + right.head, table, right.inside, right.exit)
 
 
 @lru_cache(maxsize=1)
@@ -150,6 +207,16 @@ def transducer(model_file: str) -> PieceTransducer:
     return PieceTransducer(model_file)
 
 
+KEY = {"doc_id": pa.int64(), "tie": pa.int64(), "n_bytes": pa.int32(), "no": pa.int32()}
+MAPS = "doc_id long, tie long, n_bytes int, no int, copies long, map string"
+
+
+def _maps(key: list[list], copies: list[int], maps: Iterable[ChunkMap]) -> pa.RecordBatch:
+    columns = [pa.array(values, kind) for values, kind in zip(key, KEY.values())]
+    written = pa.array([json.dumps(m) for m in maps], pa.string())
+    return pa.record_batch([*columns, pa.array(copies, pa.int64()), written], [*KEY, "copies", "map"])
+
+
 def count_pieces(docs: DataFrame, model_file: str, limit: int = 4096, chunk_chars: int = 1 << 16) -> DataFrame:
     """``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) of every whole text.
 
@@ -158,44 +225,42 @@ def count_pieces(docs: DataFrame, model_file: str, limit: int = 4096, chunk_char
     count as empty and have no tokens. Every row of ``docs`` gives one row
     with its ``doc_id``; other columns are ignored.
     """
-    x = docs.select("doc_id", text_of().alias("text"))
+    x = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     last = F.greatest(F.ceil(F.length("text") / chunk_chars) - 1, F.lit(0)).cast("int")
-    # Rows that are equal in id and text have equal chunks; `copies` keeps their number.
-    x = x.select("doc_id", F.xxhash64("text").alias("tie"), F.octet_length("text").alias("n_bytes"), last.alias("last"), "text")
+
+    def part(i):
+        before = F.least(i * chunk_chars, F.lit(CONTEXT))
+        context = F.when(i > 0, F.substr("text", i * chunk_chars + 1 - before, before))
+        return F.struct(context.alias("context"), F.substr("text", i * chunk_chars + 1, F.lit(chunk_chars)).alias("chunk"))
+
+    whole = F.struct(F.lit(None).cast("string").alias("context"), F.col("text").alias("chunk"))
+    parts = F.when(last == 0, F.array(whole)).otherwise(F.transform(F.sequence(F.lit(0), last), part))
     chunks = x.select(
-        "doc_id", "tie", "n_bytes", "last", F.posexplode(
-            F.when(F.col("last") == 0, F.array("text")).otherwise(
-                F.transform(
-                    F.sequence(F.lit(0), F.col("last")),
-                    lambda i: F.substr(F.col("text"), i * chunk_chars + 1, F.lit(chunk_chars)),
-                )
-            )
-        ).alias("no", "chunk"),
-    )
-    keys = ["doc_id", "tie", "n_bytes", "last", "no"]
-    kinds = "doc_id long, tie long, n_bytes int, last int, no int, head string, inside long, tail string"
+        "doc_id", F.xxhash64("text").alias("tie"), F.octet_length("text").alias("n_bytes"), F.posexplode(parts).alias("no", "part")
+    ).select("doc_id", "tie", "n_bytes", "no", "part.*")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = transducer(model_file)
-        for *key, texts in rows_of(batches, [*keys, "chunk"]):
-            maps = [machine.chunk_map(t, no == 0, no == end) for t, no, end in zip(texts, key[4], key[3])]
-            heads, inside, tails = zip(*maps)
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.string()]
-            columns = [pa.array(v, t) for v, t in zip([*key, heads, inside, tails], types)]
-            yield pa.record_batch(columns, [*keys, "head", "inside", "tail"])
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *key, contexts, texts in rows_of(batches, [*KEY, "context", "chunk"]):
+            yield _maps(key, [1] * len(texts), map(machine.chunk_map, contexts, texts))
+
+    def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = transducer(model_file)
-        for ids, sizes, copies, maps in rows_of(batches, ["doc_id", "n_bytes", "copies", "maps"]):
-            counts = [machine.compose([(m["head"], m["inside"], m["tail"]) for m in of_text]) for of_text in maps]
-            columns = [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64()), pa.array(copies, pa.int64())]
-            yield pa.record_batch(columns, ["doc_id", "n_bytes", "n_tokens", "copies"])
-
-    maps = chunks.select(F.col("doc_id").cast("long"), *keys[1:], "chunk").mapInArrow(read, kinds)
-    texts = maps.groupBy("doc_id", "tie", "n_bytes").agg(
-        F.sum((F.col("no") == 0).cast("long")).alias("copies"),
-        F.sort_array(F.collect_set(F.struct("no", "head", "inside", "tail"))).alias("maps"),
+        for *key, copies, groups in rows_of(batches, [*KEY, "copies", "maps"], rows=64):
+            maps = (reduce(machine.compose, (ChunkMap(*json.loads(m["map"])) for m in group)) for group in groups)
+            yield _maps(key, copies, maps)
+
+    def neighbours(maps: DataFrame, number: Column) -> DataFrame:
+        """Compose the maps that have one ``number`` in a text. Rows equal in id and text have equal maps, kept once."""
+        groups = maps.groupBy("doc_id", "tie", "n_bytes", number.cast("int").alias("group")).agg(
+            F.sum("copies").alias("copies"), F.sort_array(F.collect_set(F.struct("no", "map"))).alias("maps")
+        )
+        groups = groups.withColumn("copies", F.expr("copies div size(maps)")).withColumnRenamed("group", "no")
+        return groups.mapInArrow(compose, MAPS)
+
+    texts = neighbours(neighbours(chunks.mapInArrow(read, MAPS), F.floor(F.col("no") / BLOCK)), F.lit(0))
+    # A whole text begins in the known first state, so its map is the number of its tokens.
+    counted = texts.withColumn("n_tokens", F.get_json_object("map", "$[2]").cast("long")).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))
     )
-    counted = texts.mapInArrow(join, "doc_id long, n_bytes long, n_tokens long, copies long")
-    counted = counted.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    return counted.select("doc_id", F.col("n_bytes").cast("long"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
