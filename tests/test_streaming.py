@@ -79,10 +79,11 @@ def test_alerts_and_daily_work_equal_batch(spark, workdir):
     assert alerts.exceptAll(earliest).count() == 0 and earliest.exceptAll(alerts).count() == 0
 
 
-def test_readings_that_come_before_their_visit_are_graded_and_alerted(spark, workdir):
+def test_readings_that_come_before_their_visit_or_defect_type_are_graded_and_alerted(spark, workdir):
     t, before = Tables(spark, data_dir("odd")), os.path.join(workdir, "before")
-    for name in ("plant", "facility", "inspector", "defect_type"):
+    for name in ("plant", "facility", "inspector"):
         getattr(t, name).write.parquet(os.path.join(before, f"{name}.parquet"))
+    t.defect_type.where("id % 2 = 0").write.parquet(os.path.join(before, "defect_type.parquet"))
     t.inspection.limit(0).write.parquet(os.path.join(before, "inspection.parquet"))
     early, src = Tables(spark, before), os.path.join(workdir, "incoming")
     stage(split_export(spark, "inspection_step", os.path.join(workdir, "parts"), 1), src, 1)
@@ -91,7 +92,9 @@ def test_readings_that_come_before_their_visit_are_graded_and_alerted(spark, wor
     streams.stream_critical_alerts(spark, early, src, alerts, alerts + "-ckpt")
     assert streams.read_reading_grades(spark, early, grades).count() == 0
     want = readings.reading_grades(t)
-    assert streams.read_reading_grades(spark, t, grades).count() == want.count() > 0
+    columns = ["step_id", "criticality_numeric", "t_over_max_excess"]
+    graded = streams.read_reading_grades(spark, t, grades).select(columns)
+    assert sorted(graded.collect(), key=str) == sorted(want.select(columns).collect(), key=str) != []
     defects = want.where("defect_id is not null and criticality_numeric = 1").select("defect_id").distinct()
     found = streams.read_critical_alerts(spark, t, alerts).select("defect_id")
     assert found.exceptAll(defects).count() == 0 and defects.exceptAll(found).count() == 0

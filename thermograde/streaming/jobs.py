@@ -12,6 +12,11 @@ from thermograde.operators.common import is_live
 BATCH = "batch_id"
 # Export files that one micro-batch takes at most.
 FILES_PER_BATCH = 1000
+GRADES = ["criticality_numeric", "criticality", "t_over_max_excess"]
+# What grading needs of a step.
+MEASURED = [
+    "defect_type_id", "t_observed", "t_environment", "t_similar_unit", "measured_current", "nominal_current", "t_sticker",
+]
 
 
 def stream_source(spark: SparkSession, path: str, table: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
@@ -40,13 +45,32 @@ def _batch_writer(sink: str):
     return write
 
 
-def _graded_stream(spark: SparkSession, tables, source: str) -> tuple[DataFrame, DataFrame]:
-    """The stream of live steps of any visit, arrived or not, and the defect types that grade them."""
-    steps = stream_source(spark, source, "inspection_step").where(is_live() & F.col("inspection_id").isNotNull())
+def _graded(steps: DataFrame, tables) -> DataFrame:
+    """Grade live steps of any visit, arrived or not.
+
+    A step whose defect type isn't in its table yet has no grade; its
+    ``waiting`` holds what is needed to grade it when the result is read.
+    """
     types = tables.broadcast_if_small(
-        tables.defect_type.select(F.col("id").alias("defect_type_id"), "t_max", "t_excess"), "defect_type"
+        tables.defect_type.select(F.col("id").alias("defect_type_id"), "t_max", "t_excess", F.lit(True).alias("known")),
+        "defect_type",
     )
-    return steps, types
+    joined = steps.where(F.col("defect_type_id").isNotNull()).join(types, "defect_type_id", "left")
+    graded = grading.add_grades(joined.withColumn("waiting", F.when(F.col("known").isNull(), F.struct(*MEASURED))))
+    return graded.withColumns({c: F.when(F.col("known"), F.col(c)) for c in GRADES})
+
+
+def _with_late_grades(landed: DataFrame, tables) -> DataFrame:
+    """Landed rows with the grades of those whose defect type has arrived since; rows still without one are left out."""
+    types = tables.defect_type.select(F.col("id").alias("defect_type_id"), "t_max", "t_excess")
+    late = landed.where(F.col("waiting").isNotNull()).drop(*GRADES).select("*", "waiting.*").join(types, "defect_type_id")
+    columns = [c for c in landed.columns if c != "waiting"]
+    late = grading.add_grades(late).select(columns)
+    return landed.where(F.col("waiting").isNull()).select(columns).unionByName(late)
+
+
+def _live_steps(spark: SparkSession, source: str) -> DataFrame:
+    return stream_source(spark, source, "inspection_step").where(is_live() & F.col("inspection_id").isNotNull())
 
 
 def _of_live_visits(landed: DataFrame, tables) -> DataFrame:
@@ -64,12 +88,11 @@ def stream_reading_grades(spark: SparkSession, tables, source: str, sink: str, c
 
     Copies and late repeats are removed by exact de-duplication on the step
     id (its state lives in the checkpoint), before the stream meets the
-    defect types. Visits are joined when the result is read, so readings may
-    come long before their visit.
+    defect types. Visits, and defect types that arrive later, are joined when
+    the result is read, so readings may come long before both.
     """
-    steps, types = _graded_stream(spark, tables, source)
-    graded = grading.add_grades(steps.dropDuplicates(["id"]).join(types, "defect_type_id")).select(
-        F.col("id").alias("step_id"), "inspection_id", "criticality_numeric", "criticality", "t_over_max_excess"
+    graded = _graded(_live_steps(spark, source).dropDuplicates(["id"]), tables).select(
+        F.col("id").alias("step_id"), "inspection_id", *GRADES, "waiting"
     )
     writer = graded.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return run_stream(writer.option("path", sink), available_now)
@@ -77,7 +100,7 @@ def stream_reading_grades(spark: SparkSession, tables, source: str, sink: str, c
 
 def read_reading_grades(spark: SparkSession, tables, sink: str) -> DataFrame:
     """The landed grades of all readings whose visit is live in ``tables``."""
-    return _of_live_visits(spark.read.parquet(sink), tables).drop("inspection_id")
+    return _with_late_grades(_of_live_visits(spark.read.parquet(sink), tables), tables).drop("inspection_id")
 
 
 # ---------------------------------------------------------------- alerts
@@ -90,19 +113,20 @@ def stream_critical_alerts(spark: SparkSession, tables, source: str, sink: str,
     The running minimum and the time at which it arrived are streaming state:
     a micro-batch logs a reading only if it came with that batch. Which
     visits are live is looked up when the alerts are read, so readings may
-    come long before their visit.
+    come long before their visit. Every reading whose defect type is still
+    unknown is logged, and graded when the alerts are read.
     """
-    steps, types = _graded_stream(spark, tables, source)
-    graded = grading.add_grades(
-        steps.where(F.col("defect_id").isNotNull()).join(types, "defect_type_id")
-    ).where(F.col("criticality_numeric") == 1)
+    steps = _live_steps(spark, source).where(F.col("defect_id").isNotNull())
+    graded = _graded(steps, tables).where((F.col("criticality_numeric") == 1) | F.col("waiting").isNotNull())
     # The current time is the same for all rows of a micro-batch, also when it is repeated after a stop.
-    reading = F.struct(F.col("started_at").alias("read_at"), F.col("id").alias("step_id"), "t_over_max_excess", "arrived_at")
-    first = graded.withColumn("arrived_at", F.current_timestamp()).groupBy("defect_id", "inspection_id").agg(
+    reading = F.struct(F.col("started_at").alias("read_at"), F.col("id").alias("step_id"), *GRADES, "arrived_at")
+    # Only readings that wait for their type have a key of their own here.
+    alone = F.when(F.col("waiting").isNotNull(), F.col("id")).alias("waiting_id")
+    first = graded.withColumn("arrived_at", F.current_timestamp()).groupBy("defect_id", "inspection_id", alone, "waiting").agg(
         F.min(reading).alias("a"), F.max("arrived_at").alias("updated_at")
     )
     news = first.where("a.arrived_at = updated_at").select(
-        "defect_id", "inspection_id", "a.read_at", "a.step_id", "a.t_over_max_excess"
+        "defect_id", "inspection_id", "a.read_at", "a.step_id", *[f"a.{c}" for c in GRADES], "waiting"
     )
     writer = news.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(sink))
     return run_stream(writer, available_now)
@@ -110,7 +134,7 @@ def stream_critical_alerts(spark: SparkSession, tables, source: str, sink: str,
 
 def read_critical_alerts(spark: SparkSession, tables, sink: str) -> DataFrame:
     """The current alert per defect: its earliest critical reading logged for a visit that is live in ``tables``."""
-    log = _of_live_visits(spark.read.parquet(sink), tables)
+    log = _with_late_grades(_of_live_visits(spark.read.parquet(sink), tables), tables).where("criticality_numeric = 1")
     best = log.groupBy("defect_id").agg(F.min(F.struct("read_at", "step_id", "t_over_max_excess")).alias("a"))
     return best.select("defect_id", "a.step_id", "a.read_at", "a.t_over_max_excess")
 
