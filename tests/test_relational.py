@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import d, ts, write_tables
 from thermograde.functions.time import closed, end_at_midnight, half_open
-from thermograde.operators import activity, hierarchy, readings, scope, shifts
+from thermograde.operators import activity, common, hierarchy, readings, scope, shifts
 from thermograde.plans import reports
 from thermograde.sources import Tables
 
@@ -150,7 +150,7 @@ def test_duplicates_need_two_open_defects_with_a_unit(spark, workdir):
     assert rec == {7: (6, 4)}
 
 
-def test_period_protocol_scope_folder_history_and_display(spark, workdir):
+def test_period_protocol_scope_folder_history_and_display(spark, workdir, monkeypatch):
     defects = [{"id": 50, "equipment_id": 111, "unit_name": "U", "status": "DETECTED", "detected_at": ts("2026-01-01 00:00:00"), "is_deleted": False},
                {"id": 51, "equipment_id": 120, "unit_name": "U", "status": "DETECTED", "detected_at": ts("2026-01-01 00:00:00"), "is_deleted": False}]
     visits = [{"id": 60 + k, "equipment_id": eq, "inspector_id": 7, "started_at": ts(t0), "status": "COMPLETED", "is_deleted": False}
@@ -171,6 +171,14 @@ def test_period_protocol_scope_folder_history_and_display(spark, workdir):
     assert m1["history_t_sticker"] == ["95", None, "95"]
     assert [x.day for x in m1["history_detected_at"]] == [3, 2, 1]
     assert m1["is_panel"] == "MOTOR" and m1["shift_id"] is None and m1["full_name_major"] == "Same Name"
+    # The same in ranges of one row each: still in order, and no joined row is shuffled or sorted.
+    monkeypatch.setattr(common, "ITEMS_PER_TASK", 1)
+    parts = reports.period_protocol(t, "2026-03-01", "2026-03-31", equipment_path="Bay 1", since="2026-01-01")
+    assert parts.collect() == rows and parts.rdd.getNumPartitions() == 3
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and not any(step in plan[: plan.index("Join")] for step in ("Exchange", "Sort ["))
+    apart, earlier = reports.period_readings(t, "2026-03-01", "2026-03-31", equipment_path="Bay 1", since="2026-01-01")
+    assert apart.count() == 2 and sorted(r["step_id"] for r in earlier.collect()) == [70, 71, 72]
     denied = reports.period_protocol(t, "2026-03-01", "2026-03-31", inspector_id=7, plant_name="Plant X").count()
     assert denied == 0
     allowed = reports.period_protocol(t, "2026-03-01", "2026-03-31", inspector_id=8, plant_name="Plant X").count()
