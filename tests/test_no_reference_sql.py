@@ -132,6 +132,11 @@ def test_report_export_writes_every_dataset(spark):
     assert manifest["graded_protocol"]["rows"] == graded
     assert manifest["graded_protocol"]["partition_by"] == "plant_id"
     assert os.path.isdir(manifest["graded_protocol"]["path"].replace("file:", ""))
+    # Earlier readings have tables of their own, and no row repeats them.
+    for name in ("period", "express"):
+        rows, earlier = (spark.read.parquet(manifest[f"{name}_{part}"]["path"]) for part in ("protocol", "history"))
+        assert set(rows.columns) | set(earlier.columns) == {"equipment_id", *reports.PERIOD_COLUMNS}
+        assert set(rows.columns) & set(earlier.columns) == {"equipment_id", "step_id"}
 
 
 def test_orphan_report_quarantines_rows(spark, workdir):
