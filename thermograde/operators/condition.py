@@ -39,23 +39,31 @@ def unit_rise_trend_by_load(tables) -> DataFrame:
     """Per unit: its readings, the first and last rise at full load, and the slope of the least-squares line."""
     rows = write_once(unit_readings(tables), "unit-readings")
     usable = F.col("rise").isNotNull()
-    reading = F.when(usable, F.struct("started_at", "step_id", "rise"))
+    at = F.when(usable, F.col("started_at"))
+    # Numbers and times alone are aggregated by hashing; structs would have every task sort its readings.
     units = rows.groupBy(*UNIT).agg(
-        F.count("*").alias("readings"), F.count_if(usable).alias("usable"), F.min(reading).alias("first"), F.max(reading).alias("last")
+        F.count("*").alias("readings"), F.count_if(usable).alias("usable"), F.min(at).alias("first_at"), F.max(at).alias("last_at")
     )
+    units = write_once(units, "units")
     # Days count from the unit's own first reading, as large numbers would blur the slope of readings minutes apart.
-    origins = units.where("first.started_at < last.started_at").select(*UNIT, F.col("first.started_at").alias("origin"))
-    days = F.timestamp_diff("MICROSECOND", F.col("origin"), F.col("started_at")) / F.lit(8.64e10)
-    slopes = spread_join(rows.where(usable), origins, UNIT, by="step_id").groupBy(*UNIT).agg(F.regr_slope("rise", days).alias("rise_per_day"))
-    return units.join(slopes, UNIT, "left").select(
+    days = F.timestamp_diff("MICROSECOND", F.col("first_at"), F.col("started_at")) / F.lit(8.64e10)
+    ends = units.where("usable > 0").select(*UNIT, "first_at", "last_at")
+    first = F.when(F.col("started_at") == F.col("first_at"), F.col("step_id"))
+    last = F.when(F.col("started_at") == F.col("last_at"), F.col("step_id"))
+    rises = spread_join(rows.where(usable), ends, UNIT, by="step_id").groupBy(*UNIT).agg(
+        F.min_by("rise", first).alias("first_rise"),
+        F.max_by("rise", last).alias("last_rise"),
+        F.regr_slope("rise", days).alias("slope"),
+    )
+    return units.join(rises, UNIT, "left").select(
         *UNIT,
         "readings",
         "usable",
-        F.col("first.started_at").alias("first_at"),
-        F.col("first.rise").alias("first_rise"),
-        F.col("last.started_at").alias("last_at"),
-        F.col("last.rise").alias("last_rise"),
-        "rise_per_day",
+        "first_at",
+        "first_rise",
+        "last_at",
+        "last_rise",
+        F.when(F.col("first_at") < F.col("last_at"), F.col("slope")).alias("rise_per_day"),
     )
 
 
