@@ -47,15 +47,33 @@ def spread_join(large: DataFrame, small: DataFrame, on: list[str], by: str, how:
     so an aggregation that follows is done in two steps, the first one where
     the rows are. ``large`` is read twice and should be a written table.
     """
-    spark = large.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = large.count()
     sizes = large.dropna(subset=on).groupBy(*on).agg(F.ceil(F.count("*") * tasks / max(1, rows)).alias("__parts"))
     # Fewer keys than tasks hold more than a task's share.
     hot = sizes.where(F.col("__parts") > 1)
-    hot = spark.createDataFrame(hot.collect(), hot.schema)
-    if hot.isEmpty():
+    return _dealt_join(large, small, on, by, how, hot.collect(), hot.schema)
+
+
+def spread_join_by_sketch(large: DataFrame, small: DataFrame, on: str, by: str, keys: DataFrame) -> DataFrame:
+    """Like :func:`spread_join`, for rows that are costly to compute twice.
+
+    Large keys are estimated by a sketch of ``keys``, a table with about the
+    same shares of ``on``. The estimate decides only how rows are dealt.
+    """
+    tasks = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    top = F.expr(f"approx_top_k({on}, {min(tasks, 1000)}, 10000)")
+    found = keys.where(F.col(on).isNotNull()).agg(F.count("*").alias("rows"), top.alias("top")).first()
+    parts = [(item["item"], -(-item["count"] * tasks // found["rows"])) for item in found["top"] or []]
+    hot = [(key, n) for key, n in parts if n > 1]
+    return _dealt_join(large, small, [on], by, "inner", hot, f"{on} long, __parts long")
+
+
+def _dealt_join(large: DataFrame, small: DataFrame, on: list[str], by: str, how: str, hot: list, schema) -> DataFrame:
+    """Join with the rows of each key in ``hot`` dealt over its number of ``__parts``."""
+    if not hot:
         return large.join(small, on, how)
+    hot = large.sparkSession.createDataFrame(hot, schema)
     part = F.coalesce(F.pmod(F.xxhash64(by), F.col("__parts")), F.lit(0))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("__parts", F.lit(1)) - 1))
     dealt = large.join(F.broadcast(hot), on, "left").withColumn("__part", part).drop("__parts")

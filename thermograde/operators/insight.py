@@ -396,7 +396,7 @@ def with_orphans(tables, table: str) -> DataFrame:
 
 
 def write_orphan_report(tables, out_dir: str) -> DataFrame:
-    """Count every reference's orphans and write the rows to a quarantine folder per reference.
+    """Count every reference's orphans and write the rows to quarantine folders, one per table and one per reference.
 
     Each table is read and checked once: the counts are observed while its
     orphan rows are written. They are written as a validation table too,
@@ -413,6 +413,9 @@ def write_orphan_report(tables, out_dir: str) -> DataFrame:
         orphans = checked.observe(seen, *sums).select("*", F.explode("orphans").alias("reference")).drop("orphans")
         orphans.write.partitionBy("reference").parquet(f"{base}/quarantine/{table}")
         counts |= seen.get
+        found = tables.spark.read.schema(orphans.schema).parquet(f"{base}/quarantine/{table}")
+        for name in names.values():
+            found.where(F.col("reference") == name).drop("reference").write.parquet(f"{base}/quarantine/{name}")
     report = [(name, counts[name], counts[f"no {name}"]) for name, _ in REFERENCES]
     written = tables.spark.createDataFrame(report, "reference string, refs long, orphans long").coalesce(1)
     written.write.parquet(f"{base}/counts")

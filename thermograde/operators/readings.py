@@ -5,8 +5,7 @@ partitioning on ``inspection_id`` that the join to the inspection reuses, so
 the fact is shuffled once for the inspection and once for the defect. The
 inspection is joined to the equipment view before it meets the steps, which
 keeps the view join off the fact side. One chronic defect on one motor may
-hold a large share of all readings; its key is split by adaptive skew-join
-handling rather than collected into one task.
+hold a large share of all readings; they are dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from thermograde.functions import grading
 from thermograde.functions.text import equipment_class, full_equipment_name, image_key
-from thermograde.operators.common import BROADCAST_MAX_ROWS, is_live, unique_by_id
+from thermograde.operators.common import BROADCAST_MAX_ROWS, is_live, spread_join_by_sketch, unique_by_id
 
 STEP_READING_COLUMNS = [
     "sticker_type",
@@ -155,11 +154,9 @@ def defect_readings_wide(tables, step_where=None, inspection_where=None, inspect
         step_where = step_where & F.col("defect_id").isNotNull()
     steps = live_steps(tables, step_where, visits=inspections).withColumnRenamed("started_at", "step_started_at")
     insp = inspections if inspections is not None else inspections_with_equipment(tables, inspection_where)
-    return (
-        steps.join(defect_types(tables), "defect_type_id")
-        .join(insp, "inspection_id")
-        .join(live_defects(tables) if defects is None else defects, "defect_id")
-    )
+    rows = steps.join(defect_types(tables), "defect_type_id").join(insp, "inspection_id")
+    defects = live_defects(tables) if defects is None else defects
+    return spread_join_by_sketch(rows, defects, "defect_id", by="step_id", keys=tables.inspection_step)
 
 
 def defect_readings(tables) -> DataFrame:
