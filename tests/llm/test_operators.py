@@ -1,5 +1,6 @@
 """Every corpus operator against a plain restatement of what it computes, on small made-up rows."""
 
+import itertools
 import os
 import random
 import re
@@ -186,6 +187,16 @@ def test_byte_tokens_equal_the_library():
         assert ids[:-1].tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_new_words_go_to_the_library_together():
+    own, given = ByteTokenizer(BYTE_BPE), []
+    ids = own._ids
+    own._ids = lambda texts: given.extend(texts) or ids(texts)
+    text = " ".join(map("".join, itertools.product("aeiou", repeat=5)))
+    (found,) = own.encode([text], 2)
+    assert found.tolist() == [*own.model.encode(text, add_special_tokens=False).ids, 2]
+    assert len(given) < 10
+
+
 def test_packing_keeps_every_token_and_wastes_little(docs, rows):
     tokenizer = ByteTokenizer(BYTE_BPE)
     pieces = packing.token_pieces(docs, BYTE_BPE)
