@@ -93,9 +93,10 @@ def test_empty_exports_give_no_protocols(spark, workdir):
 
 def test_no_rows_stay_in_state(spark, workdir):
     """Histories may exceed the executors' memory: what has arrived is stored in files, by one micro-batch here."""
-    folder = data_dir("sf0.001")
-    exports = {name: os.path.join(folder, f"{name}.parquet*") for name in archive.STREAMED}
+    visit = {"id": 1, "equipment_id": 1, "inspector_id": 1, "started_at": ts("2026-03-01"), "is_deleted": False}
+    folder = write_tables(spark, os.path.join(workdir, "tables"), inspection=[visit])
+    exports = {name: os.path.join(folder, f"{name}.parquet") for name in archive.STREAMED}
     sink = os.path.join(workdir, "out")
     query = archive.keep_protocols(spark, Tables(spark, folder), exports, sink, os.path.join(workdir, "saved"))
     assert [len(progress.stateOperators) for progress in query.recentProgress] == [0]
-    assert not archive.current_protocols(spark, sink).isEmpty()
+    assert spark.read.parquet(f"{sink}/arrived").count() == 1
