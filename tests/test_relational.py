@@ -185,6 +185,25 @@ def test_period_protocol_scope_folder_history_and_display(spark, workdir, monkey
     assert allowed == 2
 
 
+def test_one_long_list_does_not_cut_all_rows_finely(spark, monkeypatch):
+    monkeypatch.setattr(common, "ITEMS_PER_TASK", 1000)
+    rows = spark.range(1000).select("id", F.when(F.col("id") % 100 == 7, 1).otherwise(F.col("id") + 1).alias("key"))
+    lists = spark.range(1, 3).select(F.col("id").alias("key"), F.sequence(F.lit(1), F.when(F.col("id") == 1, 100).otherwise(2)).alias("items"))
+    out = common.with_long_lists(rows, lists, "key", F.size("items"), [F.col("id").desc()])
+    assert out.rdd.getNumPartitions() == 3  # 11 rows with 100 items and 989 with few
+    got = [(r["id"], r["items"] and len(r["items"])) for r in out.collect()]
+    assert got == [(i, 100 if i % 100 == 7 or i == 0 else 2 if i == 1 else None) for i in range(999, -1, -1)]
+    items = out.groupBy(F.spark_partition_id()).agg(F.sum(F.size(F.coalesce("items", F.array())))).collect()
+    assert sorted(n for _, n in items) == [500, 602]
+
+
+def test_rows_with_lists_stay_in_order_when_they_are_few(spark):
+    rows = spark.range(50).select("id", (F.col("id") % 7).alias("key"))
+    lists = spark.range(5).select(F.col("id").alias("key"), F.array("id").alias("items"))
+    out = common.with_long_lists(rows, lists, "key", F.size("items"), [F.col("id").desc()]).collect()
+    assert [(r["id"], r["items"]) for r in out] == [(i, [i % 7] if i % 7 < 5 else None) for i in range(49, -1, -1)]
+
+
 def test_coverage_counts_visits_or_equipment(spark, workdir):
     visits = [
         {"id": 1, "equipment_id": 111, "inspector_id": 7, "started_at": ts("2026-03-01 08:00:00"), "status": "COMPLETED", "is_deleted": False},
